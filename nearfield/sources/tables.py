@@ -10,11 +10,22 @@ INFECTED = "infected"
 PEOPLE_LINES = "people_lines"
 INFECTED_LINES = "infected_lines"
 
+# Fixed schemas of the tables, for streams that must not infer them.
+PEOPLE_SCHEMA = "pid BIGINT, x DOUBLE, y DOUBLE, seen_at TIMESTAMP, extra STRING"
+INFECTED_SCHEMA = "pid BIGINT, x DOUBLE, y DOUBLE, reported_at TIMESTAMP, extra STRING"
+LINES_SCHEMA = "line STRING"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def watch_pattern(tables_dir: str, name: str) -> str:
+    """A path pattern that a file stream can watch and that matches exactly the
+    files of table ``name`` (a file stream needs a folder or a pattern)."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
