@@ -21,7 +21,7 @@ from nearfield.operators.join import (
     legacy_search,
     prepare,
     search_for,
-    weighted_sources,
+    finite_sources,
 )
 
 
@@ -62,19 +62,22 @@ def at_risk_per_cell(people: DataFrame, sources: DataFrame, grid: LegacyGrid = L
 
 
 def _source_ids(sources: DataFrame) -> DataFrame:
-    return sources.select(F.col("pid").alias("source_id")).distinct()
+    return sources.select(F.col("pid").alias("source_id"))
 
 
-def _with_zeros(ids: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    return ids.join(counts, keys, "left").select(*keys, F.coalesce(F.col("contacts"), F.lit(0)).cast("bigint")
-                                                 .alias("contacts"))
+def _with_zeros(ids: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum ``pw * sw`` of ``pairs`` per key, with 0 for every key of ``ids`` that has
+    no pair.  One aggregation over both, partially merged on the map side, instead of
+    an aggregation followed by an outer join."""
+    zeros = ids.select(*keys, F.lit(0).cast("bigint").alias("_n"))
+    hits = pairs.select(*keys, (F.col("pw") * F.col("sw")).cast("bigint").alias("_n"))
+    return zeros.unionByName(hits).groupBy(*keys).agg(F.sum("_n").alias("contacts"))
 
 
-def _pair_counts(people: DataFrame, sources: DataFrame, radius: float, grid: LegacyGrid | None,
-                 skew: SkewPolicy | None, by: tuple[str, ...] = ("source_id",)) -> DataFrame:
+def _pair_rows(people: DataFrame, sources: DataFrame, radius: float, grid: LegacyGrid | None,
+               skew: SkewPolicy | None) -> DataFrame:
     sides = prepare(people, sources, search_for(radius, grid), people_cols=(), skew=skew)
-    pairs = join_pairs(sides, radius)
-    return pairs.groupBy(*by).agg(F.sum(F.col("pw") * F.col("sw")).alias("contacts"))
+    return join_pairs(sides, radius)
 
 
 def contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None,
@@ -82,7 +85,7 @@ def contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS
     """``source_id, contacts`` for every distinct source id, zeros included.
 
     Counted over all rows with that id, people rows counted (not distinct ids)."""
-    return _with_zeros(_source_ids(sources), _pair_counts(people, sources, radius, grid, skew), ["source_id"])
+    return _with_zeros(_source_ids(sources), _pair_rows(people, sources, radius, grid, skew), ["source_id"])
 
 
 def contact_counts_distinct_sources(people: DataFrame, sources: DataFrame, grid: LegacyGrid | None = LEGACY_GRID,
@@ -101,11 +104,10 @@ def occupied_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyG
     search = legacy_search(grid)
     sides = prepare(people, sources, search, people_cols=(), skew=skew)
     occupied = sides.people.select(*search.keys).distinct()
-    reached = (search.copies(weighted_sources(sources, ()))
+    reached = (search.copies(finite_sources(sources))
                .join(occupied, list(search.keys), "left_semi")
-               .select("source_id").distinct())
-    counts = join_pairs(sides, radius).groupBy("source_id").agg(F.sum(F.col("pw") * F.col("sw")).alias("contacts"))
-    return _with_zeros(reached, counts, ["source_id"])
+               .select("source_id"))
+    return _with_zeros(reached, join_pairs(sides, radius), ["source_id"])
 
 
 def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
@@ -114,10 +116,9 @@ def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid
     every cell a source id searches."""
     search = legacy_search(grid)
     sides = prepare(people, sources, search, people_cols=(), skew=skew)
-    counts = (join_pairs(sides, radius).groupBy(F.col("k0").alias("cell"), "source_id")
-              .agg(F.sum(F.col("pw") * F.col("sw")).alias("contacts")))
-    searched = sides.copies.select(F.col("k0").alias("cell"), "source_id").distinct()
-    return _with_zeros(searched, counts, ["cell", "source_id"])
+    pairs = join_pairs(sides, radius).withColumnRenamed("k0", "cell")
+    searched = search.copies(finite_sources(sources)).select(F.col("k0").alias("cell"), "source_id")
+    return _with_zeros(searched, pairs, ["cell", "source_id"])
 
 
 def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
@@ -141,14 +142,13 @@ def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid:
     single = _single_cell_search(search)
     sides = prepare(people, last.select(F.col("source_id").alias("pid"), "x", "y", F.col("k0").alias("_cell")),
                     single, people_cols=(), source_cols=("_cell",), skew=skew)
-    counts = join_pairs(sides, radius).groupBy("source_id").agg(F.sum(F.col("pw") * F.col("sw")).alias("contacts"))
-    return _with_zeros(_source_ids(sources), counts, ["source_id"])
+    return _with_zeros(_source_ids(sources), join_pairs(sides, radius), ["source_id"])
 
 
 def _single_cell_search(search: Search) -> Search:
     """A search where each source row already names the one cell it searches."""
 
     def copies(src: DataFrame) -> DataFrame:
-        return src.withColumn("k0", F.col("_cell")).drop("_cell")
+        return src.withColumn("k0", F.col("_cell"))
 
     return Search(search.keys, search.person_keys, copies, "legacy-own-cell")

@@ -114,33 +114,32 @@ def _people_keyed(people: DataFrame, search: Search, people_cols: tuple[str, ...
         *people_cols, x.alias("px"), y.alias("py"))
 
 
-def weighted_sources(sources: DataFrame, source_cols: tuple[str, ...]) -> DataFrame:
-    """Source rows merged by (pid, x, y, extra columns), with the count as ``sw``."""
+def finite_sources(sources: DataFrame, source_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Source rows with a finite position, as ``source_id, sx, sy`` and extra columns."""
     x, y = F.col("x"), F.col("y")
-    return (sources.filter(finite_position(x, y))
-            .groupBy(F.col("pid").alias("source_id"), x.alias("sx"), y.alias("sy"), *source_cols)
-            .agg(F.count(F.lit(1)).alias("sw")))
+    return sources.filter(finite_position(x, y)).select(
+        F.col("pid").alias("source_id"), x.alias("sx"), y.alias("sy"), *source_cols)
 
 
 def salt_plan(people_keyed: DataFrame, copies: DataFrame, keys: tuple[str, ...], skew: SkewPolicy) -> DataFrame:
     """Cells to split, with ``a`` people slices and ``b`` source slices each.
 
-    Row counts per cell are estimated from a sample; only the ``max_hot_cells``
-    heaviest cells are kept, so the table stays small enough to broadcast.
+    Row counts per cell are estimated from one Bernoulli sample of both sides; only
+    the ``max_hot_cells`` heaviest cells are kept, so the table stays small enough
+    to broadcast.
     """
     f = skew.sample_fraction
     rows = float(skew.rows_per_task)
-    est_p = (people_keyed.sample(False, f, skew.seed).groupBy(*keys)
-             .agg((F.count(F.lit(1)) / F.lit(f)).alias("_np")))
-    est_c = (copies.sample(False, f, skew.seed + 1).groupBy(*keys)
-             .agg((F.count(F.lit(1)) / F.lit(f)).alias("_nc")))
+    tagged = (people_keyed.select(*keys, F.lit(True).alias("_is_person"))
+              .unionByName(copies.select(*keys, F.lit(False).alias("_is_person")))
+              .sample(False, f, skew.seed))
 
-    def slices(n: str) -> Column:
-        return F.least(F.lit(skew.max_slices), F.greatest(F.lit(1), F.ceil(F.coalesce(F.col(n), F.lit(0.0)) / rows))
-                       ).cast("int")
+    def slices(n: Column) -> Column:
+        return F.least(F.lit(skew.max_slices), F.greatest(F.lit(1), F.ceil(n / F.lit(f * rows)))).cast("int")
 
-    return (est_p.join(est_c, list(keys), "full")
-            .select(*keys, slices("_np").alias("a"), slices("_nc").alias("b"))
+    return (tagged.groupBy(*keys)
+            .agg(slices(F.count_if(F.col("_is_person"))).alias("a"),
+                 slices(F.count_if(~F.col("_is_person"))).alias("b"))
             .filter((F.col("a") > 1) | (F.col("b") > 1))
             .orderBy((F.col("a") * F.col("b")).desc(), *keys)
             .limit(skew.max_hot_cells))
@@ -180,16 +179,20 @@ def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
             skew: SkewPolicy | None = DEFAULT_SKEW) -> Sides:
     keys = search.keys
     p = _people_keyed(people, search, people_cols)
-    c = search.copies(weighted_sources(sources, source_cols))
+    c = search.copies(finite_sources(sources, source_cols))
     plan = salt_plan(p, c, keys, skew) if skew is not None else None
     p = _deal(p, plan, keys, "a", "b", ["px", "py"])
     c = _deal(c, plan, keys, "b", "a", ["sx", "sy"])
     join_keys = (*keys, "si", "sj")
-    # One shuffle of the people side, by the join key; identical rows merge in place
-    # and the join reuses the partitioning.
+    # One shuffle per side, by the join key; identical rows merge in place after it
+    # (a crowded cell is already split, so no task merges more than its slice) and
+    # the join reuses the partitioning without another exchange.
     p = (p.repartition(*join_keys)
          .groupBy(*join_keys, *people_cols, "px", "py")
          .agg(F.count(F.lit(1)).alias("pw")))
+    c = (c.repartition(*join_keys)
+         .groupBy(*join_keys, "source_id", "sx", "sy", *source_cols)
+         .agg(F.count(F.lit(1)).alias("sw")))
     return Sides(p, c, join_keys, search)
 
 
