@@ -33,8 +33,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none, as in a local run, a new folder is made and
-    set as the checkpoint folder.
+    Only when the session names none, as in a local run, a new local folder is
+    made and set as the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -45,8 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    # spark.checkpoint.dir is fixed when the session starts, so only the
+    # context's checkpoint folder is set here.
     made = tempfile.mkdtemp(prefix="nearfield-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", made)
     spark.sparkContext.setCheckpointDir(made)
     return spark.sparkContext.getCheckpointDir() or made
 
