@@ -28,6 +28,7 @@ def spark():
         builder = builder.config(key, value)
     session = (builder.config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "6g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
