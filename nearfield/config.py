@@ -31,16 +31,25 @@ LEGACY_GRID = LegacyGrid()
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """How the distance join splits crowded cells.
-
-    A cell whose estimated people rows exceed ``rows_per_task`` is split into
-    ``ceil(rows / rows_per_task)`` slices, and likewise for source copies; every
-    people slice meets every source slice of the cell in its own task, so no task
-    sees more than about ``rows_per_task`` rows from either side.  The estimate
-    comes from a Bernoulli sample of ``sample_fraction`` of the keyed rows; it only
-    decides how a cell is split, and every row still takes part in the join.
-    At most ``max_hot_cells`` cells (the heaviest) are split, which bounds the
-    broadcast salt table; ``max_slices`` bounds the split of one cell.
+    """Explicit splitting of crowded cells in the distance join.
+
+    Without a policy (``skew=None``, the default) both sides are keyed and shuffled
+    once by cell and joined; adaptive execution measures the shuffled partitions and
+    splits any skewed one at runtime (``spark.sql.adaptive.skewJoin.enabled``),
+    which costs nothing when no cell is crowded.
+
+    With a policy, the cells are planned before the join: a cell whose estimated
+    people rows exceed ``rows_per_task`` is split into ``ceil(rows / rows_per_task)``
+    slices, and likewise for source copies; every people slice meets every source
+    slice of the cell in its own task, so no task sees more than about
+    ``rows_per_task`` rows from either side, and identical rows are merged into
+    weights after the shuffle.  The estimate comes from a Bernoulli sample of
+    ``sample_fraction`` of the keyed rows, an extra pass over the two coordinate
+    columns; it only decides how a cell is split, and every row still takes part in
+    the join.  At most ``max_hot_cells`` cells (the heaviest) are split, which
+    bounds the broadcast salt table (other cells are joined unsplit);
+    ``max_slices`` bounds the split of one cell.  Use it when adaptive execution is
+    off or when single cells are larger than one input split.
     """
 
     rows_per_task: int = 200_000
@@ -50,4 +59,6 @@ class SkewPolicy:
     seed: int = 7
 
 
-DEFAULT_SKEW = SkewPolicy()
+# The explicit policy for inputs with very crowded cells, and for the static side
+# of streams, which is planned once and then reused by every micro-batch.
+HOT_CELLS = SkewPolicy()

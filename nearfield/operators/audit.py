@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.config import DEFAULT_SKEW, LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
+from nearfield.config import LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
 from nearfield.functions.geometry import legacy_cell
 from nearfield.operators.grid import NEIGHBOUR_OFFSETS
-from nearfield.operators.join import exact_search, join_pairs, prepare
+from nearfield.operators.join import exact_search, join_pairs, one_row_per_pair, prepare
 
 
 def legacy_reach(px: Column, py: Column, sx: Column, sy: Column, grid: LegacyGrid = LEGACY_GRID) -> Column:
@@ -28,26 +28,26 @@ def legacy_reach(px: Column, py: Column, sx: Column, sy: Column, grid: LegacyGri
 
 
 def _exact_pairs(people: DataFrame, sources: DataFrame, radius: float, grid: LegacyGrid,
-                 skew: SkewPolicy | None) -> DataFrame:
+                 skew: SkewPolicy | None, one_row_each: bool = False) -> DataFrame:
     sides = prepare(people, sources, exact_search(radius), skew=skew)
     pairs = join_pairs(sides, radius)
+    if one_row_each:
+        pairs = one_row_per_pair(sides, pairs)
     return pairs.withColumn("grid_found", legacy_reach(F.col("px"), F.col("py"), F.col("sx"), F.col("sy"), grid))
 
 
 def grid_missed_contacts(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                         grid: LegacyGrid = LEGACY_GRID, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                         grid: LegacyGrid = LEGACY_GRID, skew: SkewPolicy | None = None) -> DataFrame:
     """``source_id, pid, dist, source_x, source_y, x, y``: exact contacts the legacy
     search never compares (one row per pair of rows)."""
-    from nearfield.operators.join import explode_weights
-
-    missed = _exact_pairs(people, sources, radius, grid, skew).filter(~F.col("grid_found"))
-    return explode_weights(missed, F.col("pw") * F.col("sw")).select(
+    missed = _exact_pairs(people, sources, radius, grid, skew, one_row_each=True).filter(~F.col("grid_found"))
+    return missed.select(
         "source_id", "pid", "dist", F.col("sx").alias("source_x"), F.col("sy").alias("source_y"),
         F.col("px").alias("x"), F.col("py").alias("y"))
 
 
 def grid_loss_summary(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid = LEGACY_GRID,
-                      skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                      skew: SkewPolicy | None = None) -> DataFrame:
     """One row: ``exact_pairs, grid_pairs, missed_pairs, exact_at_risk, grid_at_risk``.
 
     One exact join serves both searches: each exact pair is marked with whether the

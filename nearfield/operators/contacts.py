@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.config import DEFAULT_SKEW, LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
+from nearfield.config import LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
 from nearfield.functions.geometry import finite_position
 from nearfield.operators.join import (
     Search,
-    explode_weights,
     join_pairs,
     join_semi,
     legacy_search,
+    one_row_per_pair,
     prepare,
     search_for,
     finite_sources,
@@ -26,35 +26,33 @@ from nearfield.operators.join import (
 
 
 def candidate_pairs(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
-                    skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                    skew: SkewPolicy | None = None) -> DataFrame:
     """``cell, source_id, pid, dist`` for every (source copy, people row) sharing a cell,
     at any distance.  Its size is people times copies per cell, so it is an audit
     view; the contact queries below never build it."""
     sides = prepare(people, sources, legacy_search(grid), skew=skew)
-    pairs = join_pairs(sides, None)
-    return explode_weights(pairs, F.col("pw") * F.col("sw")).select(
+    return one_row_per_pair(sides, join_pairs(sides, None)).select(
         F.col("k0").alias("cell"), "source_id", "pid", "dist")
 
 
 def distance_join(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None,
-                  skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                  skew: SkewPolicy | None = None) -> DataFrame:
     """``source_id, pid, dist`` for every (source row, people row) closer than ``radius``.
 
     Repeated rows multiply pairs.  With a grid, only pairs its search reaches."""
     sides = prepare(people, sources, search_for(radius, grid), skew=skew)
-    pairs = join_pairs(sides, radius)
-    return explode_weights(pairs, F.col("pw") * F.col("sw")).select("source_id", "pid", "dist")
+    return one_row_per_pair(sides, join_pairs(sides, radius)).select("source_id", "pid", "dist")
 
 
 def at_risk(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None,
-            skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+            skew: SkewPolicy | None = None) -> DataFrame:
     """Distinct ``pid`` of people with at least one row closer than ``radius`` to a source."""
     sides = prepare(people, sources, search_for(radius, grid), skew=skew)
     return join_semi(sides, radius).select("pid").distinct()
 
 
 def at_risk_per_cell(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID, radius: float = RADIUS,
-                     skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                     skew: SkewPolicy | None = None) -> DataFrame:
     """``pid`` once per distinct (cell, pid) at risk in the legacy grid, as the legacy
     final at-risk job wrote them: an id recurs once per cell it is at risk in."""
     sides = prepare(people, sources, legacy_search(grid), skew=skew)
@@ -81,7 +79,7 @@ def _pair_rows(people: DataFrame, sources: DataFrame, radius: float, grid: Legac
 
 
 def contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None,
-                   skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                   skew: SkewPolicy | None = None) -> DataFrame:
     """``source_id, contacts`` for every distinct source id, zeros included.
 
     Counted over all rows with that id, people rows counted (not distinct ids)."""
@@ -89,14 +87,14 @@ def contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS
 
 
 def contact_counts_distinct_sources(people: DataFrame, sources: DataFrame, grid: LegacyGrid | None = LEGACY_GRID,
-                                    radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                                    radius: float = RADIUS, skew: SkewPolicy | None = None) -> DataFrame:
     """Contact counts after identical source rows (same pid, x, y) are merged into one,
     which is what the legacy final job reports when a source file lists rows twice."""
     return contact_counts(people, sources.dropDuplicates(["pid", "x", "y"]), radius, grid, skew)
 
 
 def occupied_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
-                            radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                            radius: float = RADIUS, skew: SkewPolicy | None = None) -> DataFrame:
     """``source_id, contacts`` only for ids whose searched cells hold at least one person.
 
     Which ids qualify is a semi join of source copies against occupied cells, so no
@@ -111,7 +109,7 @@ def occupied_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyG
 
 
 def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
-                        radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                        radius: float = RADIUS, skew: SkewPolicy | None = None) -> DataFrame:
     """``cell, source_id, contacts``: the legacy per-cell partial counts, zeros kept for
     every cell a source id searches."""
     search = legacy_search(grid)
@@ -122,7 +120,7 @@ def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid
 
 
 def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
-                                   radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                                   radius: float = RADIUS, skew: SkewPolicy | None = None) -> DataFrame:
     """The legacy final count, bit for bit, when one source id has several rows.
 
     The legacy job reset a source id's counter at each of its rows inside a cell, so

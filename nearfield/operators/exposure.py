@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearfield.config import DEFAULT_SKEW, RADIUS, SkewPolicy
+from nearfield.config import RADIUS, SkewPolicy
 from nearfield.functions.geometry import finite_position
 from nearfield.operators.contacts import at_risk, contact_counts
 from nearfield.operators.join import exact_search, join_pairs, join_semi, prepare
 
 
 def exposures_per_person(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                         skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                         skew: SkewPolicy | None = None) -> DataFrame:
     """``pid, exposures, sources, min_dist`` for every person with an exact contact.
 
     Aggregated in two steps, first per (pid, source id) and then per pid, both with
@@ -33,7 +33,7 @@ def exposures_per_person(people: DataFrame, sources: DataFrame, radius: float =
 
 
 def nearest_source(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                   skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                   skew: SkewPolicy | None = None) -> DataFrame:
     """``pid, source_id, dist``: each exposed person's closest source, ties to the
     smaller source id.  A min over (dist, source_id) structs, so it aggregates
     partially on the map side."""
@@ -44,7 +44,7 @@ def nearest_source(people: DataFrame, sources: DataFrame, radius: float = RADIUS
 
 
 def top_contact_sources(people: DataFrame, sources: DataFrame, n: int = 20, radius: float = RADIUS,
-                        skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                        skew: SkewPolicy | None = None) -> DataFrame:
     """``rank, source_id, contacts``: the ``n`` ids with most exact contacts (ties to the
     smaller id).  The limit is taken per partition first, so only ``n`` rows per
     partition meet in the final ranking."""
@@ -55,21 +55,21 @@ def top_contact_sources(people: DataFrame, sources: DataFrame, n: int = 20, radi
 
 
 def contact_count_distribution(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                               skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                               skew: SkewPolicy | None = None) -> DataFrame:
     """``contacts, sources``: how many source ids have each exact contact count."""
     counts = contact_counts(people, sources, radius, None, skew)
     return counts.groupBy("contacts").agg(F.count(F.lit(1)).alias("sources"))
 
 
 def people_without_contact(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                           skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                           skew: SkewPolicy | None = None) -> DataFrame:
     """Distinct people ids none of whose rows is in an exact contact (an anti join)."""
     exposed = at_risk(people, sources, radius, None, skew)
     return people.select("pid").distinct().join(exposed, "pid", "left_anti")
 
 
 def second_degree_at_risk(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
-                          skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                          skew: SkewPolicy | None = None) -> DataFrame:
     """People ids that are not at risk but have a row close to an at-risk person's row.
 
     The at-risk rows become the sources of a second exact join; only their distinct
@@ -84,7 +84,7 @@ def second_degree_at_risk(people: DataFrame, sources: DataFrame, radius: float =
 
 
 def approx_at_risk_count(people: DataFrame, sources: DataFrame, radius: float = RADIUS, rsd: float = 0.01,
-                         skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                         skew: SkewPolicy | None = None) -> DataFrame:
     """``at_risk_estimate``: HyperLogLog++ estimate of the distinct exposed people ids.
 
     With relative standard deviation ``rsd`` 1%, the 5% bound is five deviations.
@@ -96,7 +96,7 @@ def approx_at_risk_count(people: DataFrame, sources: DataFrame, radius: float =
 
 def approx_contact_quantiles(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
                              quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000,
-                             skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                             skew: SkewPolicy | None = None) -> DataFrame:
     """``q, contacts``: approximate quantiles of exact contacts per source id.
 
     ``percentile_approx`` keeps a mergeable summary whose rank error is at most

@@ -15,13 +15,13 @@ radius.
 
 Scale measures built in:
 
-* identical rows are merged before the join and carried as weights (``pw`` for
-  people, ``sw`` for sources), so a pile of copies of one row costs one comparison;
-* crowded cells are split across tasks (see :class:`nearfield.config.SkewPolicy`):
+* each side is shuffled once, by the cell keys, and the distance test is the
+  join's residual condition, so no pair outside a shared cell is ever formed;
+* crowded cells are split across tasks: by default adaptive execution splits
+  skewed shuffle partitions at runtime; with a :class:`nearfield.config.SkewPolicy`
   a hot cell's people are dealt into ``a`` slices and its source copies into ``b``
-  slices, and each of the ``a * b`` slice pairs is joined by its own task;
-* the people side is shuffled once, by the join key, and merged in place, so the
-  join reuses that partitioning.
+  slices, each of the ``a * b`` slice pairs is joined by its own task, and
+  identical rows are merged and carried as weights (``pw``, ``sw``).
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.config import DEFAULT_SKEW, LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
+from nearfield.config import LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
 from nearfield.functions.geometry import (
     distance,
     exact_cell_index,
@@ -164,23 +164,35 @@ def _deal(df: DataFrame, plan: DataFrame | None, keys: tuple[str, ...], own: str
 
 @dataclass
 class Sides:
-    """Both sides keyed and sliced, ready to join: ``people`` has the key columns,
-    ``si, sj``, the people columns, ``px, py, pw``; ``copies`` has the key columns,
-    ``si, sj``, ``source_id, sx, sy, sw`` and the source columns."""
+    """Both sides keyed, ready to join: ``people`` has the join keys, the people
+    columns and ``px, py, pw``; ``copies`` has the join keys, ``source_id, sx, sy,
+    sw`` and the source columns.  ``pw`` and ``sw`` count the identical rows a row
+    stands for; they are the literal 1 unless ``weighted``."""
 
     people: DataFrame
     copies: DataFrame
     join_keys: tuple[str, ...]
     search: Search
+    weighted: bool = False
 
 
 def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
             people_cols: tuple[str, ...] = ("pid",), source_cols: tuple[str, ...] = (),
-            skew: SkewPolicy | None = DEFAULT_SKEW) -> Sides:
+            skew: SkewPolicy | None = None) -> Sides:
+    """Key people by their cell and copy sources into the cells they search.
+
+    Without a skew policy the join keys are the cell keys alone: each side is
+    shuffled once by them, and adaptive execution splits skewed partitions.  A
+    join on the cell keys leaves its output partitioned by cell, so a later
+    per-cell step needs no shuffle of its own.  With a policy, see
+    :class:`nearfield.config.SkewPolicy`."""
     keys = search.keys
     p = _people_keyed(people, search, people_cols)
     c = search.copies(finite_sources(sources, source_cols))
-    plan = salt_plan(p, c, keys, skew) if skew is not None else None
+    if skew is None:
+        return Sides(p.withColumn("pw", F.lit(1).cast("bigint")), c.withColumn("sw", F.lit(1).cast("bigint")),
+                     keys, search)
+    plan = salt_plan(p, c, keys, skew)
     p = _deal(p, plan, keys, "a", "b", ["px", "py"])
     c = _deal(c, plan, keys, "b", "a", ["sx", "sy"])
     join_keys = (*keys, "si", "sj")
@@ -193,7 +205,7 @@ def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
     c = (c.repartition(*join_keys)
          .groupBy(*join_keys, "source_id", "sx", "sy", *source_cols)
          .agg(F.count(F.lit(1)).alias("sw")))
-    return Sides(p, c, join_keys, search)
+    return Sides(p, c, join_keys, search, weighted=True)
 
 
 def _rename_copy_keys(sides: Sides) -> DataFrame:
@@ -228,7 +240,7 @@ def join_semi(sides: Sides, radius: float) -> DataFrame:
 
 def weighted_pairs(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None, *,
                    people_cols: tuple[str, ...] = ("pid",), source_cols: tuple[str, ...] = (),
-                   skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+                   skew: SkewPolicy | None = None) -> DataFrame:
     """Contacts closer than ``radius`` as weighted pairs (see :func:`join_pairs`)."""
     sides = prepare(people, sources, search_for(radius, grid), people_cols=people_cols, source_cols=source_cols,
                     skew=skew)
@@ -238,3 +250,8 @@ def weighted_pairs(people: DataFrame, sources: DataFrame, radius: float = RADIUS
 def explode_weights(df: DataFrame, weight: Column) -> DataFrame:
     """Repeat each row ``weight`` times, turning merged rows back into one row each."""
     return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), weight.cast("bigint")))).drop("_rep")
+
+
+def one_row_per_pair(sides: Sides, pairs: DataFrame) -> DataFrame:
+    """Pairs of :func:`join_pairs` as one row per pair of input rows."""
+    return explode_weights(pairs, F.col("pw") * F.col("sw")) if sides.weighted else pairs

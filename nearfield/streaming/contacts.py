@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nearfield.config import DEFAULT_SKEW, RADIUS, SkewPolicy
+from nearfield.config import HOT_CELLS, RADIUS, SkewPolicy
 from nearfield.functions.geometry import distance, finite_position
 from nearfield.functions.parsing import bad_line_reason
 from nearfield.operators.join import Search, exact_search
@@ -49,7 +49,7 @@ class StaticSide:
     search: Search
 
 
-def prepare_static(people: DataFrame, radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW,
+def prepare_static(people: DataFrame, radius: float = RADIUS, skew: SkewPolicy | None = HOT_CELLS,
                    people_cols: tuple[str, ...] = ("pid",)) -> StaticSide:
     """Key the static points by exact cell, merge identical rows into weights, split
     crowded cells into ``a`` slices, and persist the result for the stream's life."""
@@ -171,7 +171,7 @@ def _alerts_for_batch(sources: DataFrame, radius: float, skew: SkewPolicy | None
 
 
 def start_exposure_alerts(reports_stream: DataFrame, sources: DataFrame, output_path: str, checkpoint: str,
-                          radius: float = RADIUS, skew: SkewPolicy | None = DEFAULT_SKEW,
+                          radius: float = RADIUS, skew: SkewPolicy | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """Alert on every streamed position report within ``radius`` of a known source:
     ``pid, x, y, seen_at, contacts``, one alert per report row."""
