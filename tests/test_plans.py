@@ -55,3 +55,48 @@ def test_distance_test_is_inside_the_join(tables):
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
     join_lines = [ln for ln in text.splitlines() if "Join" in ln and "SQRT" in ln.upper()]
     assert join_lines, "the distance test should be the join's residual condition"
+
+
+SKEW_CONF = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture
+def small_skew_thresholds(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("op", ["at_risk", "contact_counts"])
+def test_hot_cell_is_split_at_runtime(spark, small_skew_thresholds, op):
+    """A third of the people rows in one cell: adaptive execution splits that
+    partition of the distance join, and the answer stays exact."""
+    import random
+
+    from brute import counts, exact_pairs
+
+    rng = random.Random(1)
+    rows = [(i, rng.uniform(0, 600), rng.uniform(0, 600)) for i in range(2000)]
+    rows += [(999999999999, 40 + rng.random(), 40 + rng.random()) for _ in range(1000)]
+    srows = [(10**6 + i, rng.uniform(0, 600), rng.uniform(0, 600)) for i in range(200)] + [(5, 41.0, 41.0)] * 5
+    people = spark.createDataFrame(rows, "pid BIGINT, x DOUBLE, y DOUBLE").repartition(16)
+    sources = spark.createDataFrame(srows, "pid BIGINT, x DOUBLE, y DOUBLE")
+    if op == "at_risk":
+        df = contacts.at_risk(people, sources, grid=None)
+        got = sorted(r["pid"] for r in df.collect())
+        assert got == sorted({p for _, p, _ in exact_pairs(rows, srows)})
+    else:
+        df = contacts.contact_counts(people, sources, grid=None)
+        got = {r["source_id"]: r["contacts"] for r in df.collect()}
+        assert got == counts(srows, exact_pairs(rows, srows))
+    assert "SortMergeJoin(skew=true)" in plan_text(df)
