@@ -109,5 +109,19 @@ def approx_contact_quantiles(people: DataFrame, sources: DataFrame, radius: floa
                                                     F.col("c").cast("double").alias("contacts"))
 
 
+def daily_new_at_risk(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
+                      skew: SkewPolicy | None = None) -> DataFrame:
+    """``day, new_at_risk``: for each reporting day, how many people ids are put at
+    risk for the first time that day.
+
+    ``sources`` carries a ``day`` column (the day a source was reported).  A
+    person's first day is the earliest day among the sources of its exact
+    contacts; people whose contacts all have a null day are counted under a null
+    day.  Both steps aggregate on the map side first."""
+    sides = prepare(people, sources, exact_search(radius), source_cols=("day",), skew=skew)
+    first = join_pairs(sides, radius).groupBy("pid").agg(F.min("day").alias("day"))
+    return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_at_risk"))
+
+
 def finite_people_ids(people: DataFrame) -> DataFrame:
     return people.filter(finite_position(F.col("x"), F.col("y"))).select("pid").distinct()

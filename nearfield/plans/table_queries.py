@@ -9,10 +9,12 @@ result is approximate or not fixed row for row have no reference SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearfield.config import LEGACY_GRID
 from nearfield.operators import audit, clusters, contacts, exposure, grid, validation
-from nearfield.sources.tables import read_infected, read_people
+from nearfield.functions.days import utc_day
+from nearfield.sources.tables import INFECTED, read_infected, read_people, read_table
 
 # Common table expressions of the reference SQL.  ``p``: finite people rows in
 # their legacy cell; ``s``: source copies in the cells they search; ``cand``:
@@ -367,6 +369,22 @@ def second_degree_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.second_degree_at_risk(*_tables(spark, tables_dir))
 
 
+DAILY_NEW_AT_RISK_SQL = f"""
+WITH {EXACT_CTES_SQL.replace("fs AS (SELECT pid, x, y FROM infected",
+                             "fs AS (SELECT pid, x, y, reported_at FROM infected")
+                    .replace("fs.y AS source_y,", "fs.y AS source_y, fs.reported_at,")},
+first_day AS (SELECT pid, min(CAST(timezone('UTC', reported_at) AS DATE)) AS day FROM ex GROUP BY pid)
+SELECT day, count(*) AS new_at_risk FROM first_day GROUP BY day
+"""
+
+
+def daily_new_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People first put at risk on each UTC reporting day of the sources."""
+    sources = read_table(spark, tables_dir, INFECTED).select(
+        "pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
+    return exposure.daily_new_at_risk(read_people(spark, tables_dir), sources)
+
+
 def approx_at_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct at-risk people (within 5%)."""
     return exposure.approx_at_risk_count(*_tables(spark, tables_dir))

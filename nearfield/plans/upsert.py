@@ -10,21 +10,17 @@ so each daily batch shuffles only its own sources.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS
+from nearfield.functions.days import utc_day
 from nearfield.plans.table_queries import EXACT_CTES_SQL
 from nearfield.session import scratch_path
 from nearfield.sources.tables import read_infected, read_people, read_table
 from nearfield.streaming.contacts import StaticSide, join_condition, static_renamed, source_copies, prepare_static
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def batch_exposures(side: StaticSide, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
     """``pid, exposures, first_day`` for the people a batch of sources (``pid, x, y,
     day``) puts at risk."""

@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from brute import exact_pairs
+from nearfield.functions.days import utc_day
+from nearfield.operators import exposure
 from nearfield.plans import upsert
 from nearfield.streaming.contacts import prepare_static
 
@@ -42,7 +44,7 @@ def test_upsert_job(spark, points, fresh_dir):
 
 def test_merge_order_does_not_matter(spark, points):
     side = prepare_static(points(PEOPLE))
-    src = infected_df(spark).select("pid", "x", "y", upsert.utc_day(F.col("reported_at")).alias("day"))
+    src = infected_df(spark).select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
     batches = [src.filter(F.col("day").isNull())] + [
         src.filter(F.col("day") == F.lit(d)) for d in sorted({r[3].date() for r in INFECTED if r[3]})]
     forward = backward = None
@@ -51,3 +53,23 @@ def test_merge_order_does_not_matter(spark, points):
     for b in reversed(batches):
         backward = upsert.merge(backward, upsert.batch_exposures(side, b))
     assert sorted(tuple(r) for r in forward.collect()) == sorted(tuple(r) for r in backward.collect()) == expected()
+
+
+def test_daily_new_at_risk(spark, points):
+    src = infected_df(spark).select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
+    got = sorted(((r["day"] or datetime.date.min), r["new_at_risk"])
+                 for r in exposure.daily_new_at_risk(points(PEOPLE), src).collect())
+    per_day = {}
+    for _, _, day in expected():
+        per_day[day] = per_day.get(day, 0) + 1
+    assert got == sorted(((d or datetime.date.min), n) for d, n in per_day.items())
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(datetime.datetime(2026, 2, 3, 23, 30, tzinfo=datetime.timezone.utc),)], "t TIMESTAMP")
+        assert df.select(utc_day(F.col("t")).alias("d")).collect()[0]["d"] == datetime.date(2026, 2, 3)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
