@@ -4,8 +4,9 @@ The table holds one row per exposed person id: ``pid, exposures, first_day``.  A
 merge adds a batch's exposures and keeps the earlier first day, so the final table
 does not depend on the order batches arrive in.  Each merge writes a new version of
 the table (``v=000001``, ...) instead of rewriting in place, so a failed merge
-leaves the previous version intact; the people side is keyed once and persisted,
-so each daily batch shuffles only its own sources.
+leaves the previous version intact.  The people side is keyed once, all days'
+exposures come from one join and are staged by day, so a daily merge reads only
+its own day's exposures and the previous version.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from nearfield.config import RADIUS
 from nearfield.functions.days import utc_day
 from nearfield.plans.table_queries import EXACT_CTES_SQL
-from nearfield.session import scratch_path
+from nearfield.session import scratch_path, staging_folder
 from nearfield.sources.tables import read_infected, read_people, read_table
 from nearfield.streaming.contacts import StaticSide, join_condition, static_renamed, source_copies, prepare_static
 
@@ -24,9 +25,19 @@ from nearfield.streaming.contacts import StaticSide, join_condition, static_rena
 def batch_exposures(side: StaticSide, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
     """``pid, exposures, first_day`` for the people a batch of sources (``pid, x, y,
     day``) puts at risk."""
+    return daily_exposures(side, sources, radius).groupBy("pid").agg(
+        F.sum("exposures").cast("bigint").alias("exposures"), F.min("day").alias("first_day"))
+
+
+# Staged daily exposures; ``day`` is the partition column.
+DELTA_SCHEMA = "pid BIGINT, exposures BIGINT, day DATE"
+
+
+def daily_exposures(side: StaticSide, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
+    """``day, pid, exposures``: every day's exposures in one join."""
     copies = source_copies(sources, side, keep=("day",)).filter(F.col(side.search.keys[0]).isNotNull())
     pairs = static_renamed(side).join(copies, join_condition(side, radius), "inner")
-    return pairs.groupBy("pid").agg(F.sum("pw").cast("bigint").alias("exposures"), F.min("day").alias("first_day"))
+    return pairs.groupBy("day", "pid").agg(F.sum("pw").cast("bigint").alias("exposures"))
 
 
 def merge(table: DataFrame | None, delta: DataFrame) -> DataFrame:
@@ -44,18 +55,25 @@ def merge(table: DataFrame | None, delta: DataFrame) -> DataFrame:
 def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFrame, table_dir: str,
                        radius: float = RADIUS) -> str:
     """Apply ``infected`` one UTC day at a time (null days as one more batch) to the
-    at-risk table under ``table_dir``; returns the path of the final version."""
+    at-risk table under ``table_dir``; returns the path of the final version.
+
+    Every day's exposures come from one join, staged partitioned by day, so each
+    merge reads only its own day's rows and the people side is never joined again."""
     side = prepare_static(people, radius)
     sources = infected.select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
-    # The batch keys: one per calendar day present, a few dozen at most per month.
-    days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
     table, path = None, None
-    for version, day in enumerate(days, start=1):
-        batch = sources.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
-        merged = merge(table, batch_exposures(side, batch, radius))
-        path = f"{table_dir}/v={version:06d}"
-        merged.write.mode("errorifexists").parquet(path)
-        table = spark.read.parquet(path)
+    with staging_folder(spark, "at-risk-deltas") as staging:
+        daily_exposures(side, sources, radius).write.partitionBy("day").parquet(staging)
+        deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
+        # The batch keys: one per calendar day present, a few dozen per month.
+        days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
+        for version, day in enumerate(days, start=1):
+            batch = deltas.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
+            delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
+            merged = merge(table, delta)
+            path = f"{table_dir}/v={version:06d}"
+            merged.write.mode("errorifexists").parquet(path)
+            table = spark.read.parquet(path)
     if path is None:
         path = f"{table_dir}/v={0:06d}"
         spark.createDataFrame([], "pid BIGINT, exposures BIGINT, first_day DATE").write.parquet(path)

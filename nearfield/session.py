@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this library made earlier in the same run (a staging
+    or scratch folder); never call it on a path that came from a caller."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, label: str):
+    """A new folder under the shared checkpoint folder, removed when the block ends."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)

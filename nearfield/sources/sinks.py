@@ -52,14 +52,6 @@ def write_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this library made earlier in the same run (a staging
-    or scratch folder); never call it on a path that came from a caller."""
-    fs, hpath = _filesystem(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def id_lines(ids: DataFrame, column: str = "pid") -> DataFrame:
     """Ids in decimal, one per line."""
     return ids.select(F.col(column).cast("string").alias("line"))
