@@ -16,7 +16,8 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), whic
 finish in O(log^2 n) rounds whatever the diameter.  Each round's edges are
 checkpointed to the shared checkpoint folder, so lineage stays short and a lost
 executor only repeats the current round.  Lookups of a node's minimum neighbour
-split hot nodes (one id may hold a tenth of all rows) across tasks.
+split hot nodes (one id may hold a tenth of all rows) across tasks: by default
+through adaptive execution's skew-join splitting, optionally by explicit salting.
 """
 
 from __future__ import annotations
@@ -121,16 +122,29 @@ def _small_star(edges: DataFrame, lookup) -> DataFrame:
     return moved.unionByName(anchor).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, hot_rows: int = 1_000_000,
+def _edge_sets_differ(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge sets differ: one full outer join, stopping at the
+    first edge found on one side only."""
+    marked = a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)), ["u", "v"], "full_outer")
+    return marked.filter(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() > 0
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100, hot_rows: int | None = None,
                          slices: int = 64, sample_fraction: float = 0.01) -> DataFrame:
     """``node, root``: the smallest node of each component, for every node with an edge.
 
     ``edges`` has columns ``u, v`` (undirected).  Rounds stop when an alternating
-    large-star and small-star round leaves the edge set unchanged.
+    large-star and small-star round leaves the edge set unchanged.  A node with very
+    many edges makes one key of the minimum-neighbour lookup hot: by default
+    adaptive execution splits that join partition at runtime; with ``hot_rows``,
+    nodes estimated (from a sample) to hold more edges than that are split over
+    ``slices`` tasks explicitly.
     """
     checkpoint_dir(edges.sparkSession)
 
     def lookup(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+        if hot_rows is None:
+            return big.join(small, key)
         return _hot_lookup_join(big, small, key, slices, hot_rows, sample_fraction)
 
     current = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
@@ -138,9 +152,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, hot_rows: int
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current, lookup), lookup)
         nxt = nxt.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _edge_sets_differ(nxt, current)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
