@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS, SkewPolicy
-from nearfield.functions.geometry import finite_position
 from nearfield.operators.contacts import at_risk, contact_counts
 from nearfield.operators.join import exact_search, join_pairs, join_semi, prepare
 
@@ -121,7 +120,3 @@ def daily_new_at_risk(people: DataFrame, sources: DataFrame, radius: float = RAD
     sides = prepare(people, sources, exact_search(radius), source_cols=("day",), skew=skew)
     first = join_pairs(sides, radius).groupBy("pid").agg(F.min("day").alias("day"))
     return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_at_risk"))
-
-
-def finite_people_ids(people: DataFrame) -> DataFrame:
-    return people.filter(finite_position(F.col("x"), F.col("y"))).select("pid").distinct()

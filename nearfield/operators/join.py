@@ -238,15 +238,6 @@ def join_semi(sides: Sides, radius: float) -> DataFrame:
     return sides.people.join(c, _condition(sides, radius), "left_semi")
 
 
-def weighted_pairs(people: DataFrame, sources: DataFrame, radius: float = RADIUS, grid: LegacyGrid | None = None, *,
-                   people_cols: tuple[str, ...] = ("pid",), source_cols: tuple[str, ...] = (),
-                   skew: SkewPolicy | None = None) -> DataFrame:
-    """Contacts closer than ``radius`` as weighted pairs (see :func:`join_pairs`)."""
-    sides = prepare(people, sources, search_for(radius, grid), people_cols=people_cols, source_cols=source_cols,
-                    skew=skew)
-    return join_pairs(sides, radius)
-
-
 def explode_weights(df: DataFrame, weight: Column) -> DataFrame:
     """Repeat each row ``weight`` times, turning merged rows back into one row each."""
     return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), weight.cast("bigint")))).drop("_rep")

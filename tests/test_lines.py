@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearfield.plans import line_jobs
 from nearfield.sources import sinks
-from nearfield.sources.lines import parse_points_lenient, parse_points_strict, quarantine, read_lines
+from nearfield.sources.lines import parse_points_lenient, parse_points_strict, quarantine, read_lines, read_points
 
 GOOD = {
     "1,2,3,extra": (1, 2.0, 3.0),
@@ -179,3 +179,12 @@ def test_read_lines_from_parquet(spark, fresh_dir):
     assert read_lines(spark, fresh_dir + "/t.parquet", "parquet").collect()[0]["line"] == "1,2,3"
     with pytest.raises(ValueError):
         read_lines(spark, fresh_dir, "csv")
+
+
+def test_read_points_from_text_files(spark, fresh_dir):
+    path = write_text(fresh_dir, "people.csv", ["1,2,3,extra", "+7, 7.5 ,1e3", " 12,1,1"])
+    got = sorted(tuple(r) for r in read_points(spark, path).collect())
+    assert got == [(1, 2.0, 3.0), (7, 7.5, 1000.0), (12, 1.0, 1.0)]
+    bad = write_text(fresh_dir, "bad.csv", ["1,2,3", "id,x,y"])
+    with pytest.raises(Exception):
+        read_points(spark, bad).collect()

@@ -100,3 +100,14 @@ def test_hot_cell_is_split_at_runtime(spark, small_skew_thresholds, op):
         got = {r["source_id"]: r["contacts"] for r in df.collect()}
         assert got == counts(srows, exact_pairs(rows, srows))
     assert "SortMergeJoin(skew=true)" in plan_text(df)
+
+
+def test_per_cell_dedup_needs_no_shuffle_of_its_own(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(contacts.at_risk_per_cell(*tables, LEGACY_GRID))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange per side of the join, none between the join and the per-cell dedup.
+    assert text.count("Exchange hashpartitioning") == 2
