@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS, SkewPolicy
-from nearfield.operators.contacts import at_risk, contact_counts
+from nearfield.operators.contacts import _with_zeros, at_risk, contact_counts
 from nearfield.operators.join import exact_search, join_pairs, join_semi, prepare
 
 
@@ -120,3 +120,20 @@ def daily_new_at_risk(people: DataFrame, sources: DataFrame, radius: float = RAD
     sides = prepare(people, sources, exact_search(radius), source_cols=("day",), skew=skew)
     first = join_pairs(sides, radius).groupBy("pid").agg(F.min("day").alias("day"))
     return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_at_risk"))
+
+
+def recent_contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS, lookback_days: int = 14,
+                          skew: SkewPolicy | None = None) -> DataFrame:
+    """``source_id, contacts`` for every distinct source id, zeros included: exact
+    contacts whose people row was seen within ``lookback_days`` before the source
+    row was reported, up to the report itself.
+
+    ``people`` carries ``seen_at`` and ``sources`` ``reported_at``; a contact with
+    either time null does not count.  The time test is part of the join's residual
+    condition next to the distance."""
+    sides = prepare(people, sources, exact_search(radius), people_cols=("seen_at",), source_cols=("reported_at",),
+                    skew=skew)
+    seen, reported = F.col("seen_at"), F.col("reported_at")
+    in_window = (seen <= reported) & (seen >= reported - F.make_dt_interval(F.lit(lookback_days)))
+    recent = join_pairs(sides, radius).filter(in_window)
+    return _with_zeros(sources.select(F.col("pid").alias("source_id")), recent, ["source_id"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nearfield.config import LEGACY_GRID
 from nearfield.operators import audit, clusters, contacts, exposure, grid, validation
 from nearfield.functions.days import utc_day
-from nearfield.sources.tables import INFECTED, read_infected, read_people, read_table
+from nearfield.sources.tables import INFECTED, PEOPLE, read_infected, read_people, read_table
 
 # Common table expressions of the reference SQL.  ``p``: finite people rows in
 # their legacy cell; ``s``: source copies in the cells they search; ``cand``:
@@ -385,6 +385,28 @@ def daily_new_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.daily_new_at_risk(read_people(spark, tables_dir), sources)
 
 
+RECENT_CONTACT_COUNTS_SQL = f"""
+WITH {EXACT_CTES_SQL.replace("fs AS (SELECT pid, x, y FROM infected",
+                             "fs AS (SELECT pid, x, y, reported_at FROM infected")
+                    .replace("fp AS (SELECT pid, x, y FROM people", "fp AS (SELECT pid, x, y, seen_at FROM people")
+                    .replace("fs.y AS source_y,", "fs.y AS source_y, fs.reported_at, fp.seen_at,")},
+ids AS (SELECT DISTINCT pid AS source_id FROM infected),
+hits AS (
+  SELECT source_id, count(*) AS contacts FROM ex
+  WHERE seen_at <= reported_at AND seen_at >= reported_at - INTERVAL 14 DAY
+  GROUP BY source_id)
+SELECT ids.source_id, coalesce(hits.contacts, 0) AS contacts
+FROM ids LEFT JOIN hits ON ids.source_id = hits.source_id
+"""
+
+
+def recent_contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact contacts per source id of people seen in the 14 days up to its report."""
+    people = read_table(spark, tables_dir, PEOPLE).select("pid", "x", "y", "seen_at")
+    sources = read_table(spark, tables_dir, INFECTED).select("pid", "x", "y", "reported_at")
+    return exposure.recent_contact_counts(people, sources)
+
+
 def approx_at_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct at-risk people (within 5%)."""
     return exposure.approx_at_risk_count(*_tables(spark, tables_dir))

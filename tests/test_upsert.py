@@ -73,3 +73,19 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(utc_day(F.col("t")).alias("d")).collect()[0]["d"] == datetime.date(2026, 2, 3)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_recent_contact_counts(spark):
+    day = datetime.datetime
+    people = [(1, 100.0, 100.0, day(2026, 2, 10, 12)), (2, 101.0, 100.0, day(2026, 2, 1, 11, 59)),
+              (3, 100.0, 102.0, None), (4, 102.0, 102.0, day(2026, 2, 15, 12, 0, 1)),
+              (5, 103.0, 100.0, day(2026, 2, 1, 12)), (6, 500.0, 500.0, day(2026, 2, 10))]
+    sources = [(100, 100.0, 100.0, day(2026, 2, 15, 12)), (101, 500.0, 505.0, day(2026, 2, 11)),
+               (102, 101.0, 101.0, None)]
+    p = spark.createDataFrame(people, "pid BIGINT, x DOUBLE, y DOUBLE, seen_at TIMESTAMP")
+    s = spark.createDataFrame(sources, "pid BIGINT, x DOUBLE, y DOUBLE, reported_at TIMESTAMP")
+    got = {r["source_id"]: r["contacts"] for r in exposure.recent_contact_counts(p, s).collect()}
+    # Source 100: person 1 (5 days before) and person 5 (exactly 14 days before) count;
+    # person 2 is a minute too early, person 3 has no time, person 4 is after the report.
+    # Source 101 is exactly 5 away from person 6 and reported a day later; source 102 has no time.
+    assert got == {100: 2, 101: 1, 102: 0}
