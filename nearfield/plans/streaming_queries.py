@@ -37,6 +37,7 @@ def streaming_contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = spark.readStream.schema(INFECTED_SCHEMA).parquet(watch_pattern(tables_dir, INFECTED))
     query = streams.start_contact_counts(points(stream), side, f"{work}/counts", f"{work}/checkpoint")
     query.awaitTermination()
+    side.release()
     return streams.current_counts(spark, f"{work}/counts")
 
 
@@ -50,6 +51,7 @@ def streaming_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = spark.readStream.schema(INFECTED_SCHEMA).parquet(watch_pattern(tables_dir, INFECTED))
     query = streams.start_at_risk(points(stream), side, f"{work}/at_risk", f"{work}/checkpoint")
     query.awaitTermination()
+    side.release()
     return spark.read.parquet(f"{work}/at_risk").select("pid")
 
 
@@ -93,4 +95,5 @@ def streaming_validated_contact_counts(spark: SparkSession, tables_dir: str) ->
         stream, side, f"{work}/counts", f"{work}/quarantine_sources", f"{work}/checkpoint")
     q_counts.awaitTermination()
     q_bad.awaitTermination()
+    side.release()
     return streams.current_counts(spark, f"{work}/counts").select("source_id", F.col("contacts"))

@@ -74,6 +74,7 @@ def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFra
             path = f"{table_dir}/v={version:06d}"
             merged.write.mode("errorifexists").parquet(path)
             table = spark.read.parquet(path)
+    side.release()
     if path is None:
         path = f"{table_dir}/v={0:06d}"
         spark.createDataFrame([], "pid BIGINT, exposures BIGINT, first_day DATE").write.parquet(path)

@@ -48,6 +48,11 @@ class StaticSide:
     plan: DataFrame
     search: Search
 
+    def release(self) -> None:
+        """Drop the persisted static side once no query uses it any more."""
+        self.people.unpersist()
+        self.plan.unpersist()
+
 
 def prepare_static(people: DataFrame, radius: float = RADIUS, skew: SkewPolicy | None = HOT_CELLS,
                    people_cols: tuple[str, ...] = ("pid",)) -> StaticSide:
