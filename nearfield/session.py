@@ -10,13 +10,18 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with partition coalescing
-# and skew-join splitting, UTC timestamps, and no web UI.
+# and skew-join splitting, UTC timestamps, no web UI, and disk-backed streaming
+# state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (counts per source id, ids already reported) grows with the
+    # distinct keys; RocksDB keeps it on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
