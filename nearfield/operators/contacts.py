@@ -63,7 +63,7 @@ def _source_ids(sources: DataFrame) -> DataFrame:
     return sources.select(F.col("pid").alias("source_id"))
 
 
-def _with_zeros(ids: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+def with_zero_counts(ids: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Sum ``pw * sw`` of ``pairs`` per key, with 0 for every key of ``ids`` that has
     no pair.  One aggregation over both, partially merged on the map side, instead of
     an aggregation followed by an outer join."""
@@ -83,7 +83,7 @@ def contact_counts(people: DataFrame, sources: DataFrame, radius: float = RADIUS
     """``source_id, contacts`` for every distinct source id, zeros included.
 
     Counted over all rows with that id, people rows counted (not distinct ids)."""
-    return _with_zeros(_source_ids(sources), _pair_rows(people, sources, radius, grid, skew), ["source_id"])
+    return with_zero_counts(_source_ids(sources), _pair_rows(people, sources, radius, grid, skew), ["source_id"])
 
 
 def contact_counts_distinct_sources(people: DataFrame, sources: DataFrame, grid: LegacyGrid | None = LEGACY_GRID,
@@ -105,7 +105,7 @@ def occupied_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyG
     reached = (search.copies(finite_sources(sources))
                .join(occupied, list(search.keys), "left_semi")
                .select("source_id"))
-    return _with_zeros(reached, join_pairs(sides, radius), ["source_id"])
+    return with_zero_counts(reached, join_pairs(sides, radius), ["source_id"])
 
 
 def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
@@ -116,7 +116,7 @@ def cell_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid
     sides = prepare(people, sources, search, people_cols=(), skew=skew)
     pairs = join_pairs(sides, radius).withColumnRenamed("k0", "cell")
     searched = search.copies(finite_sources(sources)).select(F.col("k0").alias("cell"), "source_id")
-    return _with_zeros(searched, pairs, ["cell", "source_id"])
+    return with_zero_counts(searched, pairs, ["cell", "source_id"])
 
 
 def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID,
@@ -140,7 +140,7 @@ def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid:
     single = _single_cell_search(search)
     sides = prepare(people, last.select(F.col("source_id").alias("pid"), "x", "y", F.col("k0").alias("_cell")),
                     single, people_cols=(), source_cols=("_cell",), skew=skew)
-    return _with_zeros(_source_ids(sources), join_pairs(sides, radius), ["source_id"])
+    return with_zero_counts(_source_ids(sources), join_pairs(sides, radius), ["source_id"])
 
 
 def _single_cell_search(search: Search) -> Search:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS, SkewPolicy
-from nearfield.operators.contacts import _with_zeros, at_risk, contact_counts
+from nearfield.operators.contacts import with_zero_counts, at_risk, contact_counts
 from nearfield.operators.join import exact_search, join_pairs, join_semi, prepare
 
 
@@ -136,4 +136,4 @@ def recent_contact_counts(people: DataFrame, sources: DataFrame, radius: float =
     seen, reported = F.col("seen_at"), F.col("reported_at")
     in_window = (seen <= reported) & (seen >= reported - F.make_dt_interval(F.lit(lookback_days)))
     recent = join_pairs(sides, radius).filter(in_window)
-    return _with_zeros(sources.select(F.col("pid").alias("source_id")), recent, ["source_id"])
+    return with_zero_counts(sources.select(F.col("pid").alias("source_id")), recent, ["source_id"])
