@@ -3,7 +3,7 @@
 The table holds one row per exposed person id: ``pid, exposures, first_day``.  A
 merge adds a batch's exposures and keeps the earlier first day, so the final table
 does not depend on the order batches arrive in.  Each merge writes a new version of
-the table (``v=000001``, ...) instead of rewriting in place, so a failed merge
+the table (``v=000001``, ...), bucketed by pid, instead of rewriting in place, so a failed merge
 leaves the previous version intact.  The people side is keyed once, all days'
 exposures come from one join and are staged by day, so a daily merge reads only
 its own day's exposures and the previous version.
@@ -11,6 +11,8 @@ its own day's exposures and the previous version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,28 +55,38 @@ def merge(table: DataFrame | None, delta: DataFrame) -> DataFrame:
 
 
 def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFrame, table_dir: str,
-                       radius: float = RADIUS) -> str:
+                       radius: float = RADIUS, buckets: int | None = None) -> str:
     """Apply ``infected`` one UTC day at a time (null days as one more batch) to the
     at-risk table under ``table_dir``; returns the path of the final version.
 
     Every day's exposures come from one join, staged partitioned by day, so each
-    merge reads only its own day's rows and the people side is never joined again."""
+    merge reads only its own day's rows and the people side is never joined again.
+    Each version is written bucketed and sorted by pid into ``buckets`` files
+    (default: the session's shuffle partitions), so the next merge reads the table
+    already partitioned by its key and shuffles only the day's delta."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     side = prepare_static(people, radius)
     sources = infected.select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
-    table, path = None, None
-    with staging_folder(spark, "at-risk-deltas") as staging:
-        daily_exposures(side, sources, radius).write.partitionBy("day").parquet(staging)
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
-        # The batch keys: one per calendar day present, a few dozen per month.
-        days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
-        for version, day in enumerate(days, start=1):
-            batch = deltas.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
-            delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
-            merged = merge(table, delta)
-            path = f"{table_dir}/v={version:06d}"
-            merged.write.mode("errorifexists").parquet(path)
-            table = spark.read.parquet(path)
-    side.release()
+    table, path, names = None, None, []
+    try:
+        with staging_folder(spark, "at-risk-deltas") as staging:
+            daily_exposures(side, sources, radius).write.partitionBy("day").parquet(staging)
+            deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
+            # The batch keys: one per calendar day present, a few dozen per month.
+            days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
+            for version, day in enumerate(days, start=1):
+                batch = deltas.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
+                delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
+                path = f"{table_dir}/v={version:06d}"
+                names.append(f"at_risk_{uuid.uuid4().hex}")
+                (merge(table, delta).write.mode("errorifexists").bucketBy(n, "pid").sortBy("pid")
+                 .option("path", path).saveAsTable(names[-1]))
+                table = spark.table(names[-1])
+    finally:
+        side.release()
+        # The catalog entries only served the merges; the versions stay on disk.
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     if path is None:
         path = f"{table_dir}/v={0:06d}"
         spark.createDataFrame([], "pid BIGINT, exposures BIGINT, first_day DATE").write.parquet(path)

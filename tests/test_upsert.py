@@ -89,3 +89,18 @@ def test_recent_contact_counts(spark):
     # person 2 is a minute too early, person 3 has no time, person 4 is after the report.
     # Source 101 is exactly 5 away from person 6 and reported a day later; source 102 has no time.
     assert got == {100: 2, 101: 1, 102: 0}
+
+
+def test_merge_reads_the_bucketed_table_without_a_shuffle(spark, fresh_dir):
+    table = spark.range(100).select(F.col("id").alias("pid"), F.lit(1).cast("bigint").alias("exposures"),
+                                    F.lit(datetime.date(2026, 2, 2)).alias("first_day"))
+    table.write.bucketBy(8, "pid").sortBy("pid").option("path", fresh_dir + "/v1").saveAsTable("merge_plan_check")
+    try:
+        delta = spark.range(50, 150).select(F.col("id").alias("pid"), F.lit(2).cast("bigint").alias("exposures"),
+                                            F.lit(datetime.date(2026, 2, 3)).alias("first_day"))
+        merged = upsert.merge(spark.table("merge_plan_check"), delta)
+        text = merged._jdf.queryExecution().executedPlan().toString()
+        assert text.count("Exchange hashpartitioning") == 1
+        assert merged.count() == 150
+    finally:
+        spark.sql("DROP TABLE IF EXISTS merge_plan_check")
