@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS, SkewPolicy
+from nearfield.functions.geometry import finite_position
 from nearfield.operators.contacts import with_zero_counts, at_risk, contact_counts
-from nearfield.operators.join import exact_search, join_pairs, join_semi, prepare
+from nearfield.operators.join import exact_search, finite_sources, join_pairs, join_semi, prepare
 
 
 def exposures_per_person(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
@@ -137,3 +138,23 @@ def recent_contact_counts(people: DataFrame, sources: DataFrame, radius: float =
     in_window = (seen <= reported) & (seen >= reported - F.make_dt_interval(F.lit(lookback_days)))
     recent = join_pairs(sides, radius).filter(in_window)
     return with_zero_counts(sources.select(F.col("pid").alias("source_id")), recent, ["source_id"])
+
+
+def cell_load_exact(people: DataFrame, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
+    """``cx, cy, people, source_copies, pairs`` per cell of the exact search at
+    ``radius``: people rows keyed to the cell, source copies searching it, and the
+    candidate pairs the join must test there.  The heaviest cells are the ones
+    that skew the exact join.  Two map-side-merged counts and one outer join on
+    the cell; no pair is built."""
+    search = exact_search(radius)
+    x, y = F.col("x"), F.col("y")
+    keys = list(search.keys)
+    p = (people.filter(finite_position(x, y))
+         .select(*[k.alias(n) for k, n in zip(search.person_keys(x, y), search.keys)])
+         .groupBy(*keys).agg(F.count(F.lit(1)).alias("people")))
+    c = (search.copies(finite_sources(sources)).groupBy(*keys)
+         .agg(F.count(F.lit(1)).alias("source_copies")))
+    both = p.join(c, keys, "full_outer").select(
+        F.col("k0").alias("cx"), F.col("k1").alias("cy"),
+        F.coalesce("people", F.lit(0)).alias("people"), F.coalesce("source_copies", F.lit(0)).alias("source_copies"))
+    return both.withColumn("pairs", F.col("people") * F.col("source_copies"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nearfield.config import LEGACY_GRID
 from nearfield.operators import audit, clusters, contacts, exposure, grid, validation
 from nearfield.functions.days import utc_day
+from nearfield.functions.geometry import exact_width
 from nearfield.sources.tables import INFECTED, PEOPLE, read_infected, read_people, read_table
 
 # Common table expressions of the reference SQL.  ``p``: finite people rows in
@@ -407,6 +408,41 @@ def recent_contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.recent_contact_counts(people, sources)
 
 
+_EXACT_WIDTH = exact_width(6.0)
+_EXACT_REACH2 = (6.0 * (1.0 + 1e-6)) ** 2
+
+CELL_LOAD_EXACT_SQL = f"""
+WITH fp AS (SELECT x, y FROM people WHERE isfinite(x) AND isfinite(y)),
+fs AS (SELECT x, y FROM infected WHERE isfinite(x) AND isfinite(y)),
+np AS (
+  SELECT CAST(floor(x / CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS BIGINT) AS cx,
+         CAST(floor(y / CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS BIGINT) AS cy, count(*) AS people
+  FROM fp GROUP BY ALL),
+shifted AS (
+  SELECT x, y, CAST(floor(x / CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS BIGINT) + i AS cx,
+         CAST(floor(y / CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS BIGINT) + j AS cy
+  FROM fs, (VALUES (-1), (0), (1)) AS oi(i), (VALUES (-1), (0), (1)) AS oj(j)),
+gaps AS (
+  SELECT cx, cy,
+         greatest(0.0, CAST(cx AS DOUBLE) * CAST('{_EXACT_WIDTH!r}' AS DOUBLE) - x,
+                  x - CAST(cx + 1 AS DOUBLE) * CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS gx,
+         greatest(0.0, CAST(cy AS DOUBLE) * CAST('{_EXACT_WIDTH!r}' AS DOUBLE) - y,
+                  y - CAST(cy + 1 AS DOUBLE) * CAST('{_EXACT_WIDTH!r}' AS DOUBLE)) AS gy
+  FROM shifted),
+nc AS (
+  SELECT cx, cy, count(*) AS source_copies FROM gaps
+  WHERE gx * gx + gy * gy < CAST('{_EXACT_REACH2!r}' AS DOUBLE) GROUP BY ALL)
+SELECT coalesce(np.cx, nc.cx) AS cx, coalesce(np.cy, nc.cy) AS cy, coalesce(people, 0) AS people,
+       coalesce(source_copies, 0) AS source_copies, coalesce(people, 0) * coalesce(source_copies, 0) AS pairs
+FROM np FULL JOIN nc ON np.cx = nc.cx AND np.cy = nc.cy
+"""
+
+
+def cell_load_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People, source copies and candidate pairs per cell of the exact search."""
+    return exposure.cell_load_exact(*_tables(spark, tables_dir))
+
+
 def approx_at_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct at-risk people (within 5%)."""
     return exposure.approx_at_risk_count(*_tables(spark, tables_dir))

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import counts, exact_pairs, grid_pairs, rounded
 from nearfield.operators import audit, exposure
@@ -116,3 +117,18 @@ def test_grid_loss_summary(frames, rows):
     row = audit.grid_loss_summary(*frames).collect()[0].asDict()
     assert row == {"exact_pairs": len(exact), "grid_pairs": len(grid), "missed_pairs": len(exact) - len(grid),
                    "exact_at_risk": len({p for _, p, _ in exact}), "grid_at_risk": len({p for _, p, _ in grid})}
+
+
+def test_cell_load_exact_counts_the_joins_candidates(frames, rows):
+    from nearfield.operators import contacts
+    from nearfield.operators.join import exact_search, join_pairs, prepare
+
+    load = exposure.cell_load_exact(*frames).collect()
+    people = [r for r in rows[0] if r[1] is not None and math.isfinite(r[1]) and math.isfinite(r[2])]
+    assert sum(r["people"] for r in load) == len(people)
+    assert all(r["pairs"] == r["people"] * r["source_copies"] for r in load)
+    sides = prepare(*frames, exact_search(6.0))
+    candidates = sides.people.join(sides.copies.withColumnRenamed("k0", "c0").withColumnRenamed("k1", "c1"),
+                                   (F.col("k0") == F.col("c0")) & (F.col("k1") == F.col("c1"))).count()
+    assert sum(r["pairs"] for r in load) == candidates
+    assert contacts.distance_join(*frames, grid=None).count() <= candidates

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from brute import counts, exact_pairs
+from nearfield.config import SkewPolicy
 from nearfield.sources.tables import INFECTED_SCHEMA, LINES_SCHEMA, PEOPLE_SCHEMA, points
 from nearfield.streaming import contacts as streams
 
@@ -97,3 +98,20 @@ def test_validated_stream_quarantines_bad_lines(spark, people_df, fresh_dir):
     assert got == counts(good, exact_pairs(PEOPLE, good))
     bad = sorted((r["line"], r["reason"]) for r in spark.read.parquet(base + "/bad").collect())
     assert bad == [("107,x,1", "bad_x"), ("bad line", "too_few_fields")]
+
+
+def test_split_static_side_gives_the_same_counts(spark, fresh_dir):
+    # Every cell with more than two people rows is split, so the sliced path runs.
+    tiny = SkewPolicy(rows_per_task=2, sample_fraction=1.0, max_hot_cells=50, max_slices=4, seed=3)
+    crowd = PEOPLE + [(20 + i, 100.0 + i / 10, 100.5) for i in range(12)]
+    people = spark.createDataFrame([(p, float(x), float(y)) for p, x, y in crowd], "pid BIGINT, x DOUBLE, y DOUBLE")
+    side = streams.prepare_static(people, skew=tiny)
+    inbox = os.path.join(fresh_dir, "inbox")
+    os.makedirs(inbox)
+    land(spark, inbox, FIRST + SECOND, "a")
+    out, ckpt = os.path.join(fresh_dir, "counts"), os.path.join(fresh_dir, "ckpt")
+    stream = spark.readStream.schema(INFECTED_SCHEMA).parquet(inbox + "/*")
+    streams.start_contact_counts(points(stream), side, out, ckpt).awaitTermination()
+    got = {r["source_id"]: r["contacts"] for r in streams.current_counts(spark, out).collect()}
+    side.release()
+    assert got == counts(FIRST + SECOND, exact_pairs(crowd, FIRST + SECOND))
