@@ -62,9 +62,10 @@ def streaming_exposure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     """One alert per streamed position report within 6 units of a source."""
     work = scratch_path(spark, "streaming-alerts")
     stream = spark.readStream.schema(PEOPLE_SCHEMA).parquet(watch_pattern(tables_dir, PEOPLE))
-    query = streams.start_exposure_alerts(stream, read_infected(spark, tables_dir), f"{work}/alerts",
-                                          f"{work}/checkpoint")
+    static = streams.prepare_static_sources(read_infected(spark, tables_dir))
+    query = streams.start_exposure_alerts(stream, static, f"{work}/alerts", f"{work}/checkpoint")
     query.awaitTermination()
+    static.release()
     return spark.read.parquet(f"{work}/alerts").select("pid", "x", "y", "seen_at", "contacts")
 
 

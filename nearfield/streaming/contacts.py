@@ -11,8 +11,9 @@ stop and restart no row is lost and none is counted twice:
 * :func:`start_at_risk` drops already-seen person ids with streaming
   de-duplication and appends only new ids through the exactly-once file sink.
 * :func:`start_exposure_alerts` checks each batch of position reports against the
-  sources and writes that batch's alerts as its own partition, which a replayed
-  batch overwrites rather than repeats.
+  sources, keyed and persisted once (:func:`prepare_static_sources`), and writes
+  that batch's alerts as its own partition, which a replayed batch overwrites
+  rather than repeats.
 * :func:`start_validated_contact_counts` parses source text lines as they land,
   quarantines bad ones, and counts like :func:`start_contact_counts`.
 
@@ -34,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nearfield.config import HOT_CELLS, RADIUS, SkewPolicy
 from nearfield.functions.geometry import distance, finite_position
 from nearfield.functions.parsing import bad_line_reason
-from nearfield.operators.join import Search, exact_search
+from nearfield.operators.join import Search, exact_search, finite_sources
 from nearfield.sources.lines import parse_points_lenient
 
 BATCH = "batch_id"
@@ -158,33 +159,59 @@ def start_at_risk(sources_stream: DataFrame, side: StaticSide, output_path: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _alerts_for_batch(sources: DataFrame, radius: float, skew: SkewPolicy | None):
-    from nearfield.operators.join import join_pairs, prepare
+@dataclass
+class StaticSources:
+    """Source copies for a stream of position reports: keyed by exact cell, identical
+    positions merged into a weight ``sw``, partitioned by cell and persisted, so a
+    micro-batch shuffles only its own reports."""
+
+    copies: DataFrame
+    search: Search
+
+    def release(self) -> None:
+        """Drop the persisted copies once no query uses them any more."""
+        self.copies.unpersist()
+
+
+def prepare_static_sources(sources: DataFrame, radius: float = RADIUS) -> StaticSources:
+    search = exact_search(radius)
+    keys = list(search.keys)
+    copies = (search.copies(finite_sources(sources))
+              .groupBy(*keys, "sx", "sy").agg(F.count(F.lit(1)).alias("sw"))
+              .repartition(*keys)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return StaticSources(copies, search)
 
-    def alerts(reports: DataFrame) -> DataFrame:
-        # Identical reports are checked once and repeated afterwards.
-        distinct_reports = reports.groupBy("pid", "x", "y", "seen_at").agg(F.count(F.lit(1)).alias("_copies"))
-        sides = prepare(distinct_reports, sources, exact_search(radius),
-                        people_cols=("pid", "seen_at", "_copies"), skew=skew)
-        hits = (join_pairs(sides, radius)
-                .groupBy("pid", "px", "py", "seen_at", "_copies")
-                .agg(F.sum(F.col("sw")).cast("bigint").alias("contacts")))
-        repeated = hits.withColumn("_r", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("bigint"))))
-        return repeated.select("pid", F.col("px").alias("x"), F.col("py").alias("y"), "seen_at", "contacts")
 
-    return alerts
+def report_alerts(reports: DataFrame, static: StaticSources, radius: float = RADIUS) -> DataFrame:
+    """``pid, x, y, seen_at, contacts`` for every report row within ``radius`` of at
+    least one source row; ``contacts`` counts those source rows."""
+    search = static.search
+    x, y = F.col("x"), F.col("y")
+    keyed = reports.filter(finite_position(x, y)).select(
+        *[k.alias(n) for k, n in zip(search.person_keys(x, y), search.keys)],
+        "pid", x.alias("px"), y.alias("py"), "seen_at", F.monotonically_increasing_id().alias("_rid"))
+    copies = static.copies.select(*[F.col(k).alias(f"c_{k}") for k in search.keys], "sx", "sy", "sw")
+    cond = None
+    for k in search.keys:
+        term = F.col(k) == F.col(f"c_{k}")
+        cond = term if cond is None else cond & term
+    cond = cond & (distance(F.col("px"), F.col("py"), F.col("sx"), F.col("sy")) < F.lit(radius))
+    hits = (keyed.join(copies, cond, "inner")
+            .groupBy("_rid", "pid", "px", "py", "seen_at").agg(F.sum("sw").cast("bigint").alias("contacts")))
+    return hits.select("pid", F.col("px").alias("x"), F.col("py").alias("y"), "seen_at", "contacts")
 
 
-def start_exposure_alerts(reports_stream: DataFrame, sources: DataFrame, output_path: str, checkpoint: str,
-                          radius: float = RADIUS, skew: SkewPolicy | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
+def start_exposure_alerts(reports_stream: DataFrame, static: StaticSources, output_path: str, checkpoint: str,
+                          radius: float = RADIUS, trigger: dict | None = None) -> StreamingQuery:
     """Alert on every streamed position report within ``radius`` of a known source:
-    ``pid, x, y, seen_at, contacts``, one alert per report row."""
-    alerts = _alerts_for_batch(sources, radius, skew)
+    ``pid, x, y, seen_at, contacts``, one alert per report row.  Each micro-batch's
+    alerts are written as that batch's own partition, which a replayed batch
+    overwrites rather than repeats."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (alerts(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(output_path))
+        (report_alerts(batch, static, radius).withColumn(BATCH, F.lit(batch_id).cast("bigint")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(output_path))
 
     writer = (reports_stream.select("pid", "x", "y", "seen_at").writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write))

@@ -70,7 +70,9 @@ def test_exposure_alerts_stream(spark, points, fresh_dir):
     land(spark, inbox, PEOPLE[:5], "a", PEOPLE_SCHEMA)
     land(spark, inbox, PEOPLE[5:], "b", PEOPLE_SCHEMA)
     stream = spark.readStream.schema(PEOPLE_SCHEMA).parquet(inbox + "/*")
-    streams.start_exposure_alerts(stream, sources, out, ckpt).awaitTermination()
+    static = streams.prepare_static_sources(sources)
+    streams.start_exposure_alerts(stream, static, out, ckpt).awaitTermination()
+    static.release()
     got = sorted((r["pid"], r["x"], r["y"], r["contacts"]) for r in spark.read.parquet(out).collect())
     expected = []
     for pid, x, y in PEOPLE:
