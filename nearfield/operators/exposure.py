@@ -158,3 +158,25 @@ def cell_load_exact(people: DataFrame, sources: DataFrame, radius: float = RADIU
         F.col("k0").alias("cx"), F.col("k1").alias("cy"),
         F.coalesce("people", F.lit(0)).alias("people"), F.coalesce("source_copies", F.lit(0)).alias("source_copies"))
     return both.withColumn("pairs", F.col("people") * F.col("source_copies"))
+
+
+def nearest_sources_k(people: DataFrame, sources: DataFrame, k: int = 3, radius: float = RADIUS, salts: int = 64,
+                      skew: SkewPolicy | None = None) -> DataFrame:
+    """``pid, rank, source_id, dist``: for every person in exact contact, its ``k``
+    nearest distinct source ids (the distance of an id is its closest row pair;
+    ties go to the smaller id).
+
+    A top-k in three steps, none of which gathers a person's whole pair list in
+    one task: the closest distance per (person, source id) merges on the map side;
+    each person's sources are then spread over ``salts`` groups by a hash of the
+    source id and the best ``k`` of each group are kept; the final ranking sees at
+    most ``salts * k`` rows per person."""
+    sides = prepare(people, sources, exact_search(radius), skew=skew)
+    per_source = join_pairs(sides, radius).groupBy("pid", "source_id").agg(F.min("dist").alias("dist"))
+    order = [F.col("dist").asc(), F.col("source_id").asc()]
+    salted = per_source.withColumn("_salt", F.pmod(F.xxhash64("source_id"), F.lit(salts)))
+    first = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("pid", "_salt").orderBy(*order)))
+             .filter(F.col("_r") <= k))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).select("pid", F.col("rank").cast("bigint").alias("rank"),
+                                                     "source_id", "dist")

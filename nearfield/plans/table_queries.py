@@ -443,6 +443,21 @@ def cell_load_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.cell_load_exact(*_tables(spark, tables_dir))
 
 
+NEAREST_SOURCES_K_SQL = f"""
+WITH {EXACT_CTES_SQL},
+per_source AS (SELECT pid, source_id, min(dist) AS dist FROM ex GROUP BY pid, source_id),
+ranked AS (
+  SELECT pid, row_number() OVER (PARTITION BY pid ORDER BY dist, source_id) AS rank, source_id, dist
+  FROM per_source)
+SELECT pid, rank, source_id, dist FROM ranked WHERE rank <= 3
+"""
+
+
+def nearest_sources_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exposed person's three nearest distinct source ids."""
+    return exposure.nearest_sources_k(*_tables(spark, tables_dir), k=3)
+
+
 def approx_at_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct at-risk people (within 5%)."""
     return exposure.approx_at_risk_count(*_tables(spark, tables_dir))

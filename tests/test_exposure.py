@@ -132,3 +132,19 @@ def test_cell_load_exact_counts_the_joins_candidates(frames, rows):
                                    (F.col("k0") == F.col("c0")) & (F.col("k1") == F.col("c1"))).count()
     assert sum(r["pairs"] for r in load) == candidates
     assert contacts.distance_join(*frames, grid=None).count() <= candidates
+
+
+@pytest.mark.parametrize("salts", [1, 4, 64])
+def test_nearest_sources_k(frames, rows, salts):
+    best = {}
+    for sid, pid, d in exact_pairs(*rows):
+        best[(pid, sid)] = min(d, best.get((pid, sid), math.inf))
+    per_pid = defaultdict(list)
+    for (pid, sid), d in best.items():
+        per_pid[pid].append((d, sid))
+    expected = []
+    for pid, lst in per_pid.items():
+        for rank, (d, sid) in enumerate(sorted(lst)[:3], start=1):
+            expected.append((pid, rank, sid, d))
+    got = exposure.nearest_sources_k(*frames, k=3, salts=salts).collect()
+    assert rounded(got) == rounded(expected)
