@@ -77,7 +77,7 @@ def small_skew_thresholds(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("op", ["at_risk", "contact_counts"])
+@pytest.mark.parametrize("op", ["at_risk", "contact_counts", "at_risk_per_cell"])
 def test_hot_cell_is_split_at_runtime(spark, small_skew_thresholds, op):
     """A third of the people rows in one cell: adaptive execution splits that
     partition of the distance join, and the answer stays exact."""
@@ -91,7 +91,15 @@ def test_hot_cell_is_split_at_runtime(spark, small_skew_thresholds, op):
     srows = [(10**6 + i, rng.uniform(0, 600), rng.uniform(0, 600)) for i in range(200)] + [(5, 41.0, 41.0)] * 5
     people = spark.createDataFrame(rows, "pid BIGINT, x DOUBLE, y DOUBLE").repartition(16)
     sources = spark.createDataFrame(srows, "pid BIGINT, x DOUBLE, y DOUBLE")
-    if op == "at_risk":
+    if op == "at_risk_per_cell":
+        from brute import grid_pairs, legacy_cell
+
+        df = contacts.at_risk_per_cell(people, sources, LEGACY_GRID)
+        got = sorted(r["pid"] for r in df.collect())
+        expected = sorted(p for p, _ in {(pid, legacy_cell(x, y)) for pid, x, y in rows
+                                         if grid_pairs([(pid, x, y)], srows)})
+        assert got == expected
+    elif op == "at_risk":
         df = contacts.at_risk(people, sources, grid=None)
         got = sorted(r["pid"] for r in df.collect())
         assert got == sorted({p for _, p, _ in exact_pairs(rows, srows)})
