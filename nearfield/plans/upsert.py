@@ -20,7 +20,7 @@ from nearfield.config import RADIUS
 from nearfield.functions.days import utc_day
 from nearfield.plans.table_queries import EXACT_CTES_SQL
 from nearfield.session import scratch_path, staging_folder
-from nearfield.sources.tables import read_infected, read_people, read_table
+from nearfield.sources.tables import read_people, read_table
 from nearfield.streaming.contacts import StaticSide, join_condition, static_renamed, source_copies, prepare_static
 
 

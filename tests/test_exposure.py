@@ -121,7 +121,7 @@ def test_grid_loss_summary(frames, rows):
 
 def test_cell_load_exact_counts_the_joins_candidates(frames, rows):
     from nearfield.operators import contacts
-    from nearfield.operators.join import exact_search, join_pairs, prepare
+    from nearfield.operators.join import exact_search, prepare
 
     load = exposure.cell_load_exact(*frames).collect()
     people = [r for r in rows[0] if r[1] is not None and math.isfinite(r[1]) and math.isfinite(r[2])]
