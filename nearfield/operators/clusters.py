@@ -48,7 +48,10 @@ def _cluster_points(people: DataFrame, sources: DataFrame, width: float) -> Data
 def link_edges(people: DataFrame, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Undirected edges ``(u, v)``, u > v, between ids whose components must merge."""
     width = radius / math.sqrt(2.0) * (1.0 - 1e-9)
-    pts = _cluster_points(people, sources, width)
+    # The distinct points feed four branches below; written once to the shared
+    # checkpoint folder, they are scanned and de-duplicated once, not four times.
+    checkpoint_dir(people.sparkSession)
+    pts = _cluster_points(people, sources, width).checkpoint()
     reps = pts.groupBy("cx", "cy").agg(F.min("pid").alias("rep"))
     members = pts.select("cx", "cy", "pid").distinct().join(reps, ["cx", "cy"]).filter(F.col("pid") != F.col("rep"))
     star_edges = members.select(F.col("pid").alias("u"), F.col("rep").alias("v"))
@@ -150,8 +153,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, hot_rows: int
     current = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
         F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current, lookup), lookup)
-        nxt = nxt.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+        # Small-star edges already point from the larger node to the smaller and
+        # are distinct.
+        nxt = _small_star(_large_star(current, lookup), lookup).checkpoint()
         changed = _edge_sets_differ(nxt, current)
         current = nxt
         if not changed:
