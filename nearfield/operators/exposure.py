@@ -180,3 +180,27 @@ def nearest_sources_k(people: DataFrame, sources: DataFrame, k: int = 3, radius:
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select("pid", F.col("rank").cast("bigint").alias("rank"),
                                                      "source_id", "dist")
+
+
+def contact_counts_by_radius(people: DataFrame, sources: DataFrame, radii: tuple[float, ...] = (2.0, 4.0, 6.0, 10.0),
+                             skew: SkewPolicy | None = None) -> DataFrame:
+    """``source_id, radius, contacts``: exact contacts of every distinct source id at
+    each radius (strictly closer than it), zeros included.
+
+    One exact join at the largest radius serves every radius: each pair adds to
+    the counts of the radii it is within, so the people side is shuffled once
+    however many radii are asked for."""
+    radii = tuple(sorted(float(r) for r in radii))
+    sides = prepare(people, sources, exact_search(radii[-1]), people_cols=(), skew=skew)
+    pairs = join_pairs(sides, radii[-1])
+    weight = (F.col("pw") * F.col("sw")).cast("bigint")
+    per_source = pairs.groupBy("source_id").agg(
+        *[F.sum(F.when(F.col("dist") < F.lit(r), weight).otherwise(F.lit(0))).alias(f"_c{i}")
+          for i, r in enumerate(radii)])
+    ids = sources.select(F.col("pid").alias("source_id"), *[F.lit(0).cast("bigint").alias(f"_c{i}")
+                                                             for i in range(len(radii))])
+    totals = ids.unionByName(per_source).groupBy("source_id").agg(
+        *[F.sum(f"_c{i}").cast("bigint").alias(f"_c{i}") for i in range(len(radii))])
+    by_radius = F.array(*[F.struct(F.lit(r).alias("radius"), F.col(f"_c{i}").alias("contacts"))
+                          for i, r in enumerate(radii)])
+    return totals.select("source_id", F.inline(by_radius))

@@ -458,6 +458,24 @@ def nearest_sources_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.nearest_sources_k(*_tables(spark, tables_dir), k=3)
 
 
+CONTACT_COUNTS_BY_RADIUS_SQL = f"""
+WITH {EXACT_CTES_SQL.replace("6.001", "10.001").replace("< 6)", "< 10)")},
+ids AS (SELECT DISTINCT pid AS source_id FROM infected),
+radii AS (SELECT CAST(r AS DOUBLE) AS radius FROM (VALUES (2), (4), (6), (10)) AS t(r)),
+hits AS (
+  SELECT source_id, radius, count(*) AS contacts FROM ex JOIN radii ON ex.dist < radii.radius
+  GROUP BY source_id, radius)
+SELECT ids.source_id, radii.radius, coalesce(hits.contacts, 0) AS contacts
+FROM ids CROSS JOIN radii
+LEFT JOIN hits ON hits.source_id = ids.source_id AND hits.radius = radii.radius
+"""
+
+
+def contact_counts_by_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact contacts per source id at radii 2, 4, 6 and 10, from one join."""
+    return exposure.contact_counts_by_radius(*_tables(spark, tables_dir))
+
+
 def approx_at_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct at-risk people (within 5%)."""
     return exposure.approx_at_risk_count(*_tables(spark, tables_dir))

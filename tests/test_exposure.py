@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import counts, exact_pairs, grid_pairs, rounded
+from nearfield.config import SkewPolicy
 from nearfield.operators import audit, exposure
 
+TINY = SkewPolicy(rows_per_task=3, sample_fraction=1.0, max_hot_cells=50, max_slices=8, seed=3)
+
 
 def make_rows(seed, n, first_id, spread=70.0):
     rng = random.Random(seed)
@@ -148,3 +151,15 @@ def test_nearest_sources_k(frames, rows, salts):
             expected.append((pid, rank, sid, d))
     got = exposure.nearest_sources_k(*frames, k=3, salts=salts).collect()
     assert rounded(got) == rounded(expected)
+
+
+def test_contact_counts_by_radius(frames, rows):
+    people, sources = rows
+    expected = set()
+    for r in (2.0, 4.0, 6.0, 10.0):
+        for sid, n in counts(sources, exact_pairs(people, sources, r)).items():
+            expected.add((sid, r, n))
+    got = {tuple(r) for r in exposure.contact_counts_by_radius(*frames).collect()}
+    assert got == expected
+    split = {tuple(r) for r in exposure.contact_counts_by_radius(*frames, skew=TINY).collect()}
+    assert split == expected
