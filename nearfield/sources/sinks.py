@@ -8,6 +8,7 @@ it started is removed again, so a failed job leaves nothing behind.
 from __future__ import annotations
 
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +28,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_lines(lines: DataFrame, folder: str) -> str:
-    """Write a one-column string DataFrame as text files into a new folder.
-
-    The job writes into a staging folder of its own beside the target and renames
-    it to the target only after every task has committed; a failed job removes
-    only that staging folder.
-    """
-    spark = lines.sparkSession
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Run ``write(path)`` into a staging folder of its own beside ``folder`` and
+    rename it to ``folder`` only once everything is written, so the output appears
+    whole or not at all.  Fails when ``folder`` already exists; a failed write
+    removes only the staging folder it made."""
     if path_exists(spark, folder):
         raise FileExistsError(f"output folder already exists: {folder}")
     staging = f"{folder.rstrip('/')}._staging-{uuid.uuid4().hex}"
     try:
-        lines.write.mode("errorifexists").text(staging)
+        write(staging)
     except Exception:
         fs, hstaging = _filesystem(spark, staging)
         if fs.exists(hstaging):
@@ -52,6 +50,12 @@ def write_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def write_lines(lines: DataFrame, folder: str) -> str:
+    """Write a one-column string DataFrame as text files into a new folder, whole or
+    not at all (see :func:`publish`)."""
+    return publish(lines.sparkSession, folder, lambda path: lines.write.mode("errorifexists").text(path))
+
+
 def id_lines(ids: DataFrame, column: str = "pid") -> DataFrame:
     """Ids in decimal, one per line."""
     return ids.select(F.col(column).cast("string").alias("line"))

@@ -188,3 +188,16 @@ def test_read_points_from_text_files(spark, fresh_dir):
     bad = write_text(fresh_dir, "bad.csv", ["1,2,3", "id,x,y"])
     with pytest.raises(Exception):
         read_points(spark, bad).collect()
+
+
+def test_validated_job_publishes_whole_or_not_at_all(spark, fresh_dir):
+    p = write_text(fresh_dir, "people.csv", PEOPLE_TEXT)
+    s = write_text(fresh_dir, "sources.csv", SOURCES_TEXT)
+    line_jobs.validated_contact_counts_job(spark, p, s, fresh_dir + "/out")
+    assert sorted(os.listdir(fresh_dir + "/out")) == ["contact_counts", "quarantine"]
+    with pytest.raises(FileExistsError):
+        line_jobs.validated_contact_counts_job(spark, p, s, fresh_dir + "/out")
+    missing = os.path.join(fresh_dir, "no-such-file.csv")
+    with pytest.raises(Exception):
+        line_jobs.validated_at_risk_job(spark, missing, s, fresh_dir + "/other")
+    assert sorted(os.listdir(fresh_dir)) == ["out", "people.csv", "sources.csv"]
