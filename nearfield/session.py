@@ -43,8 +43,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none, as in a local run, a new local folder is
-    made and set as the context's checkpoint folder.
+    Only when the session names none and runs locally, as in tests, a new local
+    folder is made and set as the context's checkpoint folder; on a cluster a
+    missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        # Executors on other machines could not read a folder local to this one.
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage that every executor shares")
     # spark.checkpoint.dir is fixed when the session starts, so only the
     # context's checkpoint folder is set here.
     made = tempfile.mkdtemp(prefix="nearfield-checkpoints-")
