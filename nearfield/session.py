@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # HotSpot does not compile methods above 8000 bytes of bytecode; a larger
+    # whole-stage method (long column expressions pushed into a join's stream
+    # side) would run interpreted, several times slower. At this limit Spark
+    # generates code per operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state (counts per source id, ids already reported) grows with the
     # distinct keys; RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
