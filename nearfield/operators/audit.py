@@ -6,27 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.config import LEGACY_GRID, RADIUS, LegacyGrid, SkewPolicy
-from nearfield.functions.geometry import legacy_cell
 from nearfield.operators.grid import NEIGHBOUR_OFFSETS
 from nearfield.operators.join import exact_search, join_pairs, one_row_per_pair, prepare
 
 
 def legacy_reach(px: Column, py: Column, sx: Column, sy: Column, grid: LegacyGrid = LEGACY_GRID) -> Column:
-    """True when the legacy search from source (sx, sy) reaches the cell of (px, py)."""
+    """True when the legacy search from source (sx, sy) reaches the cell of (px, py).
+
+    Meant for pairs of finite positions, as exact contacts are, so the cell ids
+    need no guard against null, NaN or infinite coordinates."""
     w = grid.cell_size
-    target = legacy_cell(px, py, grid)
+    target = _cell_of_finite(px, py, grid)
     reached = F.lit(False)
     for a, b in NEIGHBOUR_OFFSETS:
-        allowed = F.lit(True)
+        hit = _cell_of_finite(sx + F.lit(a * w), sy + F.lit(b * w), grid) == target
         if a < 0:
-            allowed = allowed & (sx >= F.lit(w))
+            hit = hit & (sx >= F.lit(w))
         if b < 0:
-            allowed = allowed & (sy >= F.lit(w))
-        hit = allowed & (legacy_cell(sx + F.lit(a * w), sy + F.lit(b * w), grid) == target)
-        reached = reached | F.coalesce(hit, F.lit(False))
+            hit = hit & (sy >= F.lit(w))
+        reached = reached | hit
     return reached
 
 
+def _cell_of_finite(x: Column, y: Column, grid: LegacyGrid) -> Column:
+    w = F.lit(grid.cell_size)
+    return F.floor(x / w) + F.lit(1) + F.lit(grid.cells_per_row) * F.floor(y / w)
+
+
 def _exact_pairs(people: DataFrame, sources: DataFrame, radius: float, grid: LegacyGrid,
                  skew: SkewPolicy | None, one_row_each: bool = False) -> DataFrame:
     sides = prepare(people, sources, exact_search(radius), skew=skew)
