@@ -1,6 +1,7 @@
 """Contact clusters and connected components against a union-find over all close pairs."""
 
 import math
+import os
 import random
 
 from brute import components, dist, finite
@@ -51,3 +52,34 @@ def test_components_with_a_hot_node(spark):
            clusters.connected_components(df, hot_rows=10, slices=4, sample_fraction=1.0).collect()}
     nodes = {a for e in edges for a in e}
     assert got == components(nodes, edges)
+
+
+def test_clusters_on_the_smallest_tables(spark, data_dir):
+    """The real tables (placeholder id, repeated ids, non-finite rows included)
+    against a union-find over every pair of finite rows."""
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from nearfield.sources.tables import read_infected, read_people
+
+    folder = os.path.join(data_dir, "sf0.001")
+    cols = ["pid", "x", "y"]
+    tables = [pq.read_table(os.path.join(folder, f"{t}.parquet"), columns=cols) for t in ("people", "infected")]
+    pid = np.concatenate([t.column("pid").to_numpy() for t in tables])
+    x = np.concatenate([t.column("x").to_numpy(zero_copy_only=False) for t in tables]).astype(float)
+    y = np.concatenate([t.column("y").to_numpy(zero_copy_only=False) for t in tables]).astype(float)
+    ok = np.isfinite(x) & np.isfinite(y)
+    pid, x, y = pid[ok], x[ok], y[ok]
+    edges = []
+    for i in range(len(pid)):
+        dx, dy = x[i + 1:] - x[i], y[i + 1:] - y[i]
+        close = np.nonzero(np.sqrt(dx * dx + dy * dy) < 6)[0] + i + 1
+        edges += [(int(pid[i]), int(pid[j])) for j in close if pid[j] != pid[i]]
+    root = components({int(p) for p in pid}, edges)
+    size = {}
+    for r in root.values():
+        size[r] = size.get(r, 0) + 1
+    expected = sorted((n, r, size[r]) for n, r in root.items() if size[r] > 1)
+    got = sorted(tuple(r) for r in clusters.contact_clusters(read_people(spark, folder),
+                                                             read_infected(spark, folder)).collect())
+    assert got == expected
