@@ -85,3 +85,39 @@ def test_self_match(points):
 def test_same_frame_on_both_sides(points):
     both = points([(1, 0, 0), (2, 3, 0), (3, 50, 50)])
     assert counts(contacts.contact_counts(both, both, grid=None)) == [(1, 2), (2, 2), (3, 1)]
+
+
+def test_last_row_rule_on_the_smallest_tables(spark, data_dir):
+    """The legacy final count replayed in plain Python over the real tables, in file
+    order: per cell, a source id's last row reaching the cell is the one counted."""
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from brute import dist, finite, legacy_cell, legacy_reached
+    from nearfield.sources.tables import read_infected, read_people
+
+    folder = os.path.join(data_dir, "sf0.001")
+
+    def rows(name):
+        t = pq.read_table(os.path.join(folder, f"{name}.parquet"), columns=["pid", "x", "y"]).to_pylist()
+        return [(r["pid"], r["x"], r["y"]) for r in t]
+
+    people, sources = rows("people"), rows("infected")
+    by_cell = defaultdict(list)
+    for pid, x, y in people:
+        if finite(x, y):
+            by_cell[legacy_cell(x, y)].append((x, y))
+    last = {}
+    for sid, x, y in sources:
+        if finite(x, y):
+            for cell in legacy_reached(x, y):
+                last[(cell, sid)] = (x, y)
+    expected = {sid: 0 for sid, _, _ in sources}
+    for (cell, sid), (sx, sy) in last.items():
+        expected[sid] += sum(1 for px, py in by_cell.get(cell, []) if dist(px, py, sx, sy) < 6)
+    got = {r["source_id"]: r["contacts"] for r in
+           contacts.legacy_last_row_contact_counts(read_people(spark, folder), read_infected(spark, folder),
+                                                   LEGACY_GRID).collect()}
+    assert got == expected
