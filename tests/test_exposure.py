@@ -163,3 +163,24 @@ def test_contact_counts_by_radius(frames, rows):
     assert got == expected
     split = {tuple(r) for r in exposure.contact_counts_by_radius(*frames, skew=TINY).collect()}
     assert split == expected
+
+
+def test_approximations_on_real_tables(spark, data_dir):
+    """Accuracy bounds on the sf0.01 tables: the estimate within 5% of the exact
+    distinct count, each quantile a present value within 1% of its rank."""
+    import os
+
+    from nearfield.operators import contacts
+    from nearfield.sources.tables import read_infected, read_people
+
+    folder = os.path.join(data_dir, "sf0.01")
+    people, sources = read_people(spark, folder), read_infected(spark, folder)
+    n = contacts.at_risk(people, sources, grid=None).count()
+    est = exposure.approx_at_risk_count(people, sources).collect()[0]["at_risk_estimate"]
+    assert n > 0 and abs(est - n) <= 0.05 * n
+    values = sorted(r["contacts"] for r in contacts.contact_counts(people, sources, grid=None).collect())
+    total = len(values)
+    for row in exposure.approx_contact_quantiles(people, sources).collect():
+        positions = [i + 1 for i, v in enumerate(values) if v == row["contacts"]]
+        assert positions
+        assert min(abs(p - row["q"] * total) for p in positions) <= 0.01 * total
