@@ -79,7 +79,13 @@ def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFra
                 delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
                 path = f"{table_dir}/v={version:06d}"
                 names.append(f"at_risk_{uuid.uuid4().hex}")
-                (merge(table, delta).write.mode("errorifexists").bucketBy(n, "pid").sortBy("pid")
+                merged = merge(table, delta)
+                if table is None:
+                    # A merge output is already hash-partitioned by pid, so each
+                    # task writes one bucket file; the first delta is not, and is
+                    # partitioned here so that its write does not fan out.
+                    merged = merged.repartition(n, "pid")
+                (merged.write.mode("errorifexists").bucketBy(n, "pid").sortBy("pid")
                  .option("path", path).saveAsTable(names[-1]))
                 table = spark.table(names[-1])
     finally:
