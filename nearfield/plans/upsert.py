@@ -70,10 +70,15 @@ def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFra
     table, path, names = None, None, []
     try:
         with staging_folder(spark, "at-risk-deltas") as staging:
-            daily_exposures(side, sources, radius).write.partitionBy("day").parquet(staging)
-            deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
             # The batch keys: one per calendar day present, a few dozen per month.
             days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
+            # Each write task gets about one slice of one day, so the staging table
+            # holds about n files rather than one per task and day.
+            salts = max(1, n // max(1, len(days)))
+            (daily_exposures(side, sources, radius)
+             .repartition(n, "day", F.pmod(F.xxhash64("pid"), F.lit(salts)))
+             .write.partitionBy("day").parquet(staging))
+            deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
             for version, day in enumerate(days, start=1):
                 batch = deltas.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
                 delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
