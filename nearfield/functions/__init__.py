@@ -1,0 +1 @@
+"""Column expressions: cells, distances, finiteness, text-line checks, calendar days."""

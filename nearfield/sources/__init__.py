@@ -1,0 +1 @@
+"""Readers of point tables and text lines, and the text sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: stream-static distance joins with checkpointed state."""
