@@ -117,3 +117,32 @@ def test_split_static_side_gives_the_same_counts(spark, fresh_dir):
     got = {r["source_id"]: r["contacts"] for r in streams.current_counts(spark, out).collect()}
     side.release()
     assert got == counts(FIRST + SECOND, exact_pairs(crowd, FIRST + SECOND))
+
+
+def test_stop_after_one_batch_then_restart(spark, people_df, fresh_dir):
+    import time
+
+    inbox = os.path.join(fresh_dir, "inbox")
+    os.makedirs(inbox)
+    parts = [FIRST, SECOND, [(107, 2, 3), (100, 100, 100)]]
+    for i, rows in enumerate(parts):
+        land(spark, inbox, rows, f"part{i}")
+    side = streams.prepare_static(people_df)
+    out, ckpt = os.path.join(fresh_dir, "counts"), os.path.join(fresh_dir, "ckpt")
+
+    def start(trigger):
+        stream = (spark.readStream.schema(INFECTED_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .parquet(inbox + "/*/*.parquet"))
+        return streams.start_contact_counts(points(stream), side, out, ckpt, trigger=trigger)
+
+    # Stop the stream as soon as its first one-file batch is done, as a failure would.
+    query = start({"processingTime": "2 seconds"})
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    start({"availableNow": True}).awaitTermination()
+    got = {r["source_id"]: r["contacts"] for r in streams.current_counts(spark, out).collect()}
+    everything = [r for rows in parts for r in rows]
+    assert got == counts(everything, exact_pairs(PEOPLE, everything))
+    side.release()
