@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with partition coalescing
 # and skew-join splitting, UTC timestamps, no web UI, and disk-backed streaming
@@ -95,3 +95,31 @@ def staging_folder(spark: SparkSession, label: str):
         yield path
     finally:
         remove_own(spark, path)
+
+
+class Scratch:
+    """Intermediate tables of one job, written to the shared checkpoint folder.
+
+    A written table cuts the lineage: a lost executor repeats only the work since then.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark = spark
+        self.root = scratch_path(spark, label)
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """``df`` written and read again, with the path it was written to."""
+        path = f"{self.root}/{len(self._written)}"
+        self._written.add(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read again, for a table that the job's result still reads."""
+        return self.write(df)[0]
+
+    def remove(self, path: str) -> None:
+        """Remove a table that this object wrote."""
+        if path in self._written:
+            remove_own(self.spark, path)
