@@ -3,12 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearfield.llm import shingle_join
+from nearfield.llm import decontamination, mixing, placement, shingle_join, url_filter
 from nearfield.sources.tables import read_table
 
+SHARDS = [f"shard-{k:03d}" for k in range(128)]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with its host, path, the rule that fits its URL and the verdict."""
+    return url_filter.judge_pages(read_table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a test item, with the item and the alignment's score."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def placed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard."""
+    return placement.place(read_table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars"), SHARDS)
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and the smallest id of its
     near-duplicate group."""
     return shingle_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its source's target and how many of its words the mix takes."""
+    return mixing.mix(read_table(spark, tables_dir, "documents")).withColumn("taken", F.col("size") * F.col("repeats"))
