@@ -38,7 +38,6 @@ RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("
 DAMPING = 0.85
 ROUNDS = 20
 THRESHOLD = 0.5
-_ROUNDS_PER_TABLE = 5
 # Links with a scheme and a host; relative links stay on their own host.
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(\w+://[^\s"'>]+)"""
 
@@ -65,8 +64,9 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[C
 
 
 def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``src, dst, forward, back``: the share of the links of ``src`` that lead to ``dst``,
-    and the share of the links to ``dst`` that come from ``src``.
+    """``src, dst, trust_share, distrust_share``: what part of its trust and of its distrust
+    host ``src`` passes on to ``dst``.  Trust is dealt over the links that leave a host,
+    distrust over those that arrive.
 
     ``pages`` has ``host`` and ``html``, ``hosts`` one row per ``host``.
     """
@@ -80,24 +80,26 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     edges = links.filter("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.sum("links").alias("links"))
     leaving = edges.groupBy("src").agg(F.sum("links").alias("leaving"))
     arriving = edges.groupBy("dst").agg(F.sum("links").alias("arriving"))
-    return edges.join(leaving, "src").join(arriving, "dst").select(
-        "src", "dst", (F.col("links") / F.col("leaving")).alias("forward"), (F.col("links") / F.col("arriving")).alias("back"))
+    shares = edges.join(leaving, "src").join(arriving, "dst")
+    along = shares.select("src", "dst", (F.col("links") / F.col("leaving")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+    against = shares.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(0.0).alias("trust_share"),
+                            (F.col("links") / F.col("arriving")).alias("distrust_share"))
+    return along.unionByName(against).groupBy("src", "dst").agg(F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share"))
 
 
 def host_trust(seeds: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
     """``host, trust, distrust`` after ``rounds`` steps from ``seeds`` (``host`` and the shares
-    ``allowed`` and ``blocked`` of its pages)."""
+    ``allowed`` and ``blocked`` of its pages).  Every step is written, so plans stay small and
+    a lost executor repeats one step."""
     start = seeds.select("host", (F.col("allowed") * (1 - damping)).alias("trust"), (F.col("blocked") * (1 - damping)).alias("distrust"))
     ranks, path = scratch.write(start)
-    for done in range(1, rounds + 1):
-        trust = edges.join(ranks, edges.src == ranks.host).select(
-            F.col("dst").alias("host"), (F.col("forward") * F.col("trust") * damping).alias("trust"), F.lit(0.0).alias("distrust"))
-        distrust = edges.join(ranks, edges.dst == ranks.host).select(
-            F.col("src").alias("host"), F.lit(0.0).alias("trust"), (F.col("back") * F.col("distrust") * damping).alias("distrust"))
-        ranks = start.unionByName(trust).unionByName(distrust).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % _ROUNDS_PER_TABLE == 0 or done == rounds:
-            before, (ranks, path) = path, scratch.write(ranks)
-            scratch.remove(before)
+    for _ in range(rounds):
+        passed = edges.join(ranks, edges.src == ranks.host).select(
+            F.col("dst").alias("host"), (F.col("trust_share") * F.col("trust") * damping).alias("trust"),
+            (F.col("distrust_share") * F.col("distrust") * damping).alias("distrust"))
+        before, (ranks, path) = path, scratch.write(
+            start.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
+        scratch.remove(before)
     return ranks
 
 
