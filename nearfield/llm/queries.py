@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.llm import decontamination, mixing, placement, shingle_join, url_filter
+from nearfield.llm import decontamination, language, mixing, placement, shingle_join, toxicity, url_filter
 from nearfield.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -16,6 +16,28 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_pages(read_table(spark, tables_dir, "pages"))
 
 
+def _fold(parts: int) -> Column:
+    """A document's part out of ``parts``, by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability to be toxic and the sentences that cause it.  The model
+    learns from two thirds of the labels; ``held_out`` marks the documents of the rest."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _fold(3) == 1
+    model = toxicity.fit(docs.filter(~held_out), read_table(spark, tables_dir, "labels").filter(~held_out))
+    return toxicity.judge(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language.  The model learns from three quarters of the documents;
+    ``held_out`` marks the rest."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _fold(4) == 2
+    model = language.fit(docs.filter(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a test item, with the item and the alignment's score."""
     return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -16,9 +16,15 @@ import pyarrow as pa
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# For runs of letters: bytes of characters outside ASCII count as letters.
+NO_LETTER = np.ones(256, dtype=bool)
+NO_LETTER[65:91] = NO_LETTER[97:123] = NO_LETTER[128:] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
+_STOP = np.zeros(256, dtype=bool)
+_STOP[[ord("."), ord("?"), ord("!"), ord("\n")]] = True
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _PIECE_BYTES = 1 << 19
@@ -95,13 +101,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def scan(texts: pa.Array) -> Words:
-    """All words of an array of texts."""
+def scan(texts: pa.Array, breaks: np.ndarray = _BREAK) -> Words:
+    """All words of an array of texts; ``breaks`` marks the bytes that end a word."""
     if not len(texts):
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, np.uint8), none, none, np.zeros(0, np.uint64), np.zeros(1, np.int64))
     data, offsets = text_bytes(texts)
-    inside = ~_BREAK[data]
+    inside = ~breaks[data]
     edges = offsets[offsets < len(data)]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -115,6 +121,21 @@ def scan(texts: pa.Array) -> Words:
     return Words(lowered, start, end, _hash_spans(lowered, start, end), np.searchsorted(start, offsets))
 
 
+def sentence_of(words: Words) -> np.ndarray:
+    """The number of each word's sentence, rising over all texts.  A sentence ends at a full
+    stop, question or exclamation mark, line feed, or with its text."""
+    if not len(words.start):
+        return np.zeros(0, dtype=np.int64)
+    stops = np.flatnonzero(_STOP[words.data])
+    seen = np.searchsorted(stops, words.start)
+    fresh = np.zeros(len(seen), dtype=bool)
+    fresh[1:] = seen[1:] != seen[:-1]
+    opening = words.first[:-1]
+    fresh[opening[opening < len(seen)]] = True
+    fresh[0] = False
+    return np.cumsum(fresh)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """A batch cut into slices of about ``SLICE_BYTES`` of text, at least one row each."""
     if not batch.num_rows:
