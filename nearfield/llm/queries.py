@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.llm import decontamination, language, mixing, placement, shingle_join, toxicity, url_filter
+from nearfield.llm import decontamination, language, mixing, placement, resampling, shingle_join, toxicity, url_filter, vector_graph
 from nearfield.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -38,6 +38,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log weight against documents labelled as good, and whether the
+    sample keeps it."""
+    good = read_table(spark, tables_dir, "labels").filter("quality = 1")
+    return resampling.resample(read_table(spark, tables_dir, "documents"), good)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its number of near-copies and the smallest id of its group."""
+    return vector_graph.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a test item, with the item and the alignment's score."""
     return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
