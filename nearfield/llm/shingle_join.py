@@ -46,8 +46,8 @@ _RARITY_BITS = 20
 
 def _set_code(members: np.ndarray) -> int:
     """A 64-bit code of a whole set, the same for equal sets."""
-    total = np.bitwise_xor.reduce(mix(members ^ np.uint64(0x5851F42D4C957F2D))) + members.sum(dtype=np.uint64)
-    return int(mix(np.array([total + np.uint64(len(members))], dtype=np.uint64)).view(np.int64)[0])
+    total = int(np.bitwise_xor.reduce(mix(members ^ np.uint64(0x5851F42D4C957F2D)))) + int(members.sum(dtype=np.uint64)) + len(members)
+    return int(mix(np.array([total % (1 << 64)], dtype=np.uint64)).view(np.int64)[0])
 
 
 def _bins(codes: np.ndarray) -> np.ndarray:
@@ -224,3 +224,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (described.select("id", "node", "size").join(labels, "node", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id, and with
+    all rows that link with nothing; columns stay as they are.
+
+    Ids should be unique.  Where one is repeated, its rows go only if all of them are
+    superfluous, and of those that stay with equal texts one is kept.  Rows without an id stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, percent)
+    ids = Scratch(docs.sparkSession, "duplicates").keep(
+        groups.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+        .agg(F.min((F.col("component_id") != F.col(id_col)).cast("int")).alias("superfluous"), F.count(F.lit(1)).alias("rows")))
+    extra, again = ids.filter("superfluous = 1"), ids.filter("superfluous = 0 and rows > 1")
+    if extra.count() <= BROADCAST_ROWS:
+        extra = F.broadcast(extra)
+    kept = docs.join(extra, docs[id_col] == extra["id"], "left_anti")
+    if again.isEmpty():
+        return kept
+    repeated = kept.join(again, docs[id_col] == again["id"], "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(again, docs[id_col] == again["id"], "left_anti").unionByName(repeated)

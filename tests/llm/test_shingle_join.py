@@ -66,3 +66,17 @@ def test_empty_table_and_missing_ids(documents):
     got = shingle_join.near_duplicates(documents([(None, "a b c"), (2, "a b c"), (3, "a b c"), (3, "x y")])).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got if r.doc_id) == [(2, 1, 2), (3, 1, 2), (3, 1, 3)]
     assert [r.component_id for r in got if r.doc_id is None] == [None]
+
+
+def test_one_of_each_group_stays(documents):
+    rows = made_up_corpus(4)
+    kept = shingle_join.without_near_duplicates(documents(rows).withColumnRenamed("source", "id"))
+    assert kept.columns == ["doc_id", "text", "lang", "id", "n_chars"]
+    groups = brute(rows)
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in groups if groups[i][1] == i]
+
+
+def test_repeated_ids_lose_no_group(documents):
+    rows = [(1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q"), (3, "p q"), (None, "a b c")]
+    kept = shingle_join.without_near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q")]
