@@ -33,14 +33,23 @@ def distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+# Beyond this a legacy row number times the cells per row no longer fits 64 bits.
+MAX_LEGACY_ROWS = 1e15
+# Up to here cell edges are computed much more finely than the margins of the exact search.
+MAX_FINE_POSITION = 1e9
+
+
 def legacy_cell(x: Column, y: Column, grid: LegacyGrid) -> Column:
     """Legacy cell id: floor(x / w) + 1 + cells_per_row * floor(y / w).
 
-    Null when either coordinate is null, NaN or infinite.
+    Null when either coordinate is null, NaN or infinite, or so large that the cell's id
+    does not fit 64 bits.
     """
     w = F.lit(grid.cell_size)
-    cell = F.floor(x / w) + F.lit(1) + F.lit(grid.cells_per_row) * F.floor(y / w)
-    return F.when(finite_position(x, y), cell.cast("bigint"))
+    placed = finite_position(x, y) & (F.abs(x / w) < MAX_LEGACY_ROWS) & (F.abs(y / w) < MAX_LEGACY_ROWS)
+    # Outside the range the arithmetic gets zeros, as Spark may evaluate it for every row.
+    column, row = [F.floor(F.when(placed, v / w).otherwise(0.0)) for v in (x, y)]
+    return F.when(placed, (column + F.lit(1) + F.lit(grid.cells_per_row) * row).cast("bigint"))
 
 
 def exact_width(radius: float) -> float:
@@ -49,12 +58,20 @@ def exact_width(radius: float) -> float:
     return radius * (1.0 + 1e-9)
 
 
+def cell_index(v: Column, width: float) -> Column:
+    """The cell of a coordinate.  Coordinates beyond 2**61 cells share the outermost one, which
+    keeps the neighbours' numbers within 64 bits."""
+    most = float(1 << 61)
+    return F.floor(F.greatest(F.least(v / F.lit(width), F.lit(most)), F.lit(-most))).cast("bigint")
+
+
 def exact_cell_index(v: Column, radius: float) -> Column:
-    return F.floor(v / F.lit(exact_width(radius))).cast("bigint")
+    return cell_index(v, exact_width(radius))
 
 
 def gap_to_interval(v: Column, index: Column, width: float) -> Column:
-    """Distance from ``v`` to the interval [index * width, (index + 1) * width)."""
+    """Distance from ``v`` to the interval [index * width, (index + 1) * width); 0 for positions
+    so large that the interval's edges are rounded."""
     lo = index.cast("double") * F.lit(width)
     hi = (index + 1).cast("double") * F.lit(width)
-    return F.greatest(F.lit(0.0), lo - v, v - hi)
+    return F.when(F.abs(v) > MAX_FINE_POSITION, 0.0).otherwise(F.greatest(F.lit(0.0), lo - v, v - hi))

@@ -36,6 +36,8 @@ BAD = {
     "12,abc,4": "bad_x",
     "12,4,5 x": "bad_y",
     "12,4,": "bad_y",
+    "1,2,3\r": "bad_y",
+    "12\n,1,1": "bad_id",
 }
 
 
@@ -65,12 +67,12 @@ def test_strict_scan_parses_good_lines(lines):
 @pytest.mark.parametrize("bad", sorted(BAD))
 def test_strict_scan_fails_on_any_bad_line(lines, bad):
     df = parse_points_strict(lines(["1,2,3", bad, "4,5,6"]))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed line"):
         df.collect()
 
 
 def test_strict_scan_checks_even_unused_columns(lines):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed line"):
         parse_points_strict(lines(["1,2,3", "1,x,3"])).select("pid").collect()
 
 
