@@ -124,11 +124,12 @@ def legacy_last_row_contact_counts(people: DataFrame, sources: DataFrame, grid:
     """The legacy final count, bit for bit, when one source id has several rows.
 
     The legacy job reset a source id's counter at each of its rows inside a cell, so
-    within one cell only the id's last row counted.  "Last" is the order rows are
-    read in (file order).  Per (cell, id) the last copy is kept, its contacts in
-    that cell are counted, and the cells are summed; every id appears, 0 if none.
+    within one cell only the id's last row counted.  ``sources`` tells the rows' order in a
+    column ``position`` (see ``read_infected_in_order``).  Per (cell, id) the last copy is
+    kept, its contacts in that cell are counted, and the cells are summed; every id appears,
+    0 if none.
     """
-    ordered = sources.select("pid", "x", "y", F.monotonically_increasing_id().alias("_pos"))
+    ordered = sources.select("pid", "x", "y", F.col("position").alias("_pos"))
     search = legacy_search(grid)
     copies = search.copies(ordered.filter(finite_position(F.col("x"), F.col("y")))
                            .select(F.col("pid").alias("source_id"), F.col("x").alias("sx"),

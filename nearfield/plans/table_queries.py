@@ -15,7 +15,7 @@ from nearfield.config import LEGACY_GRID
 from nearfield.operators import audit, clusters, contacts, exposure, grid, validation
 from nearfield.functions.days import utc_day
 from nearfield.functions.geometry import exact_width
-from nearfield.sources.tables import INFECTED, PEOPLE, read_infected, read_people, read_table
+from nearfield.sources.tables import INFECTED, PEOPLE, read_infected, read_infected_in_order, read_people, read_table
 
 # Common table expressions of the reference SQL.  ``p``: finite people rows in
 # their legacy cell; ``s``: source copies in the cells they search; ``cand``:
@@ -216,7 +216,7 @@ def contact_counts_distinct_sources(spark: SparkSession, tables_dir: str) -> Dat
 
 def legacy_last_row_contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy final counts where an id's last row in a cell overwrites its others."""
-    return contacts.legacy_last_row_contact_counts(*_tables(spark, tables_dir), LEGACY_GRID)
+    return contacts.legacy_last_row_contact_counts(read_people(spark, tables_dir), read_infected_in_order(spark, tables_dir), LEGACY_GRID)
 
 
 # --- Exact queries -----------------------------------------------------------

@@ -43,3 +43,10 @@ def read_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_infected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points(read_table(spark, tables_dir, INFECTED))
+
+
+def read_infected_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sources with their ``position``: files in order of name, rows in order within them.
+    Spark itself reads large files first, so its own row numbers would not do."""
+    table = read_table(spark, tables_dir, INFECTED)
+    return table.select("pid", "x", "y", F.struct("_metadata.file_path", "_metadata.row_index").alias("position"))

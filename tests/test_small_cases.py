@@ -2,8 +2,12 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from nearfield.config import LEGACY_GRID
 from nearfield.operators import contacts
+from nearfield.operators.clusters import contact_clusters
+from nearfield.operators.grid import assign_cells
 
 NAN, INF = math.nan, math.inf
 REPEATED_PERSON = [(1, 101, 101), (1, 102, 102), (1, 99, 99)]
@@ -28,20 +32,24 @@ def test_repeated_source_rows_add_up(points):
     people, sources = points(REPEATED_PERSON), points([(100, 100, 100), (100, 100, 100)])
     assert counts(contacts.contact_counts(people, sources, grid=LEGACY_GRID)) == [(100, 6)]
     assert counts(contacts.contact_counts_distinct_sources(people, sources, LEGACY_GRID)) == [(100, 3)]
-    assert counts(contacts.legacy_last_row_contact_counts(people, sources, LEGACY_GRID)) == [(100, 3)]
+    assert counts(contacts.legacy_last_row_contact_counts(people, in_order(sources), LEGACY_GRID)) == [(100, 3)]
+
+
+def in_order(sources):
+    return sources.coalesce(1).withColumn("position", F.monotonically_increasing_id())
 
 
 def test_last_row_in_a_cell_overwrites(points):
     # Two rows of source 100 in the same cell: only the row read last counts there.
     people = points([(1, 101, 101), (2, 108, 101)])
     sources = points([(100, 102, 101), (100, 103, 103)]).coalesce(1)
-    got = counts(contacts.legacy_last_row_contact_counts(people, sources, LEGACY_GRID))
+    got = counts(contacts.legacy_last_row_contact_counts(people, in_order(sources), LEGACY_GRID))
     # Row (103, 103) is last; from it person 1 is 4.47 away and person 2 is 5.39 away.
     assert got == [(100, 2)]
     # Rows in different cells each count in their own cells.
     people = points([(1, 101, 101), (2, 121, 121)])
     sources = points([(100, 100, 100), (100, 120, 120)])
-    assert counts(contacts.legacy_last_row_contact_counts(people, sources, LEGACY_GRID)) == [(100, 2)]
+    assert counts(contacts.legacy_last_row_contact_counts(people, in_order(sources), LEGACY_GRID)) == [(100, 2)]
 
 
 def test_rounding_skips_a_column(points):
@@ -96,7 +104,7 @@ def test_last_row_rule_on_the_smallest_tables(spark, data_dir):
     import pyarrow.parquet as pq
 
     from brute import dist, finite, legacy_cell, legacy_reached
-    from nearfield.sources.tables import read_infected, read_people
+    from nearfield.sources.tables import read_infected_in_order, read_people
 
     folder = os.path.join(data_dir, "sf0.001")
 
@@ -118,6 +126,35 @@ def test_last_row_rule_on_the_smallest_tables(spark, data_dir):
     for (cell, sid), (sx, sy) in last.items():
         expected[sid] += sum(1 for px, py in by_cell.get(cell, []) if dist(px, py, sx, sy) < 6)
     got = {r["source_id"]: r["contacts"] for r in
-           contacts.legacy_last_row_contact_counts(read_people(spark, folder), read_infected(spark, folder),
+           contacts.legacy_last_row_contact_counts(read_people(spark, folder), read_infected_in_order(spark, folder),
                                                    LEGACY_GRID).collect()}
     assert got == expected
+
+
+def test_last_row_is_taken_in_file_order(spark, points, fresh_dir):
+    # Spark reads the larger second file first; its row is still the last one.
+    points([(100, 102, 101)]).coalesce(1).write.parquet(fresh_dir + "/a")
+    points([(200 + i, 5000 + i, 5000) for i in range(20_000)] + [(100, 103, 103)]).coalesce(1).write.parquet(fresh_dir + "/b")
+    import glob
+    import os
+
+    from nearfield.sources.tables import read_infected_in_order
+
+    os.mkdir(fresh_dir + "/infected.parquet")
+    for name in "ab":
+        os.link(glob.glob(f"{fresh_dir}/{name}/part-*")[0], f"{fresh_dir}/infected.parquet/{name}.parquet")
+    people, sources = points([(1, 101, 101), (2, 108, 101)]), read_infected_in_order(spark, fresh_dir)
+    got = dict(counts(contacts.legacy_last_row_contact_counts(people, sources, LEGACY_GRID)))
+    assert got[100] == 2
+
+
+def test_very_large_coordinates(points):
+    far = [(1, 1e17, 5), (2, 1e30, -1e30), (3, 1e308, 0), (4, -1e30, 1e17), (5, 1e12, 1e12), (6, 1, 1)]
+    sources = [(100 + p, x, y) for p, x, y in far] + [(200, 1e12 + 5, 1e12), (201, 1e12 + 7, 1e12)]
+    got = counts(contacts.contact_counts(points(far), points(sources)))
+    assert got == [(101, 1), (102, 1), (103, 1), (104, 1), (105, 1), (106, 1), (200, 1), (201, 0)]
+    for grid in (LEGACY_GRID, None):
+        assert 6 in ids(contacts.at_risk(points(far), points(sources), grid=grid))
+    assert [r["cell"] for r in assign_cells(points(far[1:3])).collect()] == [None, None]
+    clusters = contact_clusters(points(far), points(sources[:6])).collect()
+    assert sorted((r["pid"], r["cluster_id"]) for r in clusters) == sorted([(p, p) for p, _, _ in far] + [(100 + p, p) for p, _, _ in far])
