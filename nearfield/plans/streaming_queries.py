@@ -8,11 +8,10 @@ processed (``availableNow``), and returns the job's output table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearfield.plans.table_queries import AT_RISK_EXACT_SQL, CONTACT_COUNTS_EXACT_SQL
 from nearfield.session import scratch_path
-from nearfield.sources.lines import parse_points_lenient, read_lines
+from nearfield.sources.lines import parse_points_lenient, quarantine, read_lines
 from nearfield.sources.tables import (
     INFECTED,
     INFECTED_LINES,
@@ -52,7 +51,7 @@ def streaming_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streams.start_at_risk(points(stream), side, f"{work}/at_risk", f"{work}/checkpoint")
     query.awaitTermination()
     side.release()
-    return spark.read.parquet(f"{work}/at_risk").select("pid")
+    return streams.exposed_ids(spark, f"{work}/at_risk")
 
 
 STREAMING_AT_RISK_SQL = AT_RISK_EXACT_SQL
@@ -65,8 +64,7 @@ def streaming_exposure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     static = streams.prepare_static_sources(read_infected(spark, tables_dir))
     query = streams.start_exposure_alerts(stream, static, f"{work}/alerts", f"{work}/checkpoint")
     query.awaitTermination()
-    static.release()
-    return spark.read.parquet(f"{work}/alerts").select("pid", "x", "y", "seen_at", "contacts")
+    return streams.exposure_alerts(spark, f"{work}/alerts")
 
 
 STREAMING_EXPOSURE_ALERTS_SQL = """
@@ -88,8 +86,6 @@ def streaming_validated_contact_counts(spark: SparkSession, tables_dir: str) ->
     work = scratch_path(spark, "streaming-validated-counts")
     people_lines = read_lines(spark, table_path(tables_dir, PEOPLE_LINES), "parquet")
     side = streams.prepare_static(parse_points_lenient(people_lines))
-    from nearfield.sources.lines import quarantine
-
     quarantine(people_lines, PEOPLE_LINES).write.mode("errorifexists").parquet(f"{work}/quarantine_people")
     stream = spark.readStream.schema(LINES_SCHEMA).parquet(watch_pattern(tables_dir, INFECTED_LINES))
     q_counts, q_bad = streams.start_validated_contact_counts(
@@ -97,4 +93,4 @@ def streaming_validated_contact_counts(spark: SparkSession, tables_dir: str) ->
     q_counts.awaitTermination()
     q_bad.awaitTermination()
     side.release()
-    return streams.current_counts(spark, f"{work}/counts").select("source_id", F.col("contacts"))
+    return streams.current_counts(spark, f"{work}/counts")

@@ -1,26 +1,24 @@
 """Structured Streaming versions of the exact contact queries.
 
 New source reports (or new position reports) arrive as files; the other side is a
-static table.  Each query keeps its progress in a checkpoint folder, so after a
-stop and restart no row is lost and none is counted twice:
+static table.  Each query keeps its progress in a checkpoint folder and writes its
+output through :class:`nearfield.sources.batches.BatchTable`, where a batch that is
+replayed after a failure changes nothing.  So after a stop and restart no row is lost
+and none is counted twice:
 
 * :func:`start_contact_counts` keeps exact counts per source id with a streaming
-  aggregation (state in the checkpoint) and writes the ids it updates in each
-  micro-batch as one partition of a changelog table; the current count of an id is
-  its row from the latest batch (:func:`current_counts`).
-* :func:`start_at_risk` drops already-seen person ids with streaming
-  de-duplication and appends only new ids through the exactly-once file sink.
+  aggregation (state in the checkpoint).  After each micro-batch the output table has
+  the current count of every id seen so far; the version before the last is removed.
+* :func:`start_at_risk` adds the ids that a micro-batch exposes for the first time.
 * :func:`start_exposure_alerts` checks each batch of position reports against the
-  sources, keyed and persisted once (:func:`prepare_static_sources`), and writes
-  that batch's alerts as its own partition, which a replayed batch overwrites
-  rather than repeats.
+  sources.
 * :func:`start_validated_contact_counts` parses source text lines as they land,
   quarantines bad ones, and counts like :func:`start_contact_counts`.
 
-The static side is keyed, merged and split for crowded cells once, then persisted,
-so micro-batches shuffle only the new rows.  State grows with the distinct source
-ids (counts) or distinct exposed person ids (at-risk list); use the RocksDB state
-store provider for large state.
+For counts and the at-risk list the static side is keyed, merged and split for crowded
+cells once, then persisted, so micro-batches shuffle only the new rows.  Alerts join
+two plain tables instead: there the crowd may be on either side, and adaptive execution
+splits such a join.
 """
 
 from __future__ import annotations
@@ -36,10 +34,10 @@ from nearfield.config import HOT_CELLS, RADIUS, SkewPolicy
 from nearfield.functions.geometry import distance, finite_position
 from nearfield.functions.parsing import bad_line_reason
 from nearfield.operators.join import Search, exact_search, finite_sources
+from nearfield.session import Scratch, broadcast_if_small
+from nearfield.sources.batches import BatchTable
 from nearfield.sources.lines import parse_points_lenient
 
-BATCH = "batch_id"
-
 
 @dataclass
 class StaticSide:
@@ -65,17 +63,15 @@ def prepare_static(people: DataFrame, radius: float = RADIUS, skew: SkewPolicy |
         *[k.alias(n) for k, n in zip(search.person_keys(x, y), search.keys)], *people_cols,
         x.alias("px"), y.alias("py"))
     if skew is not None:
-        f = skew.sample_fraction
-        plan = (keyed.sample(False, f, skew.seed).groupBy(*search.keys)
-                .agg(F.ceil(F.count(F.lit(1)) / F.lit(f) / F.lit(float(skew.rows_per_task))).cast("int").alias("a"))
-                .withColumn("a", F.least(F.col("a"), F.lit(skew.max_slices)))
-                .filter(F.col("a") > 1).orderBy(F.col("a").desc(), *search.keys).limit(skew.max_hot_cells))
+        plan = (keyed.groupBy(*search.keys)
+                .agg(F.ceil(F.count(F.lit(1)) / F.lit(float(skew.rows_per_task))).cast("int").alias("a"))
+                .filter(F.col("a") > 1))
     else:
         plan = keyed.select(*search.keys, F.lit(1).alias("a")).limit(0)
     plan = plan.persist(StorageLevel.MEMORY_AND_DISK)
     # A random slice per row (row ids are not allowed in a plan that a stream joins).
-    nonce = F.xxhash64("px", "py", F.rand(skew.seed if skew is not None else 0))
-    sliced = (keyed.join(F.broadcast(plan), list(search.keys), "left")
+    nonce = F.xxhash64("px", "py", F.rand(7))
+    sliced = (keyed.join(broadcast_if_small(plan), list(search.keys), "left")
               .withColumn("si", F.when(F.col("a") > 1, F.pmod(nonce, F.col("a").cast("bigint")).cast("int"))
                           .otherwise(F.lit(0)))
               .drop("a"))
@@ -93,7 +89,7 @@ def source_copies(points: DataFrame, side: StaticSide, keep: tuple[str, ...] = (
     src = points.select(F.col("pid").alias("source_id"), F.col("x").alias("sx"), F.col("y").alias("sy"), *keep)
     finite = src.filter(finite_position(F.col("sx"), F.col("sy")))
     copies = side.search.copies(finite)
-    copies = (copies.join(F.broadcast(side.plan), list(side.search.keys), "left")
+    copies = (copies.join(broadcast_if_small(side.plan), list(side.search.keys), "left")
               .withColumn("si", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("a"), F.lit(1)) - 1)))
               .drop("a"))
     unplaced = src.filter(~F.coalesce(finite_position(F.col("sx"), F.col("sy")), F.lit(False)))
@@ -124,101 +120,123 @@ def stream_source_contacts(sources_stream: DataFrame, side: StaticSide, radius:
     return copies.join(static_renamed(side), join_condition(side, radius), "left_outer").select("source_id", "pw")
 
 
-def _write_changelog(path: str):
+def _counts_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "source_id BIGINT, contacts BIGINT")
+
+
+def _keep_current(spark: SparkSession, path: str):
+    """Writes, for each batch of updated counts, a new version of the table of all counts."""
+    table = _counts_table(spark, path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+        updated = batch.select("source_id", "contacts").persist(StorageLevel.MEMORY_AND_DISK)
+        unchanged = table.latest(before=batch_id).join(updated, "source_id", "left_anti")
+        table.write(unchanged.unionByName(updated), batch_id)
+        table.drop_replaced()
+        updated.unpersist()
 
     return write
 
 
-def current_counts(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The current ``source_id, contacts`` from a changelog of updated counts."""
-    log = spark.read.parquet(changelog_path)
-    return log.groupBy("source_id").agg(F.max_by("contacts", BATCH).alias("contacts"))
+def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The current ``source_id, contacts``, one row per id."""
+    return _counts_table(spark, counts_path).latest()
 
 
-def start_contact_counts(sources_stream: DataFrame, side: StaticSide, changelog_path: str, checkpoint: str,
+def start_contact_counts(sources_stream: DataFrame, side: StaticSide, counts_path: str, checkpoint: str,
                          radius: float = RADIUS, trigger: dict | None = None) -> StreamingQuery:
     """Keep exact contact counts per source id as source reports stream in."""
     counts = (stream_source_contacts(sources_stream, side, radius)
               .groupBy("source_id").agg(F.coalesce(F.sum("pw"), F.lit(0)).cast("bigint").alias("contacts")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_changelog(changelog_path)))
+              .foreachBatch(_keep_current(sources_stream.sparkSession, counts_path)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _ids_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "pid BIGINT")
+
+
+def exposed_ids(spark: SparkSession, output_path: str) -> DataFrame:
+    """The ``pid`` of everyone put at risk so far, once each."""
+    return _ids_table(spark, output_path).read()
+
+
 def start_at_risk(sources_stream: DataFrame, side: StaticSide, output_path: str, checkpoint: str,
                   radius: float = RADIUS, trigger: dict | None = None) -> StreamingQuery:
-    """Append each person id the first time a streamed source puts it at risk."""
-    copies = source_copies(sources_stream, side).filter(F.col(side.search.keys[0]).isNotNull())
-    exposed = (static_renamed(side).join(copies, join_condition(side, radius), "inner")
-               .select("pid").dropDuplicates(["pid"]))
-    writer = (exposed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-              .option("path", output_path))
+    """Add each person id the first time a streamed source puts it at risk.
+
+    Every task first reduces its hits to distinct ids, so an id on very many rows costs no
+    more than others; then the ids of earlier batches are taken out."""
+    table = _ids_table(sources_stream.sparkSession, output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        copies = source_copies(batch, side).filter(F.col(side.search.keys[0]).isNotNull())
+        exposed = static_renamed(side).join(copies, join_condition(side, radius), "left_semi").select("pid").distinct()
+        table.write(exposed.join(table.read(before=batch_id), "pid", "left_anti"), batch_id)
+
+    writer = sources_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 @dataclass
 class StaticSources:
-    """Source copies for a stream of position reports: keyed by exact cell, identical
-    positions merged into a weight ``sw``, partitioned by cell and persisted, so a
-    micro-batch shuffles only its own reports."""
+    """Source copies for a stream of position reports: keyed by exact cell, with identical
+    positions merged into a weight ``sw``, and written to the shared scratch folder."""
 
     copies: DataFrame
     search: Search
 
-    def release(self) -> None:
-        """Drop the persisted copies once no query uses them any more."""
-        self.copies.unpersist()
-
 
 def prepare_static_sources(sources: DataFrame, radius: float = RADIUS) -> StaticSources:
     search = exact_search(radius)
-    keys = list(search.keys)
     copies = (search.copies(finite_sources(sources))
-              .groupBy(*keys, "sx", "sy").agg(F.count(F.lit(1)).alias("sw"))
-              .repartition(*keys)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    return StaticSources(copies, search)
+              .groupBy(*search.keys, "sx", "sy").agg(F.count(F.lit(1)).alias("sw")))
+    return StaticSources(Scratch(sources.sparkSession, "static-sources").keep(copies), search)
 
 
-def report_alerts(reports: DataFrame, static: StaticSources, radius: float = RADIUS) -> DataFrame:
-    """``pid, x, y, seen_at, contacts`` for every report row within ``radius`` of at
-    least one source row; ``contacts`` counts those source rows."""
+def report_alerts(reports: DataFrame, static: StaticSources, radius: float = RADIUS,
+                  keep: tuple[str, ...] = ("seen_at",)) -> DataFrame:
+    """``pid, x, y``, the columns ``keep`` and ``contacts`` for every report row within
+    ``radius`` of at least one source row; ``contacts`` counts those source rows."""
     search = static.search
     x, y = F.col("x"), F.col("y")
     keyed = reports.filter(finite_position(x, y)).select(
         *[k.alias(n) for k, n in zip(search.person_keys(x, y), search.keys)],
-        "pid", x.alias("px"), y.alias("py"), "seen_at", F.monotonically_increasing_id().alias("_rid"))
+        "pid", x.alias("px"), y.alias("py"), *keep, F.monotonically_increasing_id().alias("_rid"))
     copies = static.copies.select(*[F.col(k).alias(f"c_{k}") for k in search.keys], "sx", "sy", "sw")
-    cond = None
+    cond = distance(F.col("px"), F.col("py"), F.col("sx"), F.col("sy")) < F.lit(radius)
     for k in search.keys:
-        term = F.col(k) == F.col(f"c_{k}")
-        cond = term if cond is None else cond & term
-    cond = cond & (distance(F.col("px"), F.col("py"), F.col("sx"), F.col("sy")) < F.lit(radius))
+        cond = (F.col(k) == F.col(f"c_{k}")) & cond
     hits = (keyed.join(copies, cond, "inner")
-            .groupBy("_rid", "pid", "px", "py", "seen_at").agg(F.sum("sw").cast("bigint").alias("contacts")))
-    return hits.select("pid", F.col("px").alias("x"), F.col("py").alias("y"), "seen_at", "contacts")
+            .groupBy("_rid", "pid", "px", "py", *keep).agg(F.sum("sw").cast("bigint").alias("contacts")))
+    return hits.select("pid", F.col("px").alias("x"), F.col("py").alias("y"), *keep, "contacts")
+
+
+def _alerts_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "pid BIGINT, x DOUBLE, y DOUBLE, seen_at TIMESTAMP, contacts BIGINT")
+
+
+def exposure_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """All alerts so far."""
+    return _alerts_table(spark, output_path).read()
 
 
 def start_exposure_alerts(reports_stream: DataFrame, static: StaticSources, output_path: str, checkpoint: str,
                           radius: float = RADIUS, trigger: dict | None = None) -> StreamingQuery:
     """Alert on every streamed position report within ``radius`` of a known source:
-    ``pid, x, y, seen_at, contacts``, one alert per report row.  Each micro-batch's
-    alerts are written as that batch's own partition, which a replayed batch
-    overwrites rather than repeats."""
+    ``pid, x, y, seen_at, contacts``, one alert per report row."""
+    table = _alerts_table(reports_stream.sparkSession, output_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (report_alerts(batch, static, radius).withColumn(BATCH, F.lit(batch_id).cast("bigint")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(output_path))
+        table.write(report_alerts(batch, static, radius), batch_id)
 
     writer = (reports_stream.select("pid", "x", "y", "seen_at").writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, changelog_path: str,
+def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, counts_path: str,
                                    quarantine_path: str, checkpoint: str, input_name: str = "infected_lines",
                                    radius: float = RADIUS,
                                    trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
@@ -230,7 +248,7 @@ def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, ch
               .groupBy("source_id").agg(F.coalesce(F.sum("pw"), F.lit(0)).cast("bigint").alias("contacts")))
     t = trigger or {"availableNow": True}
     q_counts = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-                .foreachBatch(_write_changelog(changelog_path)).trigger(**t).start())
+                .foreachBatch(_keep_current(lines_stream.sparkSession, counts_path)).trigger(**t).start())
     bad = lines_stream.select(F.lit(input_name).alias("input"), "line",
                               bad_line_reason(F.col("line")).alias("reason")).filter(F.col("reason").isNotNull())
     q_bad = (bad.writeStream.outputMode("append").format("parquet")

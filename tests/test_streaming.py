@@ -54,7 +54,7 @@ def test_at_risk_stream_appends_each_id_once(spark, people_df, fresh_dir):
     def run():
         stream = spark.readStream.schema(INFECTED_SCHEMA).parquet(inbox + "/*")
         streams.start_at_risk(points(stream), side, out, ckpt).awaitTermination()
-        return sorted(r["pid"] for r in spark.read.parquet(out).collect())
+        return sorted(r["pid"] for r in streams.exposed_ids(spark, out).collect())
 
     land(spark, inbox, FIRST, "a")
     assert run() == sorted({p for _, p, _ in exact_pairs(PEOPLE, FIRST)})
@@ -72,8 +72,7 @@ def test_exposure_alerts_stream(spark, points, fresh_dir):
     stream = spark.readStream.schema(PEOPLE_SCHEMA).parquet(inbox + "/*")
     static = streams.prepare_static_sources(sources)
     streams.start_exposure_alerts(stream, static, out, ckpt).awaitTermination()
-    static.release()
-    got = sorted((r["pid"], r["x"], r["y"], r["contacts"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["pid"], r["x"], r["y"], r["contacts"]) for r in streams.exposure_alerts(spark, out).collect())
     expected = []
     for pid, x, y in PEOPLE:
         n = len(exact_pairs([(pid, x, y)], FIRST + SECOND))
@@ -104,7 +103,7 @@ def test_validated_stream_quarantines_bad_lines(spark, people_df, fresh_dir):
 
 def test_split_static_side_gives_the_same_counts(spark, fresh_dir):
     # Every cell with more than two people rows is split, so the sliced path runs.
-    tiny = SkewPolicy(rows_per_task=2, sample_fraction=1.0, max_hot_cells=50, max_slices=4, seed=3)
+    tiny = SkewPolicy(rows_per_task=2)
     crowd = PEOPLE + [(20 + i, 100.0 + i / 10, 100.5) for i in range(12)]
     people = spark.createDataFrame([(p, float(x), float(y)) for p, x, y in crowd], "pid BIGINT, x DOUBLE, y DOUBLE")
     side = streams.prepare_static(people, skew=tiny)
@@ -146,3 +145,46 @@ def test_stop_after_one_batch_then_restart(spark, people_df, fresh_dir):
     everything = [r for rows in parts for r in rows]
     assert got == counts(everything, exact_pairs(PEOPLE, everything))
     side.release()
+
+
+def test_alerts_after_a_stop_and_restart(spark, points, fresh_dir):
+    inbox, out, ckpt = (os.path.join(fresh_dir, n) for n in ("inbox", "alerts", "ckpt"))
+    static = streams.prepare_static_sources(points(FIRST + SECOND))
+    seen = []
+    for k, rows in enumerate([PEOPLE[:4], PEOPLE[4:], []]):
+        if rows:
+            land(spark, inbox, rows, f"part{k}", PEOPLE_SCHEMA)
+        seen += rows
+        stream = spark.readStream.schema(PEOPLE_SCHEMA).parquet(inbox + "/*")
+        streams.start_exposure_alerts(stream, static, out, ckpt).awaitTermination()
+        got = sorted((r["pid"], r["contacts"]) for r in streams.exposure_alerts(spark, out).collect())
+        assert got == sorted((p, n) for p, x, y in seen if (n := len(exact_pairs([(p, x, y)], FIRST + SECOND))))
+
+
+def test_validated_stream_after_a_stop_and_restart(spark, people_df, fresh_dir):
+    side = streams.prepare_static(people_df)
+    # Made-up source lines.
+    for k, lines in enumerate([["100,100,100", "bad line"], ["100,101,100", "106,1,1", "107,x,1"]]):
+        spark.createDataFrame([(v,) for v in lines], LINES_SCHEMA).coalesce(1).write.parquet(f"{fresh_dir}/inbox/{k}")
+        for query in streams.start_validated_contact_counts(
+                spark.readStream.schema(LINES_SCHEMA).parquet(fresh_dir + "/inbox/*"), side, fresh_dir + "/counts",
+                fresh_dir + "/bad", fresh_dir + "/ckpt"):
+            query.awaitTermination()
+    good = [(100, 100, 100), (100, 101, 100), (106, 1, 1)]
+    got = streams.current_counts(spark, fresh_dir + "/counts").collect()
+    assert sorted(map(tuple, got)) == sorted(counts(good, exact_pairs(PEOPLE, good)).items())
+    assert spark.read.parquet(fresh_dir + "/bad").count() == 2
+
+
+def test_streams_without_contacts_or_sources(spark, points, fresh_dir):
+    from nearfield.plans import streaming_queries, upsert
+
+    far = spark.createDataFrame([(1, 9000.0, 9000.0, None, None)], PEOPLE_SCHEMA)
+    for name, sources in (("none", []), ("far", [(100, 1.0, 1.0, None, None)])):
+        folder = f"{fresh_dir}/{name}"
+        far.coalesce(1).write.parquet(f"{folder}/people.parquet")
+        spark.createDataFrame(sources, INFECTED_SCHEMA).coalesce(1).write.parquet(f"{folder}/infected.parquet")
+        for query in (streaming_queries.streaming_at_risk, streaming_queries.streaming_exposure_alerts, upsert.at_risk_upsert):
+            assert query(spark, folder).collect() == []
+        got = streaming_queries.streaming_contact_counts(spark, folder).collect()
+        assert [tuple(r) for r in got] == [(100, 0)][:len(sources)]
