@@ -1,51 +1,41 @@
-"""A keyed at-risk table maintained by merging in each day's newly reported sources.
+"""A keyed at-risk table maintained by merging in newly reported sources, day by day.
 
 The table holds one row per exposed person id: ``pid, exposures, first_day``.  A
 merge adds a batch's exposures and keeps the earlier first day, so the final table
-does not depend on the order batches arrive in.  Each merge writes a new version of
-the table (``v=000001``, ...), bucketed by pid, instead of rewriting in place, so a failed merge
-leaves the previous version intact.  The people side is keyed once, all days'
-exposures come from one join and are staged by day, so a daily merge reads only
-its own day's exposures and the previous version.
+does not depend on the order batches arrive in.
+
+Each run applies the reporting days that no earlier run has applied.  Their exposures come
+from one join and are summed per person before they meet the table, so a run reads and
+writes the table once however many days it catches up on.  A run writes a new version of
+the table together with the days it covers, and readers take the last finished version; a
+failed run leaves the one before intact.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS
 from nearfield.functions.days import utc_day
+from nearfield.operators.join import exact_search, join_pairs, prepare
 from nearfield.plans.table_queries import EXACT_CTES_SQL
-from nearfield.session import scratch_path, staging_folder
+from nearfield.session import scratch_path
+from nearfield.sources.batches import BatchTable
 from nearfield.sources.tables import read_people, read_table
-from nearfield.streaming.contacts import StaticSide, join_condition, static_renamed, source_copies, prepare_static
-
-
-def batch_exposures(side: StaticSide, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """``pid, exposures, first_day`` for the people a batch of sources (``pid, x, y,
-    day``) puts at risk."""
-    return daily_exposures(side, sources, radius).groupBy("pid").agg(
-        F.sum("exposures").cast("bigint").alias("exposures"), F.min("day").alias("first_day"))
-
 
-# Staged daily exposures; ``day`` is the partition column.
-DELTA_SCHEMA = "pid BIGINT, exposures BIGINT, day DATE"
+# Rows with a null pid tell which days the version covers; their exposures are null.
+TABLE_SCHEMA = "pid BIGINT, exposures BIGINT, first_day DATE"
 
 
-def daily_exposures(side: StaticSide, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """``day, pid, exposures``: every day's exposures in one join."""
-    copies = source_copies(sources, side, keep=("day",)).filter(F.col(side.search.keys[0]).isNotNull())
-    pairs = static_renamed(side).join(copies, join_condition(side, radius), "inner")
-    return pairs.groupBy("day", "pid").agg(F.sum("pw").cast("bigint").alias("exposures"))
+def batch_exposures(people: DataFrame, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
+    """``pid, exposures, first_day`` for the people whom sources (``pid, x, y, day``) put at risk."""
+    pairs = join_pairs(prepare(people, sources, exact_search(radius), source_cols=("day",)), radius)
+    return pairs.groupBy("pid").agg(F.count(F.lit(1)).alias("exposures"), F.min("day").alias("first_day"))
 
 
-def merge(table: DataFrame | None, delta: DataFrame) -> DataFrame:
+def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert ``delta`` into ``table`` by pid: exposures add up, the earlier first day wins."""
-    if table is None:
-        return delta
     t, d = table.alias("t"), delta.alias("d")
     return t.join(d, F.col("t.pid") == F.col("d.pid"), "full").select(
         F.coalesce(F.col("t.pid"), F.col("d.pid")).alias("pid"),
@@ -54,61 +44,35 @@ def merge(table: DataFrame | None, delta: DataFrame) -> DataFrame:
         F.least(F.col("t.first_day"), F.col("d.first_day")).alias("first_day"))
 
 
-def at_risk_upsert_job(spark: SparkSession, people: DataFrame, infected: DataFrame, table_dir: str,
-                       radius: float = RADIUS, buckets: int | None = None) -> str:
-    """Apply ``infected`` one UTC day at a time (null days as one more batch) to the
-    at-risk table under ``table_dir``; returns the path of the final version.
+def merge_new_days(people: DataFrame, infected: DataFrame, table_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Merge the reporting days of ``infected`` (``pid, x, y, reported_at``) that the table under
+    ``table_dir`` does not cover yet, null days as one more, and return the table.
 
-    Every day's exposures come from one join, staged partitioned by day, so each
-    merge reads only its own day's rows and the people side is never joined again.
-    Each version is written bucketed and sorted by pid into ``buckets`` files
-    (default: the session's shuffle partitions), so the next merge reads the table
-    already partitioned by its key and shuffles only the day's delta."""
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    side = prepare_static(people, radius)
+    A day counts as complete once it was merged: rows that arrive for it later are not added.
+    """
+    spark = people.sparkSession
+    versions = BatchTable(spark, table_dir, TABLE_SCHEMA)
+    before = versions.latest()
+    merged_days = before.filter("pid is null").select(F.col("first_day").alias("day"))
     sources = infected.select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
-    table, path, names = None, None, []
-    try:
-        with staging_folder(spark, "at-risk-deltas") as staging:
-            # The batch keys: one per calendar day present, a few dozen per month.
-            days = [r["day"] for r in sources.select("day").distinct().orderBy("day").collect()]
-            # Each write task gets about one slice of one day, so the staging table
-            # holds about n files rather than one per task and day.
-            salts = max(1, n // max(1, len(days)))
-            (daily_exposures(side, sources, radius)
-             .repartition(n, "day", F.pmod(F.xxhash64("pid"), F.lit(salts)))
-             .write.partitionBy("day").parquet(staging))
-            deltas = spark.read.schema(DELTA_SCHEMA).parquet(staging)
-            for version, day in enumerate(days, start=1):
-                batch = deltas.filter(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
-                delta = batch.select("pid", "exposures", F.col("day").alias("first_day"))
-                path = f"{table_dir}/v={version:06d}"
-                names.append(f"at_risk_{uuid.uuid4().hex}")
-                merged = merge(table, delta)
-                if table is None:
-                    # A merge output is already hash-partitioned by pid, so each
-                    # task writes one bucket file; the first delta is not, and is
-                    # partitioned here so that its write does not fan out.
-                    merged = merged.repartition(n, "pid")
-                (merged.write.mode("errorifexists").bucketBy(n, "pid").sortBy("pid")
-                 .option("path", path).saveAsTable(names[-1]))
-                table = spark.table(names[-1])
-    finally:
-        side.release()
-        # The catalog entries only served the merges; the versions stay on disk.
-        for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if path is None:
-        path = f"{table_dir}/v={0:06d}"
-        spark.createDataFrame([], "pid BIGINT, exposures BIGINT, first_day DATE").write.parquet(path)
-    return path
+    # At most one row per calendar day, so the list of days is small.
+    covered_days = {r.day for r in merged_days.collect()}
+    new_days = [r.day for r in sources.select("day").distinct().collect() if r.day not in covered_days]
+    if new_days:
+        known = [d for d in new_days if d is not None]
+        is_new = F.col("day").isin(known) if known else F.lit(False)
+        if None in new_days:
+            is_new = is_new | F.col("day").isNull()
+        table = merge(before.filter("pid is not null"), batch_exposures(people, sources.filter(is_new), radius))
+        covered = before.filter("pid is null").unionByName(
+            spark.createDataFrame([(None, None, d) for d in new_days], TABLE_SCHEMA))
+        versions.write(table.unionByName(covered), max(versions.batches(), default=0) + 1)
+    return versions.latest().filter("pid is not null")
 
 
 def at_risk_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The at-risk table after merging every day's sources of the infected table."""
-    path = at_risk_upsert_job(spark, read_people(spark, tables_dir), read_infected_with_time(spark, tables_dir),
-                              scratch_path(spark, "at-risk-upsert"))
-    return spark.read.parquet(path)
+    return merge_new_days(read_people(spark, tables_dir), read_infected_with_time(spark, tables_dir), scratch_path(spark, "at-risk-upsert"))
 
 
 def read_infected_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:

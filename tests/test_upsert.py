@@ -8,7 +8,6 @@ from brute import exact_pairs
 from nearfield.functions.days import utc_day
 from nearfield.operators import exposure
 from nearfield.plans import upsert
-from nearfield.streaming.contacts import prepare_static
 
 PEOPLE = [(1, 100, 100), (2, 103, 104), (3, 50, 50), (1, 51, 50), (4, 500, 500)]
 # (pid, x, y, reported_at): two days, one row reported late at night UTC, one null.
@@ -36,23 +35,29 @@ def infected_df(spark):
     return spark.createDataFrame(INFECTED, "pid BIGINT, x DOUBLE, y DOUBLE, reported_at TIMESTAMP")
 
 
-def test_upsert_job(spark, points, fresh_dir):
-    path = upsert.at_risk_upsert_job(spark, points(PEOPLE), infected_df(spark), fresh_dir + "/table")
-    got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    assert got == expected()
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
 
 
-def test_merge_order_does_not_matter(spark, points):
-    side = prepare_static(points(PEOPLE))
-    src = infected_df(spark).select("pid", "x", "y", utc_day(F.col("reported_at")).alias("day"))
-    batches = [src.filter(F.col("day").isNull())] + [
-        src.filter(F.col("day") == F.lit(d)) for d in sorted({r[3].date() for r in INFECTED if r[3]})]
-    forward = backward = None
-    for b in batches:
-        forward = upsert.merge(forward, upsert.batch_exposures(side, b))
-    for b in reversed(batches):
-        backward = upsert.merge(backward, upsert.batch_exposures(side, b))
-    assert sorted(tuple(r) for r in forward.collect()) == sorted(tuple(r) for r in backward.collect()) == expected()
+def test_all_days_in_one_run(spark, points, fresh_dir):
+    assert rows(upsert.merge_new_days(points(PEOPLE), infected_df(spark), fresh_dir + "/table")) == expected()
+
+
+def test_days_in_separate_runs(spark, points, fresh_dir):
+    people, table = points(PEOPLE), fresh_dir + "/table"
+    days = [infected_df(spark).filter(c) for c in ("day(reported_at) = 5", "reported_at is null", "day(reported_at) in (2, 3)")]
+    upsert.merge_new_days(people, days[0], table)
+    upsert.merge_new_days(people, days[1], table)
+    partial = rows(upsert.merge_new_days(people, days[1].unionByName(days[0]), table))
+    assert partial != expected()
+    assert rows(upsert.merge_new_days(people, infected_df(spark), table)) == expected()
+    # Everything is covered now: another run changes nothing.
+    assert rows(upsert.merge_new_days(people, infected_df(spark), table)) == expected()
+
+
+def test_no_sources_or_no_contacts(spark, points, fresh_dir):
+    assert rows(upsert.merge_new_days(points(PEOPLE), infected_df(spark).limit(0), fresh_dir + "/a")) == []
+    assert rows(upsert.merge_new_days(points([(1, 9000, 9000)]), infected_df(spark), fresh_dir + "/b")) == []
 
 
 def test_daily_new_at_risk(spark, points):
@@ -89,18 +94,3 @@ def test_recent_contact_counts(spark):
     # person 2 is a minute too early, person 3 has no time, person 4 is after the report.
     # Source 101 is exactly 5 away from person 6 and reported a day later; source 102 has no time.
     assert got == {100: 2, 101: 1, 102: 0}
-
-
-def test_merge_reads_the_bucketed_table_without_a_shuffle(spark, fresh_dir):
-    table = spark.range(100).select(F.col("id").alias("pid"), F.lit(1).cast("bigint").alias("exposures"),
-                                    F.lit(datetime.date(2026, 2, 2)).alias("first_day"))
-    table.write.bucketBy(8, "pid").sortBy("pid").option("path", fresh_dir + "/v1").saveAsTable("merge_plan_check")
-    try:
-        delta = spark.range(50, 150).select(F.col("id").alias("pid"), F.lit(2).cast("bigint").alias("exposures"),
-                                            F.lit(datetime.date(2026, 2, 3)).alias("first_day"))
-        merged = upsert.merge(spark.table("merge_plan_check"), delta)
-        text = merged._jdf.queryExecution().executedPlan().toString()
-        assert text.count("Exchange hashpartitioning") == 1
-        assert merged.count() == 150
-    finally:
-        spark.sql("DROP TABLE IF EXISTS merge_plan_check")
