@@ -38,25 +38,17 @@ class SkewPolicy:
     splits any skewed one at runtime (``spark.sql.adaptive.skewJoin.enabled``),
     which costs nothing when no cell is crowded.
 
-    With a policy, the cells are planned before the join: a cell whose estimated
-    people rows exceed ``rows_per_task`` is split into ``ceil(rows / rows_per_task)``
-    slices, and likewise for source copies; every people slice meets every source
-    slice of the cell in its own task, so no task sees more than about
-    ``rows_per_task`` rows from either side, and identical rows are merged into
-    weights after the shuffle.  The estimate comes from a Bernoulli sample of
-    ``sample_fraction`` of the keyed rows, an extra pass over the two coordinate
-    columns; it only decides how a cell is split, and every row still takes part in
-    the join.  At most ``max_hot_cells`` cells (the heaviest) are split, which
-    bounds the broadcast salt table (other cells are joined unsplit);
-    ``max_slices`` bounds the split of one cell.  Use it when adaptive execution is
-    off or when single cells are larger than one input split.
+    With a policy, the work of every cell is counted before the join: a cell with more
+    than ``rows_per_task`` people rows or source copies, or more than ``pairs_per_task``
+    pairs of them, is split into slices of either side.  Every people slice meets every
+    source slice of the cell in a task of its own, and identical rows are merged into
+    weights after the shuffle.  Counting is one more pass over the two coordinate
+    columns.  Adaptive execution measures bytes only, so use a policy where small cells
+    hold very many pairs, or where adaptive execution is off.
     """
 
     rows_per_task: int = 200_000
-    sample_fraction: float = 0.01
-    max_hot_cells: int = 10_000
-    max_slices: int = 256
-    seed: int = 7
+    pairs_per_task: int = 2_000_000_000
 
 
 # The explicit policy for inputs with very crowded cells, and for the static side

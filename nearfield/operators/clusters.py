@@ -7,51 +7,53 @@ crowded place, so the graph is built from cells instead:
 * cells are ``radius / sqrt(2)`` wide (a hair less), so any two points in one cell
   are closer than the radius: every id in a cell is linked to the cell's smallest
   id, a star instead of a clique;
+* beyond a billion units from the origin only equal coordinates count as close;
 * two cells up to two apart are linked when at least one point of the first has a
   point of the second within the radius, found with a semi join that stops at the
   first match per point; their smallest ids are then linked.
 
-Components are found with the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which
-finish in O(log^2 n) rounds whatever the diameter.  Each round's edges are
-checkpointed to the shared checkpoint folder, so lineage stays short and a lost
-executor only repeats the current round.  Lookups of a node's minimum neighbour
-split hot nodes (one id may hold a tenth of all rows) across tasks: by default
-through adaptive execution's skew-join splitting, optionally by explicit salting.
+Components are found by ``components.connected_components``, which splits ids with very
+many links over several tasks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS
-from nearfield.functions.geometry import distance, finite_position, gap_to_interval
-from nearfield.session import checkpoint_dir
+from nearfield.functions.geometry import MAX_FINE_POSITION, cell_index, distance, finite_position, gap_to_interval
+from nearfield.operators.components import HOT_SHARE, SPLIT_ROWS, connected_components, join_split
+from nearfield.session import Scratch
 
 # Forward neighbour offsets within two cells: every unordered pair of distinct
 # cells is compared once.
 FORWARD_OFFSETS = [(i, j) for i in range(-2, 3) for j in range(-2, 3) if (j > 0) or (j == 0 and i > 0)]
 
 
+def _cluster_cell(v: Column, width: float) -> Column:
+    """The cell of a coordinate.  Far out, where cell edges are rounded, every position gets a
+    cell of its own, so that only equal positions share one."""
+    own = F.xxhash64(v).bitwiseOR(F.lit(1 << 61)).bitwiseAND(F.lit((1 << 62) - 1))
+    return F.when(F.abs(v) > MAX_FINE_POSITION, own).otherwise(cell_index(v, width))
+
+
 def _cluster_points(people: DataFrame, sources: DataFrame, width: float) -> DataFrame:
     pts = people.select("pid", "x", "y").unionByName(sources.select("pid", "x", "y"))
     return (pts.filter(finite_position(F.col("x"), F.col("y")))
             .select("pid", "x", "y",
-                    F.floor(F.col("x") / F.lit(width)).cast("bigint").alias("cx"),
-                    F.floor(F.col("y") / F.lit(width)).cast("bigint").alias("cy"))
+                    _cluster_cell(F.col("x"), width).alias("cx"), _cluster_cell(F.col("y"), width).alias("cy"))
             .distinct())
 
 
 def link_edges(people: DataFrame, sources: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Undirected edges ``(u, v)``, u > v, between ids whose components must merge."""
     width = radius / math.sqrt(2.0) * (1.0 - 1e-9)
-    # The distinct points feed four branches below; written once to the shared
-    # checkpoint folder, they are scanned and de-duplicated once, not four times.
-    checkpoint_dir(people.sparkSession)
-    pts = _cluster_points(people, sources, width).checkpoint()
+    # The distinct points feed four branches below; written once, they are scanned and
+    # de-duplicated once, not four times.
+    pts = Scratch(people.sparkSession, "cluster-points").keep(_cluster_points(people, sources, width))
     reps = pts.groupBy("cx", "cy").agg(F.min("pid").alias("rep"))
     members = pts.select("cx", "cy", "pid").distinct().join(reps, ["cx", "cy"]).filter(F.col("pid") != F.col("rep"))
     star_edges = members.select(F.col("pid").alias("u"), F.col("rep").alias("v"))
@@ -81,97 +83,10 @@ def link_edges(people: DataFrame, sources: DataFrame, radius: float = RADIUS) ->
     return star_edges.unionByName(cell_edges).distinct()
 
 
-def _min_neighbour(edges_sym: DataFrame) -> DataFrame:
-    return edges_sym.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("_mv", "u").alias("m"))
-
-
-def _hot_lookup_join(big: DataFrame, lookup: DataFrame, key: str, slices: int, hot_rows: int,
-                     sample_fraction: float) -> DataFrame:
-    """``big`` joined to ``lookup`` (one row per key), with keys that hold more than
-    ``hot_rows`` rows of ``big`` split over ``slices`` tasks.  Hot keys are found
-    from a sample and capped at 10000, so the salt table is small to broadcast."""
-    hot = (big.sample(False, sample_fraction, 11).groupBy(key)
-           .agg((F.count(F.lit(1)) / F.lit(sample_fraction)).alias("_n"))
-           .filter(F.col("_n") > F.lit(float(hot_rows)))
-           .orderBy(F.col("_n").desc()).limit(10_000)
-           .select(key, F.lit(slices).alias("_s")))
-    b = (big.join(F.broadcast(hot), key, "left")
-         .withColumn("_salt", F.when(F.col("_s").isNotNull(),
-                                     F.pmod(F.xxhash64(F.monotonically_increasing_id(), *big.columns),
-                                            F.lit(slices)).cast("int")).otherwise(F.lit(0)))
-         .drop("_s"))
-    lk = (lookup.join(F.broadcast(hot), key, "left")
-          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1)))
-          .drop("_s"))
-    return b.join(lk, [key, "_salt"]).drop("_salt")
-
-
-def _large_star(edges: DataFrame, lookup) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = _min_neighbour(sym)
-    upper = sym.filter(F.col("v") > F.col("u"))
-    joined = lookup(upper, m, "u")
-    return joined.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame, lookup) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
-        F.col("u") != F.col("v"))
-    m = _min_neighbour(oriented)
-    joined = lookup(oriented, m, "u")
-    moved = joined.select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v")).filter(
-        F.col("u") != F.col("v"))
-    anchor = m.select("u", F.col("m").alias("v")).filter(F.col("u") != F.col("v"))
-    return moved.unionByName(anchor).distinct()
-
-
-def _edge_sets_differ(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct edge sets differ: one full outer join, stopping at the
-    first edge found on one side only."""
-    marked = a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)), ["u", "v"], "full_outer")
-    return marked.filter(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() > 0
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100, hot_rows: int | None = None,
-                         slices: int = 64, sample_fraction: float = 0.01) -> DataFrame:
-    """``node, root``: the smallest node of each component, for every node with an edge.
-
-    ``edges`` has columns ``u, v`` (undirected).  Rounds stop when an alternating
-    large-star and small-star round leaves the edge set unchanged.  A node with very
-    many edges makes one key of the minimum-neighbour lookup hot: by default
-    adaptive execution splits that join partition at runtime; with ``hot_rows``,
-    nodes estimated (from a sample) to hold more edges than that are split over
-    ``slices`` tasks explicitly.
-    """
-    checkpoint_dir(edges.sparkSession)
-
-    def lookup(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
-        if hot_rows is None:
-            return big.join(small, key)
-        return _hot_lookup_join(big, small, key, slices, hot_rows, sample_fraction)
-
-    current = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
-        F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # Small-star edges already point from the larger node to the smaller and
-        # are distinct.
-        nxt = _small_star(_large_star(current, lookup), lookup).checkpoint()
-        changed = _edge_sets_differ(nxt, current)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge joins a node to its component's smallest node.
-    roots = current.select(F.col("v").alias("node"), F.col("v").alias("root"))
-    leaves = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    return leaves.unionByName(roots).distinct()
-
-
-def contact_clusters(people: DataFrame, sources: DataFrame, radius: float = RADIUS, **cc_options) -> DataFrame:
+def contact_clusters(people: DataFrame, sources: DataFrame, radius: float = RADIUS, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """``pid, cluster_id, cluster_size`` for every id in a cluster of two or more ids;
     the cluster id is the cluster's smallest id."""
-    components = connected_components(link_edges(people, sources, radius), **cc_options)
-    sizes = components.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "root").select(F.col("node").alias("pid"), F.col("root").alias("cluster_id"),
-                                                  "cluster_size")
+    components = Scratch(people.sparkSession, "clusters").keep(connected_components(link_edges(people, sources, radius), split_rows))
+    sizes = components.groupBy("root").agg(F.count(F.lit(1)).alias("rows")).withColumn("cluster_size", F.col("rows"))
+    limit = max(split_rows, components.count() // HOT_SHARE)
+    return join_split(components, sizes, "root", limit).select(F.col("node").alias("pid"), F.col("root").alias("cluster_id"), "cluster_size")

@@ -32,7 +32,7 @@ def expand_cells(sources: DataFrame, grid: LegacyGrid = LEGACY_GRID, extra: tupl
     """``pid, x, y, cell``: one row per cell a source row searches (9, 6 or 4 of them).
 
     The shifted point is rounded to a double before its cell is taken, as in the
-    legacy search; a source with a non-finite position gives no rows.
+    legacy search; a source whose position is not finite, or too large for a cell number, gives no rows.
     """
     w = grid.cell_size
     x, y = F.col("x"), F.col("y")
@@ -42,7 +42,7 @@ def expand_cells(sources: DataFrame, grid: LegacyGrid = LEGACY_GRID, extra: tupl
         .filter(((F.col("o.dx") >= 0) | (x >= F.lit(w))) & ((F.col("o.dy") >= 0) | (y >= F.lit(w))))
     )
     cell = legacy_cell(x + F.col("o.dx"), y + F.col("o.dy"), grid)
-    return shifted.select("pid", "x", "y", *extra, cell.alias("cell"))
+    return shifted.select("pid", "x", "y", *extra, cell.alias("cell")).filter("cell is not null")
 
 
 def tagged_union(people: DataFrame, sources: DataFrame, grid: LegacyGrid = LEGACY_GRID) -> DataFrame:

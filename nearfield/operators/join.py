@@ -42,6 +42,7 @@ from nearfield.functions.geometry import (
     legacy_cell,
 )
 from nearfield.operators.grid import NEIGHBOUR_OFFSETS
+from nearfield.session import Scratch, broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def legacy_search(grid: LegacyGrid = LEGACY_GRID) -> Search:
                             for a, b in NEIGHBOUR_OFFSETS])
         out = src.withColumn("_o", F.explode(offsets)).filter(
             ((F.col("_o.dx") >= 0) | (sx >= F.lit(w))) & ((F.col("_o.dy") >= 0) | (sy >= F.lit(w))))
-        return out.withColumn("k0", legacy_cell(sx + F.col("_o.dx"), sy + F.col("_o.dy"), grid)).drop("_o")
+        return out.withColumn("k0", legacy_cell(sx + F.col("_o.dx"), sy + F.col("_o.dy"), grid)).drop("_o").filter("k0 is not null")
 
     return Search(("k0",), person_keys, copies, "legacy")
 
@@ -121,28 +122,18 @@ def finite_sources(sources: DataFrame, source_cols: tuple[str, ...] = ()) -> Dat
         F.col("pid").alias("source_id"), x.alias("sx"), y.alias("sy"), *source_cols)
 
 
-def salt_plan(people_keyed: DataFrame, copies: DataFrame, keys: tuple[str, ...], skew: SkewPolicy) -> DataFrame:
-    """Cells to split, with ``a`` people slices and ``b`` source slices each.
-
-    Row counts per cell are estimated from one Bernoulli sample of both sides; only
-    the ``max_hot_cells`` heaviest cells are kept, so the table stays small enough
-    to broadcast.
-    """
-    f = skew.sample_fraction
-    rows = float(skew.rows_per_task)
-    tagged = (people_keyed.select(*keys, F.lit(True).alias("_is_person"))
-              .unionByName(copies.select(*keys, F.lit(False).alias("_is_person")))
-              .sample(False, f, skew.seed))
-
-    def slices(n: Column) -> Column:
-        return F.least(F.lit(skew.max_slices), F.greatest(F.lit(1), F.ceil(n / F.lit(f * rows)))).cast("int")
-
-    return (tagged.groupBy(*keys)
-            .agg(slices(F.count_if(F.col("_is_person"))).alias("a"),
-                 slices(F.count_if(~F.col("_is_person"))).alias("b"))
-            .filter((F.col("a") > 1) | (F.col("b") > 1))
-            .orderBy((F.col("a") * F.col("b")).desc(), *keys)
-            .limit(skew.max_hot_cells))
+def slice_plan(people_keyed: DataFrame, copies: DataFrame, keys: tuple[str, ...], skew: SkewPolicy) -> DataFrame:
+    """Cells to split, with ``a`` people slices and ``b`` source slices each, from exact
+    counts of both sides."""
+    rows = F.lit(float(skew.rows_per_task))
+    counts = (people_keyed.select(*keys, F.lit(1).alias("p"), F.lit(0).alias("c"))
+              .unionByName(copies.select(*keys, F.lit(0).alias("p"), F.lit(1).alias("c")))
+              .groupBy(*keys).agg(F.sum("p").alias("p"), F.sum("c").alias("c")))
+    b = F.greatest(F.lit(1), F.ceil(F.col("c") / rows))
+    by_pairs = F.ceil(F.col("p").cast("double") * F.col("c") / F.col("b") / F.lit(float(skew.pairs_per_task)))
+    return (counts.withColumn("b", b.cast("int"))
+            .withColumn("a", F.greatest(F.lit(1), F.ceil(F.col("p") / rows), F.least(F.col("p"), by_pairs)).cast("int"))
+            .filter((F.col("a") > 1) | (F.col("b") > 1)).select(*keys, "a", "b"))
 
 
 def _deal(df: DataFrame, plan: DataFrame | None, keys: tuple[str, ...], own: str, other: str,
@@ -152,7 +143,7 @@ def _deal(df: DataFrame, plan: DataFrame | None, keys: tuple[str, ...], own: str
     if plan is None:
         return df.withColumn("si", F.lit(0)).withColumn("sj", F.lit(0))
     # ``own``/``other`` name the plan's slice counts for this side and the other.
-    joined = df.join(F.broadcast(plan), list(keys), "left")
+    joined = df.join(plan, list(keys), "left")
     n_own = F.coalesce(F.col(own), F.lit(1))
     n_other = F.coalesce(F.col(other), F.lit(1))
     nonce = F.xxhash64(*[F.col(c) for c in nonce_cols], F.monotonically_increasing_id())
@@ -192,7 +183,7 @@ def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
     if skew is None:
         return Sides(p.withColumn("pw", F.lit(1).cast("bigint")), c.withColumn("sw", F.lit(1).cast("bigint")),
                      keys, search)
-    plan = salt_plan(p, c, keys, skew)
+    plan = broadcast_if_small(Scratch(people.sparkSession, "slices").keep(slice_plan(p, c, keys, skew)))
     p = _deal(p, plan, keys, "a", "b", ["px", "py"])
     c = _deal(c, plan, keys, "b", "a", ["sx", "sy"])
     join_keys = (*keys, "si", "sj")

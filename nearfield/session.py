@@ -8,6 +8,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for: adaptive execution with partition coalescing
 # and skew-join splitting, UTC timestamps, no web UI, and disk-backed streaming
@@ -97,6 +98,16 @@ def staging_folder(spark: SparkSession, label: str):
         remove_own(spark, path)
 
 
+# Up to this many rows of a few numbers each, a table is sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``rows`` rows; otherwise as it is,
+    to be joined by a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 class Scratch:
     """Intermediate tables of one job, written to the shared checkpoint folder.
 

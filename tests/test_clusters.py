@@ -6,6 +6,7 @@ import random
 
 from brute import components, dist, finite
 from nearfield.operators import clusters
+from nearfield.operators.components import connected_components
 
 
 def expected_clusters(rows):
@@ -40,7 +41,7 @@ def test_exactly_six_apart_is_no_link(points):
 def test_long_chain_converges(spark):
     n = 150
     edges = spark.createDataFrame([(i + 1, i) for i in range(n)], "u BIGINT, v BIGINT")
-    roots = {r["node"]: r["root"] for r in clusters.connected_components(edges).collect()}
+    roots = {r["node"]: r["root"] for r in connected_components(edges).collect()}
     assert roots == {i: 0 for i in range(n + 1)}
 
 
@@ -49,7 +50,7 @@ def test_components_with_a_hot_node(spark):
     edges = [(i, 0) for i in range(1, 200)] + [(1000 + i, 1000 + i + 1) for i in range(50)]
     df = spark.createDataFrame(edges, "u BIGINT, v BIGINT")
     got = {r["node"]: r["root"] for r in
-           clusters.connected_components(df, hot_rows=10, slices=4, sample_fraction=1.0).collect()}
+           connected_components(df, split_rows=10).collect()}
     nodes = {a for e in edges for a in e}
     assert got == components(nodes, edges)
 

@@ -11,7 +11,7 @@ from brute import counts, exact_pairs, grid_pairs, rounded
 from nearfield.config import SkewPolicy
 from nearfield.operators import audit, exposure
 
-TINY = SkewPolicy(rows_per_task=3, sample_fraction=1.0, max_hot_cells=50, max_slices=8, seed=3)
+TINY = SkewPolicy(rows_per_task=3, pairs_per_task=20)
 
 
 def make_rows(seed, n, first_id, spread=70.0):

@@ -12,7 +12,7 @@ from nearfield.operators import contacts
 
 # Splits any cell with more than a handful of rows, so the slicing path runs even
 # on small inputs; the sample fraction of 1 sees every row.
-TINY_TASKS = SkewPolicy(rows_per_task=3, sample_fraction=1.0, max_hot_cells=50, max_slices=8, seed=3)
+TINY_TASKS = SkewPolicy(rows_per_task=3, pairs_per_task=20)
 
 
 def random_points(seed, n, first_id, lo=-30.0, hi=120.0, crowd=0.3):
