@@ -124,13 +124,12 @@ def _counts_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, "source_id BIGINT, contacts BIGINT")
 
 
-def _keep_current(spark: SparkSession, path: str):
+def _keep_current(table: BatchTable, key: str):
     """Writes, for each batch of updated counts, a new version of the table of all counts."""
-    table = _counts_table(spark, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("source_id", "contacts").persist(StorageLevel.MEMORY_AND_DISK)
-        unchanged = table.latest(before=batch_id).join(updated, "source_id", "left_anti")
+        updated = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        unchanged = table.latest(before=batch_id).join(updated, key, "left_anti")
         table.write(unchanged.unionByName(updated), batch_id)
         table.drop_replaced()
         updated.unpersist()
@@ -149,7 +148,7 @@ def start_contact_counts(sources_stream: DataFrame, side: StaticSide, counts_pat
     counts = (stream_source_contacts(sources_stream, side, radius)
               .groupBy("source_id").agg(F.coalesce(F.sum("pw"), F.lit(0)).cast("bigint").alias("contacts")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_keep_current(sources_stream.sparkSession, counts_path)))
+              .foreachBatch(_keep_current(_counts_table(sources_stream.sparkSession, counts_path), "source_id")))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -236,6 +235,48 @@ def start_exposure_alerts(reports_stream: DataFrame, static: StaticSources, outp
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+# Position reports in order of arrival.
+REPORTS_SCHEMA = "arrival_no BIGINT, batch_at TIMESTAMP, pid BIGINT, x DOUBLE, y DOUBLE, seen_at TIMESTAMP"
+# Reports that arrive later than this after they were made do not count.
+MAX_HOURS_LATE = 72
+
+
+def _hours_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "window_start TIMESTAMP, alerts BIGINT")
+
+
+def hourly_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """``window_start, alerts`` for every hour with an alert so far."""
+    return _hours_table(spark, output_path).latest()
+
+
+def start_hourly_alerts(reports_stream: DataFrame, static: StaticSources, output_path: str, checkpoint: str,
+                        radius: float = RADIUS, trigger: dict | None = None) -> StreamingQuery:
+    """Count the reports near a source by the hour in which they were made.
+
+    ``reports_stream`` (``REPORTS_SCHEMA``) arrives in order of ``batch_at``.  A report counts up
+    to 72 hours after it was made.  No report is made after its batch, so the newest report
+    less 72 hours is a watermark that no report still to count lies before; hours behind it
+    are closed and leave the state.
+    """
+    x, y = F.col("x"), F.col("y")
+    delay = F.unix_micros("batch_at") - F.unix_micros("seen_at")
+    reports = (reports_stream.filter(finite_position(x, y) & delay.between(0, MAX_HOURS_LATE * 3_600_000_000))
+               .withWatermark("seen_at", f"{MAX_HOURS_LATE} hours")
+               .select("seen_at", x.alias("px"), y.alias("py"),
+                       *[k.alias(n) for k, n in zip(static.search.person_keys(x, y), static.search.keys)]))
+    copies = static.copies.select(*[F.col(k).alias(f"c_{k}") for k in static.search.keys], "sx", "sy")
+    near = distance(F.col("px"), F.col("py"), F.col("sx"), F.col("sy")) < F.lit(radius)
+    for k in static.search.keys:
+        near = (F.col(k) == F.col(f"c_{k}")) & near
+    counts = (reports.join(copies, near, "left_semi").groupBy(F.window("seen_at", "1 hour").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("alerts")).select(F.col("hour.start").alias("window_start"), "alerts"))
+    table = _hours_table(reports_stream.sparkSession, output_path)
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_keep_current(table, "window_start")))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, counts_path: str,
                                    quarantine_path: str, checkpoint: str, input_name: str = "infected_lines",
                                    radius: float = RADIUS,
@@ -248,7 +289,7 @@ def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, co
               .groupBy("source_id").agg(F.coalesce(F.sum("pw"), F.lit(0)).cast("bigint").alias("contacts")))
     t = trigger or {"availableNow": True}
     q_counts = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-                .foreachBatch(_keep_current(lines_stream.sparkSession, counts_path)).trigger(**t).start())
+                .foreachBatch(_keep_current(_counts_table(lines_stream.sparkSession, counts_path), "source_id")).trigger(**t).start())
     bad = lines_stream.select(F.lit(input_name).alias("input"), "line",
                               bad_line_reason(F.col("line")).alias("reason")).filter(F.col("reason").isNotNull())
     q_bad = (bad.writeStream.outputMode("append").format("parquet")
