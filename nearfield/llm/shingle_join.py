@@ -16,13 +16,16 @@ A document's set holds its distinct five-word shingles.  Two documents link when
    overlap may be large enough (``count_tree``).
 4. Sets connected in this way are fetched once and compared exactly.
 
-A block above ``BLOCK_ROWS`` members is cut into chunks and every two chunks meet in a
-task of their own, so no task holds more than two chunks.
+A crowd of more than ``BLOCK_ROWS`` near-copies never meets in one task, nor does every
+pair of its parts.  Some members are compared with all others, which usually connects nearly
+all of them; after that only those outside the crowd's largest connected part need more
+comparisons, as a link within that part changes nothing (``_link_crowds``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +36,13 @@ from nearfield.llm.count_tree import GROUPS, CountTree, group_counts, linked_gro
 from nearfield.llm.histograms import hashed_counts
 from nearfield.llm.words import mix, scan, shingle_sets, slices
 from nearfield.operators.components import connected_components
-from nearfield.session import Scratch
+from nearfield.session import Scratch, broadcast_if_small
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BLOCK_ROWS = 4_000
+BLOCK_ROWS = 1_000
+# Shingles of a crowd's members that one task takes at most, on average.
+_TASK_SHINGLES = 4_000_000
 # Up to this many candidate sets (four numbers each) are sent to every task that reads
 # the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -111,18 +116,6 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
 
 
-def _in_chunks(members: DataFrame, block_rows: int) -> DataFrame:
-    """``block, i, j`` and the members: blocks above ``block_rows`` are dealt into chunks,
-    and each pair of chunks is one group.  ``members`` has the block's row count in ``rows``."""
-    chunks = F.ceil(F.col("rows") / F.lit(block_rows)).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: k != F.col("own"))
-    return (members.withColumn("chunks", chunks)
-            .withColumn("own", F.when(F.col("chunks") > 2, F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")).otherwise(0))
-            .withColumn("other", F.explode(F.when(F.col("chunks") > 2, others).otherwise(F.array(F.lit(0)))))
-            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-            .drop("chunks", "own", "other", "rows"))
-
-
 def _star(nodes: np.ndarray, root: np.ndarray) -> pa.Table:
     away = root != np.arange(len(root))
     return pa.table({"u": pa.array(nodes[away], pa.int64()), "v": pa.array(nodes[root[away]], pa.int64())})
@@ -164,10 +157,39 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(scan(part.column("text")), SHINGLE_WORDS)
             # A repeated id brings rows with other texts along.
             own = pa.array([bool(len(s)) and _set_code(s) == n for s, n in zip(sets, part.column("node").to_pylist())], pa.bool_())
-            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("block"), part.column("rows"),
+            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("block"), part.column("chunks"),
                                               pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["node", "block", "rows", "size", "members"]).filter(own)
+                                             ["node", "block", "chunks", "size", "members"]).filter(own)
+
+
+def _link_crowds(sets: DataFrame, scratch: Scratch, percent: int, block_rows: int) -> DataFrame:
+    """Edges ``u, v`` that connect each block of ``sets`` just as all links between its members do.
+
+    In every round about ``block_rows`` members, the pivots, meet all others, dealt over as many
+    tasks as the block has ``chunks``.  Pivots are then done.  Of the others, those in the
+    largest connected part need no comparison with each other, so the next pivots are taken from
+    outside it, until no member is left there.
+    """
+    edges = sets.select(F.col("node").alias("u"), F.col("node").alias("v")).limit(0)
+    waiting = scratch.keep(sets.select("block", "chunks", "node", F.col("node").alias("root")))
+    for turn in count():
+        parts = waiting.groupBy("block", "root").agg(F.count(F.lit(1)).alias("rows"))
+        largest = scratch.keep(parts.groupBy("block").agg(
+            F.max(F.struct("rows", "root")).alias("largest"), F.sum("rows").alias("rows")).filter("largest.rows < rows"))
+        if largest.isEmpty():
+            return edges
+        share = F.lit(float(block_rows)) / (F.col("rows") - F.col("largest.rows"))
+        draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+        state = scratch.keep(waiting.join(broadcast_if_small(largest), "block").select(
+            "block", "chunks", "node", ((F.col("root") != F.col("largest.root")) & (draw < share)).alias("pivot")))
+        own = F.array(F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
+        dealt = state.withColumn("part", F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)))
+        found = (dealt.select("block", "part", "node").join(sets.select("node", "size", "members"), "node")
+                 .groupBy("block", "part").applyInArrow(_verified(percent), "u bigint, v bigint"))
+        edges = scratch.keep(edges.unionByName(found))
+        waiting = scratch.keep(state.filter(~F.col("pivot")).join(connected_components(edges), "node", "left").select(
+            "block", "chunks", "node", F.coalesce("root", "node").alias("root")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
@@ -201,18 +223,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = shared.join(lists, "key").withColumnRenamed("key", "block")
     points = (described.filter("node is not null and id is not null").groupBy("node")
               .agg(F.min("id").alias("id"), F.max("size").alias("size"), F.max("counts").alias("counts")))
-    maybe = (_in_chunks(blocks, block_rows).join(points.select("node", "size", "counts"), "node")
-             .groupBy("block", "i", "j").applyInArrow(_candidates(percent), "u bigint, v bigint"))
-    groups = scratch.keep(connected_components(maybe).select(F.col("node"), F.col("root").alias("block")))
-
-    sized = groups.join(groups.groupBy("block").agg(F.count(F.lit(1)).alias("rows")), "block")
-    wanted = scratch.keep(sized.join(points.select("node", "id"), "node"))
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    fetched = (texts.join(wanted, "id").select("node", "block", "rows", "text")
-               .mapInArrow(_fetch, "node bigint, block bigint, rows bigint, size bigint, members binary"))
-    links = (_in_chunks(fetched, block_rows).groupBy("block", "i", "j")
-             .applyInArrow(_verified(percent), "u bigint, v bigint"))
+    maybe = (blocks.filter(F.col("rows") <= block_rows).join(points.select("node", "size", "counts"), "node")
+             .groupBy("block").applyInArrow(_candidates(percent), "u bigint, v bigint"))
+    # Crowds go on whole: each member is tied to the shingle they share.
+    crowds = blocks.filter(F.col("rows") > block_rows).select(F.col("node").alias("u"), F.col("block").alias("v"))
+    groups = scratch.keep(connected_components(maybe.unionByName(crowds)).join(points.select("node", "id", "size"), "node")
+                          .select("node", "id", "size", F.col("root").alias("block")))
+    rows, shingles = F.count(F.lit(1)), F.sum("size")
+    chunks = F.when((rows <= block_rows) & (shingles <= _TASK_SHINGLES), 1).otherwise(
+        F.greatest(F.lit(2), F.ceil(rows / F.lit(block_rows)), F.ceil(shingles / F.lit(_TASK_SHINGLES)))).cast("int")
+    wanted = scratch.keep(groups.join(groups.groupBy("block").agg(chunks.alias("chunks")), "block").select("id", "node", "block", "chunks"))
+
+    def fetch(part: DataFrame) -> DataFrame:
+        """The sets of some nodes, from one document each."""
+        return (texts.join(broadcast_if_small(part, BROADCAST_ROWS), "id").select("node", "block", "chunks", "text")
+                .mapInArrow(_fetch, "node bigint, block bigint, chunks int, size bigint, members binary"))
+
+    links = fetch(wanted.filter("chunks = 1")).groupBy("block").applyInArrow(_verified(percent), "u bigint, v bigint")
+    large = wanted.filter("chunks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(_link_crowds(scratch.keep(fetch(large).dropDuplicates(["node"])), scratch, percent, block_rows))
     linked = scratch.keep(connected_components(links))
     scratch.remove(shared_path)
 
@@ -238,8 +268,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
         groups.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
         .agg(F.min((F.col("component_id") != F.col(id_col)).cast("int")).alias("superfluous"), F.count(F.lit(1)).alias("rows")))
     extra, again = ids.filter("superfluous = 1"), ids.filter("superfluous = 0 and rows > 1")
-    if extra.count() <= BROADCAST_ROWS:
-        extra = F.broadcast(extra)
+    extra = broadcast_if_small(extra, BROADCAST_ROWS)
     kept = docs.join(extra, docs[id_col] == extra["id"], "left_anti")
     if again.isEmpty():
         return kept

@@ -54,7 +54,7 @@ def made_up_corpus(seed):
     return list(enumerate(out))
 
 
-@pytest.mark.parametrize("seed, block_rows", [(1, 4000), (2, 4000), (3, 3)])
+@pytest.mark.parametrize("seed, block_rows", [(1, 1000), (2, 1000), (3, 3), (5, 2)])
 def test_matches_all_pairs(documents, seed, block_rows):
     rows = made_up_corpus(seed)
     got = shingle_join.near_duplicates(documents(rows), block_rows=block_rows).collect()
@@ -80,3 +80,17 @@ def test_repeated_ids_lose_no_group(documents):
     rows = [(1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q"), (3, "p q"), (None, "a b c")]
     kept = shingle_join.without_near_duplicates(documents(rows)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q")]
+
+
+def test_a_crowd_of_near_copies(documents):
+    # Invented: one text and copies of it, edited so much that most link with few others.
+    rng = random.Random(9)
+    base = ["w%d" % k for k in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = "new%d" % rng.randrange(10**6)
+        rows.append((i, " ".join(copy)))
+    got = shingle_join.near_duplicates(documents(rows), block_rows=20).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows)
