@@ -57,32 +57,34 @@ def _small_star(edges: DataFrame, limit: int) -> DataFrame:
     return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).filter("u != v").distinct()
 
 
-def _print_of(edges: DataFrame) -> tuple:
-    """Count and 128-bit digest of an edge set, equal for equal sets."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
-                           F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first())
+def _tangled(edges: DataFrame) -> int:
+    """How many nodes keep the edges ``u > v`` from being stars around the smallest nodes: those
+    with two smaller neighbours, or with a smaller and a larger one."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    return ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger")).filter(
+        "smaller + larger > 1 and smaller > 0").count()
 
 
 def connected_components(edges: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """``node, root``: the smallest node of its component, for every node with an edge.
 
     ``edges`` has columns ``u, v`` (undirected, repeated edges and loops allowed, edges
-    with a null end ignored).  Rounds go on until one leaves the edge set unchanged.
+    with a null end ignored).  Rounds go on until every component is a star around its
+    smallest node; edges that are so from the start need none.
     """
     scratch = Scratch(edges.sparkSession, "components")
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
         F.col("u") != F.col("v"))
     current, path = scratch.write(oriented.distinct())
-    seen = _print_of(current)
-    while seen[0]:
-        limit = max(split_rows, seen[0] // HOT_SHARE)
-        following, next_path = scratch.write(_small_star(_large_star(current, limit), limit))
-        scratch.remove(path)
-        current, path = following, next_path
-        now = _print_of(current)
-        if now == seen:
-            break
-        seen = now
+    if _tangled(current):
+        limit = max(split_rows, current.count() // HOT_SHARE)
+        while True:
+            following, next_path = scratch.write(_small_star(_large_star(current, limit), limit))
+            scratch.remove(path)
+            current, path = following, next_path
+            if not _tangled(current):
+                break
     # Every edge now joins a node to its component's smallest node.
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return leaves.unionByName(current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
