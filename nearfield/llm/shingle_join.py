@@ -40,7 +40,7 @@ from nearfield.session import Scratch, broadcast_if_small
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 4_000
 # Shingles of a crowd's members that one task takes at most, on average.
 _TASK_SHINGLES = 4_000_000
 # Up to this many candidate sets (four numbers each) are sent to every task that reads
@@ -117,8 +117,12 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _star(nodes: np.ndarray, root: np.ndarray) -> pa.Table:
-    away = root != np.arange(len(root))
-    return pa.table({"u": pa.array(nodes[away], pa.int64()), "v": pa.array(nodes[root[away]], pa.int64())})
+    """Edges from every member of a group to the group's smallest node."""
+    least = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(least, root, nodes)
+    least = least[root]
+    away = nodes != least
+    return pa.table({"u": pa.array(nodes[away], pa.int64()), "v": pa.array(least[away], pa.int64())})
 
 
 def _tree(group: pa.Table, percent: int) -> tuple[CountTree, np.ndarray]:
