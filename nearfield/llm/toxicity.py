@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from nearfield.llm.words import NO_LETTER, Words, mix, scan, sentence_of, sequence_codes, slices, text_bytes
 
 # Bounds of the training sample: documents per label, and characters per document.
-DOCS_PER_LABEL = 3_000
+DOCS_PER_LABEL = 2_000
 MAX_TRAINING_CHARS = 20_000
 _BINS = 1 << 18
 _LONGEST_STEM = 6
 _STEPS = 300
 # Likelihood ratio that a feature needs, and the penalty on the squares of the weights.
-EVIDENCE = 16.0
-SHRINK = 0.02
+EVIDENCE = 11.0
+SHRINK = 0.005
 _SHORT = 8
 
 
