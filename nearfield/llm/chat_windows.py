@@ -61,13 +61,16 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
             .withColumn("tokens", count_tokens(F.col("text")) + count_tokens(F.col("role")) + _FRAME_TOKENS)
             .withColumn("seq", F.row_number().over(in_order))
             .withColumn("upto", F.sum("tokens").over(so_far)).withColumn("start", F.col("upto") - F.col("tokens"))
-            .withColumn("system", F.max(F.when((F.col("seq") == 1) & (F.col("role") == "system"), F.col("tokens")).otherwise(0)).over(conv)))
+            .withColumn("system",
+                        F.max(F.when((F.col("seq") == 1) & (F.col("role") == "system"), F.col("tokens")).otherwise(0))
+                        .over(conv)))
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.col("system"))
     # The whole conversation is one window where it fits the budget.
     cell = F.when(F.max("upto").over(conv) <= budget, 0).otherwise(F.floor(F.col("start") / room))
     crossing = (F.max("upto").over(conv) > budget) & (F.col("upto") > (F.col("cell") + 1) * room)
     new = (base.withColumn("cell", cell).withColumn("crossing", crossing.cast("int"))
-           .withColumn("piece", F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_ROLE_END), escape(F.col("text")), F.lit(_CLOSE)))
+           .withColumn("piece", F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_ROLE_END), escape(F.col("text")),
+                                         F.lit(_CLOSE)))
            .withColumn("before_text", F.length(F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_ROLE_END))))
            .withColumn("target", F.col("role") == TARGET_ROLE)
            .select("conv", "cell", "crossing", "seq", "start", "tokens", "role", "piece", "before_text", "target"))
@@ -75,20 +78,26 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     # Windows after the first take up turns again: the system turn, and those that begin
     # less than `history` tokens before the window.  Stretches of that length make the
     # search an equi-join.
-    later = new.groupBy("conv", "cell", "crossing").agg(F.min("seq").alias("first"), F.min("start").alias("opens")).filter("first > 1")
+    later = new.groupBy("conv", "cell", "crossing").agg(F.min("seq").alias("first"), F.min("start")
+                                                        .alias("opens")).filter("first > 1")
     stretch = F.floor(F.col("start") / F.lit(history)) if history else F.lit(0)
     recent = (new.withColumn("near", F.explode(F.array(stretch, stretch + 1))).drop("cell", "crossing")
               .join(later.withColumn("near", F.floor(F.col("opens") / F.lit(max(1, history)))), ["conv", "near"])
               .filter((F.col("seq") < F.col("first")) & (F.col("opens") - F.col("start") <= history)))
     opening = new.filter("seq = 1 and role = 'system'").drop("cell", "crossing").join(later, "conv")
-    again = recent.select(*new.columns).unionByName(opening.filter(F.col("opens") - F.col("start") > history).select(*new.columns))
+    again = recent.select(*new.columns).unionByName(opening.filter(F.col("opens") - F.col("start") > history)
+                                                    .select(*new.columns))
 
-    whole = new.withColumn("again", F.lit(False)).unionByName(again.withColumn("again", F.lit(True)).withColumn("target", F.lit(False)))
+    whole = new.withColumn("again", F.lit(False)).unionByName(again.withColumn("again", F.lit(True))
+                                                              .withColumn("target", F.lit(False)))
     inside = Window.partitionBy("conv", "cell", "crossing").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    placed = whole.withColumn("at", F.coalesce(F.sum(F.length("piece")).over(inside), F.lit(0)) + F.col("before_text") + 1)
-    span = F.struct("seq", F.col("at").alias("start"), (F.length("piece") - F.col("before_text") - len(_CLOSE)).alias("length"))
+    placed = whole.withColumn("at", F.coalesce(F.sum(F.length("piece")).over(inside), F.lit(0))
+                              + F.col("before_text") + 1)
+    span = F.struct("seq", F.col("at").alias("start"), (F.length("piece") - F.col("before_text") - len(_CLOSE))
+                    .alias("length"))
     windows = placed.groupBy("conv", "cell", "crossing").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "piece"))).alias("pieces"), F.sum(F.col("again").cast("int")).alias("repeated"),
+        F.array_sort(F.collect_list(F.struct("seq", "piece"))).alias("pieces"), F.sum(F.col("again").cast("int"))
+                                                             .alias("repeated"),
         F.array_sort(F.collect_list(F.when(F.col("target"), span))).alias("loss"))
     return windows.select(
         F.col("conv.id").alias(conv_col), F.row_number().over(conv.orderBy("cell", "crossing")).alias("window"),
@@ -105,18 +114,22 @@ def read_turns(windows: DataFrame) -> DataFrame:
     turn = lambda p: F.struct(unescape(p.substr(F.lit(len(_OPEN) + 1), role_end(p) - len(_OPEN) - 1)).alias("role"),
                               unescape(p.substr(role_end(p) + len(_ROLE_END), F.length(p))).alias("text"))
     return (windows.withColumn("turns", F.transform(new, turn))
-            .withColumn("targets", F.transform("loss", lambda s: unescape(F.col("text").substr(s["start"], s["length"])))))
+            .withColumn("targets",
+                        F.transform("loss", lambda s: unescape(F.col("text").substr(s["start"], s["length"])))))
 
 
 def digest(windows: DataFrame, conv_col: str = "conv_id") -> DataFrame:
     """One row per conversation with its turns, loss texts and formatted size, all read back
     from its windows: ``n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``."""
     per_window = read_turns(windows).select(
-        F.col(conv_col).alias("id"), F.size("turns").cast("bigint").alias("n"), F.length("text").cast("bigint").alias("chars"),
-        F.struct("window", F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+        F.col(conv_col).alias("id"), F.size("turns").cast("bigint").alias("n"), F.length("text").cast("bigint")
+                                            .alias("chars"),
+        F.struct("window", F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
+                                                                                F.lit("\n"))), "").alias("turns"),
                  F.array_join("targets", "").alias("loss")).alias("part"))
     merged = per_window.groupBy("id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
                                           F.array_sort(F.collect_list("part")).alias("parts"))
     turns, loss = F.array_join("parts.turns", ""), F.array_join("parts.loss", "")
     return merged.select(F.col("id").alias(conv_col), "n_turns", F.sha2(turns, 256).alias("turns_sha256"),
-                         F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars")
+                         F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+                         "formatted_chars")

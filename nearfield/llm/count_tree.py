@@ -44,7 +44,8 @@ class CountTree:
         while len(self.levels[-1][3]) > _FANOUT:
             upper, least, most, groups = self.levels[-1]
             above = [np.arange(i, min(i + _FANOUT, len(groups))) for i in range(0, len(groups), _FANOUT)]
-            self.levels.append((np.array([upper[g].max(axis=0) for g in above]), np.array([least[g].min() for g in above]),
+            self.levels.append((np.array([upper[g].max(axis=0) for g in above]),
+                                np.array([least[g].min() for g in above]),
                                 np.array([most[g].max() for g in above]), above))
 
     def _reachable(self, point: np.ndarray, size: int, upper: np.ndarray, least: np.ndarray,

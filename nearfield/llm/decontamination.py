@@ -38,7 +38,8 @@ class Passages:
     """A block of test items: the words of each passage and the seeds that lead to it."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
-        parts = [(item, codes[k: k + PASSAGE_WORDS]) for item, codes in items for k in range(0, len(codes), PASSAGE_WORDS)]
+        parts = [(item, codes[k: k + PASSAGE_WORDS]) for item, codes in items
+                 for k in range(0, len(codes), PASSAGE_WORDS)]
         # A short rest joins the alignment of its neighbour's document anyway and has no triples of its own.
         parts = [(item, codes) for item, codes in parts if len(codes) >= SEED_WORDS]
         self.items = np.array([item for item, _ in parts], dtype=np.int64)
@@ -106,7 +107,8 @@ def _compare(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray,
     at, seed = at[inside], seed[inside]
     # A seed may lead to several passages.
     many = np.searchsorted(passages.seeds, passages.seeds[seed], side="right") - seed
-    at, seed = np.repeat(at, many), np.repeat(seed, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    at, seed = np.repeat(at, many), np.repeat(seed, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many,
+                                                                                              many)
     sizes = np.array([len(c) for c in passages.codes], dtype=np.int64)
     owner = passages.owner[seed]
     stretch = (at - words.first[text[at]] - passages.at[seed]) // sizes[owner] if len(at) else at
@@ -122,7 +124,8 @@ def _compare(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray,
         begin = words.first[doc] + part * sizes[own] - sizes[own] // 2
         length = 3 * sizes[own]
         index = begin[:, None] + np.arange(3 * longest)
-        valid = (index >= words.first[doc][:, None]) & (index < np.minimum(words.first[doc + 1], begin + length)[:, None])
+        valid = (index >= words.first[doc][:, None]) & (index < np.minimum(words.first[doc + 1], begin
+                                                                           + length)[:, None])
         windows = np.where(valid, words.code[np.clip(index, 0, len(words.code) - 1)], np.uint64(0))
         wanted = np.zeros((len(own), longest), dtype=np.uint64)
         for k, o in enumerate(own):
@@ -133,7 +136,8 @@ def _compare(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray,
     return places[0], places[1], score, end
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame, doc_text: str, block_words: int) -> Iterator[Passages]:
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame, doc_text: str,
+            block_words: int) -> Iterator[Passages]:
     """The test items in blocks that fit a task's memory, each with its rare seeds."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +146,19 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame,
                 words = scan(part.column("text"))
                 codes = [words.code[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("item"), pa.array([len(c) for c in codes], pa.int64()),
-                                                  pa.array([c.tobytes() for c in codes], pa.binary())], ["item", "words", "codes"])
+                                                  pa.array([c.tobytes() for c in codes], pa.binary())],
+                                                 ["item", "words", "codes"])
 
-    items = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    items = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(text_col).cast("string")
+                             .alias("text")).mapInArrow(
         encode, "item bigint, words bigint, codes binary").distinct()
     total = items.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     blocks = -(-total // block_words)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("codes"), F.lit(blocks)) == block).collect()
         # 0 fills up rows in the alignment, so it is no word.
-        passages = Passages([(-1 if r.item is None else r.item, np.maximum(np.frombuffer(r.codes, dtype=np.uint64), 1))
+        passages = Passages([(-1 if r.item is None else r.item,
+                              np.maximum(np.frombuffer(r.codes, dtype=np.uint64), 1))
                              for r in sorted(rows, key=lambda r: (r.item is None, r.item or 0, r.codes))])
 
         def bins(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -159,7 +166,8 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame,
                 yield passages.found(sequence_codes(scan(part.column("text")).code, SEED_WORDS))[1]
 
         if len(passages.seeds):
-            passages.keep_rare(hashed_counts(docs.select(F.col(doc_text).cast("string").alias("text")), bins, len(passages.seeds)))
+            passages.keep_rare(hashed_counts(docs.select(F.col(doc_text).cast("string").alias("text")), bins,
+                                             len(passages.seeds)))
             yield passages
 
 
@@ -170,13 +178,15 @@ def _leaks(passages: Passages, min_score: float) -> Callable:
                 text, passage, score, end = _compare(scan(part.column("text")), passages)
                 kept = score >= min_score
                 item = passages.items[passage[kept]]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[kept])), pa.array(item), pa.array(score[kept]),
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[kept])), pa.array(item),
+                                                  pa.array(score[kept]),
                                                   pa.array(end[kept] + 1)], ["id", "item", "score", "end_word"])
 
     return find
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          item_col: str = "item_id",
           item_text_col: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``<id_col>, <item_col>, score, end_word``: one row for each document and test item whose
     best alignment scores ``min_score`` or more; ``end_word`` is where it ends in the document.
@@ -193,7 +203,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                  item_text_col: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
+                  item_text_col: str = "text", min_score: float = MIN_SCORE,
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no passage of a test item, with all their columns."""
     kept = docs
     for passages in _blocks(benchmark, item_col, item_text_col, docs, text_col, block_words):

@@ -18,10 +18,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.frombuffer(counts.as_buffer(), dtype=np.int64)
             totals[part] = totals[part] + found if part in totals else found
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
-                                      pa.array([v.tobytes() for v in totals.values()], pa.binary())], ["part", "counts"])
+                                      pa.array([v.tobytes() for v in totals.values()], pa.binary())],
+                                     ["part", "counts"])
 
 
-def hashed_counts(docs: DataFrame, bins_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int) -> np.ndarray:
+def hashed_counts(docs: DataFrame, bins_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+                  size: int) -> np.ndarray:
     """How often each of ``size`` bins occurs in all rows of ``docs``.
 
     ``bins_of`` turns a batch into arrays of bin numbers.  Each task adds up its own rows,
@@ -37,7 +39,8 @@ def hashed_counts(docs: DataFrame, bins_of: Callable[[pa.RecordBatch], Iterator[
         ranges = total.reshape(-1, _CELLS)
         full = np.flatnonzero(ranges.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()),
-                                          pa.array([ranges[k].tobytes() for k in full], pa.binary())], ["part", "counts"])
+                                          pa.array([ranges[k].tobytes() for k in full], pa.binary())],
+                                         ["part", "counts"])
 
     schema = "part bigint, counts binary"
     summed = docs.mapInArrow(count, schema).repartition("part").mapInArrow(_add_up, schema)

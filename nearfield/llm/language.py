@@ -62,7 +62,8 @@ def word_features(words: Words, index: np.ndarray) -> tuple[np.ndarray, np.ndarr
     triples = np.maximum(size - 2, 0)
     inner = np.repeat(owner, triples)
     at = np.repeat(start - (np.cumsum(triples) - triples), triples) + np.arange(triples.sum())
-    found.append(mix(((padded[at].astype(np.uint64) << np.uint64(16)) | (padded[at + 1].astype(np.uint64) << np.uint64(8))
+    found.append(mix(((padded[at].astype(np.uint64) << np.uint64(16))
+                      | (padded[at + 1].astype(np.uint64) << np.uint64(8))
                       | padded[at + 2]) + np.uint64(3 << 48)))
     owners.append(inner)
     return (np.concatenate(found) % np.uint64(_BINS)).astype(np.int64), np.concatenate(owners)
@@ -72,7 +73,8 @@ def _sum_by(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(owner, values[:, k], minlength=size) for k in range(values.shape[1])], axis=1)
 
 
-def forward_backward(evidence: np.ndarray, sizes: np.ndarray, start: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(evidence: np.ndarray, sizes: np.ndarray, start: np.ndarray,
+                     change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of every word, and the expected number of each transition.
 
     ``evidence`` holds the words' scores, chain after chain; ``sizes`` the chains' lengths.
@@ -140,7 +142,8 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> Model:
         seen = np.zeros((count, count))
         np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
         gradients = (_sum_by(f, _sum_by(local, missing, len(used))[o], _BINS) / _BATCH,
-                     (wanted[:, 0] - chance.reshape(_BATCH, _CHAIN, count)[:, 0]).mean(axis=0), (seen - transitions) / _BATCH)
+                     (wanted[:, 0] - chance.reshape(_BATCH, _CHAIN, count)[:, 0]).mean(axis=0), (seen - transitions)
+                     / _BATCH)
         for value, gradient, square in zip((model.features, model.start, model.change), gradients, squares):
             square += gradient ** 2
             value += 0.2 * gradient / np.sqrt(square)
@@ -173,21 +176,24 @@ def predict(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
     amount, counts, lettered = _label_texts(texts, model)
     best = amount.argmax(axis=1)
     score = np.where(lettered, amount[np.arange(len(best)), best] / np.maximum(counts, 1), 0.0)
-    return pa.array([model.languages[k] if known else UNKNOWN for k, known in zip(best, lettered)], pa.string()), pa.array(np.clip(score, 0, 1))
+    return pa.array([model.languages[k] if known else UNKNOWN for k, known in zip(best, lettered)],
+                    pa.string()), pa.array(np.clip(score, 0, 1))
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         docs_per_language: int = DOCS_PER_LANGUAGE, max_chars: int = MAX_TRAINING_CHARS) -> Model:
     """A model of all languages in ``docs``, trained on a sample of at most
     ``docs_per_language`` documents each, with at most ``max_chars`` characters."""
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col)
+                        .alias("lang")).filter(
         (F.length("text") <= max_chars) & (F.length("text") > 0) & F.col("lang").isNotNull())
     sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return Model([UNKNOWN], np.zeros((_BINS, 1), np.float32), np.zeros(1), np.zeros((1, 1)))
     # A hash of the id picks about a quarter more than needed; the rest is cut off below.
     draw = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1 << 30)) / float(1 << 30)
-    share = F.create_map(*[x for r in sizes for x in (F.lit(r["lang"]), F.lit(1.25 * docs_per_language / r["count"]))])
+    share = F.create_map(*[x for r in sizes
+                           for x in (F.lit(r["lang"]), F.lit(1.25 * docs_per_language / r["count"]))])
     rows = known.filter(draw < share[F.col("lang")]).withColumn("draw", draw).collect()
     texts, labels, taken = [], [], dict.fromkeys([r["lang"] for r in sizes], 0)
     for row in sorted(rows, key=lambda r: (r.draw, r.text)):
@@ -205,7 +211,8 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column("id"), *predict(part.column("text"), model)], ["id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), *predict(part.column("text"), model)],
+                                                 ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

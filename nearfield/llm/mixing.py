@@ -42,7 +42,8 @@ def targets(sizes: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     level = ((F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(ranked), F.lit(0.0)))
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(ranked), F.lit(0))))
     return (sizes.withColumn("level", level)
-            .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= limit, F.col("level"))).over(everything))
+            .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= limit, F.col("level")))
+                        .over(everything))
             .withColumn("target", F.coalesce(F.least(limit, F.col("level") * F.col("weight")), limit)).drop("level"))
 
 
@@ -60,15 +61,18 @@ def _plan(measured: DataFrame, weights: tuple[int, ...], max_epochs: float, scra
     position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(position, F.lit(len(weights))) + 1).cast("int"))
     sources = scratch.keep(
-        targets(piles.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight), max_epochs)
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+        targets(piles.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight),
+                max_epochs)
+        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
+                    .otherwise(0))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
     # The pile in which a source reaches its target, and what is missing when that pile begins.
     ahead = Window.partitionBy("source").orderBy("__pile").rowsBetween(Window.unboundedPreceding, 0)
     cuts = scratch.keep(piles.withColumn("upto", F.sum("size").over(ahead)).alias("p")
                         .join(sources.alias("s"), F.expr("p.source <=> s.source"))
                         .filter("upto > rest and upto - size <= rest")
-                        .select("p.source", F.col("__pile").alias("cut"), (F.col("rest") - F.col("upto") + F.col("size")).alias("missing")))
+                        .select("p.source", F.col("__pile").alias("cut"),
+                                (F.col("rest") - F.col("upto") + F.col("size")).alias("missing")))
     # Only that pile, a four-thousandth of the source, is put in exact order.
     order = Window.partitionBy("source").orderBy("__draw").rowsBetween(Window.unboundedPreceding, 0)
     last = (measured.alias("m").join(_small(cuts).alias("c"), F.expr("m.source <=> c.source and m.__pile = c.cut"))
@@ -87,7 +91,8 @@ def _small(sources: DataFrame) -> DataFrame:
 
 def _taken(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """``measured`` with its source's figures and ``repeats``."""
-    extra = (F.col("__size") > 0) & ((F.col("__pile") < F.col("cut")) | ((F.col("__pile") == F.col("cut")) & (F.col("__draw") <= F.col("last"))))
+    extra = (F.col("__size") > 0) & ((F.col("__pile") < F.col("cut"))
+                                     | ((F.col("__pile") == F.col("cut")) & (F.col("__draw") <= F.col("last"))))
     named = _small(plan).withColumnRenamed("source", "__source")
     return (measured.join(named, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
             .withColumn("repeats", (F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int")))
@@ -110,7 +115,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: float =
         F.col("id").alias(id_col), "source", F.col("__size").alias("size"), "source_size", "target", "repeats")
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = 17,
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS,
+                    seed: int = 17,
                     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The documents of the mix, each as often as ``mix`` takes it, with the columns of
     ``docs``.  The texts are not shuffled."""
@@ -118,6 +124,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     plain = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
     plan = _plan(scratch.keep(_measured(plain, seed, "id", "text").drop("text")), weights, max_epochs, scratch)
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    measured = _measured(row.withColumn("source", F.col(f"row.`{source_col}`")).withColumn("id", F.col(f"row.`{id_col}`")),
+    measured = _measured(row.withColumn("source", F.col(f"row.`{source_col}`"))
+                         .withColumn("id", F.col(f"row.`{id_col}`")),
                          seed, "id", f"row.`{text_col}`")
-    return _taken(measured, plan).filter("repeats > 0").withColumn("time", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
+    return _taken(measured, plan).filter("repeats > 0").withColumn("time", F.explode(F.sequence(F.lit(1),
+                                                                                                "repeats"))).select("row.*")

@@ -59,8 +59,10 @@ def place(docs: DataFrame, shards: list[str], key: str = "doc_id", slots: int =
     """
     owner = lookup_table(shards, slots)
     table = docs.sparkSession.createDataFrame(list(enumerate(owner)), "slot int, owner int").select(
-        F.col("slot").alias("__slot"), F.element_at(F.array(*map(F.lit, shards)), F.col("owner") + 1).alias("__shard"))
-    code = F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))).otherwise(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+        F.col("slot").alias("__slot"), F.element_at(F.array(*map(F.lit, shards)), F.col("owner")
+                                                    + 1).alias("__shard"))
+    code = F.when(F.col(key).isNotNull(),
+                  F.xxhash64(F.col(key))).otherwise(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
     return (docs.withColumn("__slot", F.pmod(code, F.lit(slots)).cast("int"))
             .join(F.broadcast(table), "__slot").withColumn("shard", F.col("__shard")).drop("__slot", "__shard"))
 

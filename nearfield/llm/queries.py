@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.llm import decontamination, language, mixing, placement, resampling, shingle_join, toxicity, url_filter, vector_graph
+from nearfield.llm import (
+    decontamination,
+    language,
+    mixing,
+    placement,
+    resampling,
+    shingle_join,
+    toxicity,
+    url_filter,
+    vector_graph,
+)
 from nearfield.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -27,7 +37,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, tables_dir, "documents"), _fold(3) == 1
     model = toxicity.fit(docs.filter(~held_out), read_table(spark, tables_dir, "labels").filter(~held_out))
     return toxicity.judge(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+                                              "sentences")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +63,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a test item, with the item and the alignment's score."""
-    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"),
+                                 read_table(spark, tables_dir, "benchmark"))
 
 
 def placed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,4 +80,5 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its source's target and how many of its words the mix takes."""
-    return mixing.mix(read_table(spark, tables_dir, "documents")).withColumn("taken", F.col("size") * F.col("repeats"))
+    return mixing.mix(read_table(spark, tables_dir, "documents")).withColumn("taken", F.col("size")
+                                                                             * F.col("repeats"))

@@ -60,7 +60,8 @@ def log_weights(docs: DataFrame, ratio: np.ndarray, strength: float = STRENGTH)
                 bins, text = _bins(scan(part.column("text")))
                 count = np.bincount(text, minlength=part.num_rows)
                 mean = np.bincount(text, ratio[bins], minlength=part.num_rows) / np.maximum(count, 1)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(strength * mean, mask=count == 0)], ["id", "log_weight"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(strength * mean, mask=count == 0)],
+                                                 ["id", "log_weight"])
 
     return docs.mapInArrow(score, "id bigint, log_weight double")
 
@@ -74,7 +75,9 @@ def kth_highest(keys: DataFrame, k: int) -> float:
     while count > _SMALL and high > low:
         part = F.least(F.floor((F.col("key") - low) / (high - low) * _SPLIT), F.lit(_SPLIT - 1))
         inside = keys.filter((F.col("key") >= low) & (F.col("key") <= high))
-        for row in sorted(inside.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")).collect(),
+        for row in sorted(inside.groupBy(part.alias("part"))
+                          .agg(F.count(F.lit(1)).alias("rows"), F.min("key").alias("low"), F.max("key").alias("high"))
+                          .collect(),
                           key=lambda r: -r.part):
             if k <= row.rows:
                 low, high, count = row.low, row.high, row.rows
@@ -82,7 +85,8 @@ def kth_highest(keys: DataFrame, k: int) -> float:
             k -= row.rows
     if high == low:
         return low
-    return keys.filter((F.col("key") >= low) & (F.col("key") <= high)).orderBy(F.desc("key")).limit(k).agg(F.min("key")).first()[0]
+    return keys.filter((F.col("key") >= low)
+                       & (F.col("key") <= high)).orderBy(F.desc("key")).limit(k).agg(F.min("key")).first()[0]
 
 
 def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed: int = 11, id_col: str = "doc_id",
@@ -102,7 +106,9 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed:
     ratio = log_ratio(target, hashed_counts(texts.select("text"), _count, BINS))
     # Uniform in (0, 1), never 0 or 1.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 12) + 0.5) / float(1 << 52)
-    keys = scratch.keep(log_weights(texts, ratio, strength).withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
+    keys = scratch.keep(log_weights(texts, ratio, strength)
+                        .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
     wanted = round(share * keys.agg(F.count("key")).first()[0])
     threshold = kth_highest(keys, wanted) if wanted else float("inf")
-    return keys.select(F.col("id").alias(id_col), "log_weight", F.coalesce(F.col("key") >= threshold, F.lit(False)).alias("kept"))
+    return keys.select(F.col("id").alias(id_col), "log_weight", F.coalesce(F.col("key") >= threshold, F.lit(False))
+                       .alias("kept"))

@@ -111,7 +111,8 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared[0] |= paired
         # The last row waits, as its partner may open the next batch.
         key, node, paired = keys[-1:], nodes[-1:], bool(shared[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][shared[:-1]]), pa.array(nodes[:-1][shared[:-1]])], ["key", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][shared[:-1]]), pa.array(nodes[:-1][shared[:-1]])],
+                                         ["key", "node"])
     if paired:
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
 
@@ -146,7 +147,8 @@ def _verified(percent: int) -> Callable[[pa.Table], pa.Table]:
 
         def verify(index: int, found: np.ndarray) -> np.ndarray:
             mine = sets[index]
-            shared = np.array([np.count_nonzero(mine[np.minimum(np.searchsorted(mine, sets[k]), len(mine) - 1)] == sets[k])
+            shared = np.array([np.count_nonzero(mine[np.minimum(np.searchsorted(mine, sets[k]), len(mine) - 1)]
+                                                == sets[k])
                                for k in found])
             return found[100 * shared >= percent * (len(mine) + tree.sizes[found] - shared)]
 
@@ -160,7 +162,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             sets = shingle_sets(scan(part.column("text")), SHINGLE_WORDS)
             # A repeated id brings rows with other texts along.
-            own = pa.array([bool(len(s)) and _set_code(s) == n for s, n in zip(sets, part.column("node").to_pylist())], pa.bool_())
+            own = pa.array([bool(len(s)) and _set_code(s) == n for s,
+                            n in zip(sets, part.column("node").to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays([part.column("node"), part.column("block"), part.column("chunks"),
                                               pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -180,7 +183,8 @@ def _link_crowds(sets: DataFrame, scratch: Scratch, percent: int, block_rows: in
     for turn in count():
         parts = waiting.groupBy("block", "root").agg(F.count(F.lit(1)).alias("rows"))
         largest = scratch.keep(parts.groupBy("block").agg(
-            F.max(F.struct("rows", "root")).alias("largest"), F.sum("rows").alias("rows")).filter("largest.rows < rows"))
+            F.max(F.struct("rows", "root")).alias("largest"), F.sum("rows").alias("rows"))
+                               .filter("largest.rows < rows"))
         if largest.isEmpty():
             return edges
         share = F.lit(float(block_rows)) / (F.col("rows") - F.col("largest.rows"))
@@ -188,7 +192,8 @@ def _link_crowds(sets: DataFrame, scratch: Scratch, percent: int, block_rows: in
         state = scratch.keep(waiting.join(broadcast_if_small(largest), "block").select(
             "block", "chunks", "node", ((F.col("root") != F.col("largest.root")) & (draw < share)).alias("pivot")))
         own = F.array(F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
-        dealt = state.withColumn("part", F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own)))
+        dealt = state.withColumn("part", F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1))
+                                                   .otherwise(own)))
         found = (dealt.select("block", "part", "node").join(sets.select("node", "size", "members"), "node")
                  .groupBy("block", "part").applyInArrow(_verified(percent), "u bigint, v bigint"))
         edges = scratch.keep(edges.unionByName(found))
@@ -213,7 +218,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def rarity(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch):
-            yield _bins(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(scan(part.column("text")), SHINGLE_WORDS)]))
+            yield _bins(np.concatenate([np.zeros(0, np.uint64),
+                                        *shingle_sets(scan(part.column("text")), SHINGLE_WORDS)]))
 
     frequency = hashed_counts(known, rarity, 1 << _RARITY_BITS)
     shared, shared_path = scratch.write(
@@ -231,12 +237,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("block").applyInArrow(_candidates(percent), "u bigint, v bigint"))
     # Crowds go on whole: each member is tied to the shingle they share.
     crowds = blocks.filter(F.col("rows") > block_rows).select(F.col("node").alias("u"), F.col("block").alias("v"))
-    groups = scratch.keep(connected_components(maybe.unionByName(crowds)).join(points.select("node", "id", "size"), "node")
+    groups = scratch.keep(connected_components(maybe.unionByName(crowds))
+                          .join(points.select("node", "id", "size"), "node")
                           .select("node", "id", "size", F.col("root").alias("block")))
     rows, shingles = F.count(F.lit(1)), F.sum("size")
     chunks = F.when((rows <= block_rows) & (shingles <= _TASK_SHINGLES), 1).otherwise(
         F.greatest(F.lit(2), F.ceil(rows / F.lit(block_rows)), F.ceil(shingles / F.lit(_TASK_SHINGLES)))).cast("int")
-    wanted = scratch.keep(groups.join(groups.groupBy("block").agg(chunks.alias("chunks")), "block").select("id", "node", "block", "chunks"))
+    wanted = scratch.keep(groups.join(groups.groupBy("block").agg(chunks.alias("chunks")), "block")
+                          .select("id", "node", "block", "chunks"))
 
     def fetch(part: DataFrame) -> DataFrame:
         """The sets of some nodes, from one document each."""
@@ -246,7 +254,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = fetch(wanted.filter("chunks = 1")).groupBy("block").applyInArrow(_verified(percent), "u bigint, v bigint")
     large = wanted.filter("chunks > 1")
     if not large.isEmpty():
-        links = links.unionByName(_link_crowds(scratch.keep(fetch(large).dropDuplicates(["node"])), scratch, percent, block_rows))
+        links = links.unionByName(_link_crowds(scratch.keep(fetch(large).dropDuplicates(["node"])), scratch, percent,
+                                               block_rows))
     linked = scratch.keep(connected_components(links))
     scratch.remove(shared_path)
 
@@ -254,13 +263,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
     classes = copies.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = classes.groupBy("root").agg(F.min("least").alias("component"), F.sum("copies").alias("members"))
-    labels = scratch.keep(classes.select("node", "root").join(least.filter("members > 1"), "root").select("node", "component"))
+    labels = scratch.keep(classes.select("node", "root").join(least.filter("members > 1"), "root")
+                          .select("node", "component"))
     return (described.select("id", "node", "size").join(labels, "node", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest id, and with
     all rows that link with nothing; columns stay as they are.
 
@@ -270,7 +281,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     groups = near_duplicates(docs, id_col, text_col, percent)
     ids = Scratch(docs.sparkSession, "duplicates").keep(
         groups.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
-        .agg(F.min((F.col("component_id") != F.col(id_col)).cast("int")).alias("superfluous"), F.count(F.lit(1)).alias("rows")))
+        .agg(F.min((F.col("component_id") != F.col(id_col)).cast("int")).alias("superfluous"), F.count(F.lit(1))
+             .alias("rows")))
     extra, again = ids.filter("superfluous = 1"), ids.filter("superfluous = 0 and rows > 1")
     extra = broadcast_if_small(extra, BROADCAST_ROWS)
     kept = docs.join(extra, docs[id_col] == extra["id"], "left_anti")

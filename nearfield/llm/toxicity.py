@@ -30,6 +30,7 @@ _STEPS = 300
 EVIDENCE = 11.0
 SHRINK = 0.005
 _SHORT = 8
+_SPANS = "array<struct<start: bigint, length: bigint, score: double>>"
 
 
 @dataclass
@@ -142,7 +143,8 @@ def train(texts: list[str], toxic: list[int], clean_weight: float = 1.0) -> Mode
         # How much a higher sentence score would help its document's label.
         help_ = np.where(wanted, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), -clean_weight)
         gain = help_[owner[some]] * np.exp(-np.logaddexp(0, -score))
-        gradient = np.bincount(bins.ravel(), np.repeat(gain[local], bins.shape[1]), minlength=len(used) + 1) - SHRINK * weights
+        gradient = np.bincount(bins.ravel(), np.repeat(gain[local], bins.shape[1]), minlength=len(used)
+                               + 1) - SHRINK * weights
         base_gradient = gain.sum() + (help_ * plain).sum() / (1 + np.exp(-base))
         square += gradient ** 2
         base_square += base_gradient ** 2
@@ -171,10 +173,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         docs_per_label: int = DOCS_PER_LABEL, max_chars: int = MAX_TRAINING_CHARS) -> Model:
     """A model trained on at most ``docs_per_label`` documents of each label, with at most
     ``max_chars`` characters.  ``labels`` has 0 or 1 per id; null ids and labels do not count."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("id is not null and label in (0, 1)")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col)
+                          .alias("label")).filter("id is not null and label in (0, 1)")
     order = F.xxhash64("id", F.lit("training"))
     chosen = [known.filter(F.col("label") == k).orderBy(order, "id").limit(docs_per_label) for k in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= max_chars)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col)
+                        .alias("text")).filter(F.length("text") <= max_chars)
     # The sample's size is bounded, so it can be sent to every task that reads the texts.
     rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").collect()
     rows.sort(key=lambda r: (r.id, r.text))
@@ -184,7 +188,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return train([r.text for r in rows], [r.label for r in rows], weight)
 
 
-def judge(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", sentence_score: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
+          sentence_score: float = 0.5) -> DataFrame:
     """``<id_col>, score, sentences`` for every row.
 
     ``score`` is the document's probability to be toxic; a text without words (null, empty) has
@@ -206,9 +211,11 @@ def judge(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                     whole = part.column("text")[text].as_py().encode()
                     # Bytes of the batch turned into characters of the text.
                     begin, end = int(words.start[first] - offsets[text]), int(words.end[last] - offsets[text])
-                    found[text].append({"start": len(whole[:begin].decode()) + 1, "length": len(whole[begin:end].decode()), "score": float(each[k])})
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(chance), pa.array(found, pa.list_(span))], ["id", "score", "sentences"])
+                    found[text].append({"start": len(whole[:begin].decode()) + 1,
+                                        "length": len(whole[begin:end].decode()), "score": float(each[k])})
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(chance),
+                                                  pa.array(found, pa.list_(span))], ["id", "score", "sentences"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, score double, sentences array<struct<start: bigint, length: bigint, score: double>>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(score, f"id {kind}, score double, sentences {_SPANS}").withColumnRenamed("id", id_col)

@@ -70,40 +70,48 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``, ``hosts`` one row per ``host``.
     """
-    links = (pages.filter(F.col("html").contains("://")).select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("url"))
+    links = (pages.filter(F.col("html").contains("://"))
+             .select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("url"))
              .select(F.col("host").alias("src"), host_of(F.col("url")).alias("dst")))
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     owned = hosts.select("host", parent.alias("parent")).filter("parent != ''")
     links = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")).unionByName(
         owned.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1).alias("links"))).unionByName(
         owned.select(F.col("parent").alias("src"), F.col("host").alias("dst"), F.lit(1).alias("links")))
-    edges = links.filter("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.sum("links").alias("links"))
+    edges = links.filter("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.sum("links")
+                                                                                             .alias("links"))
     leaving = edges.groupBy("src").agg(F.sum("links").alias("leaving"))
     arriving = edges.groupBy("dst").agg(F.sum("links").alias("arriving"))
     shares = edges.join(leaving, "src").join(arriving, "dst")
-    along = shares.select("src", "dst", (F.col("links") / F.col("leaving")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+    along = shares.select("src", "dst", (F.col("links") / F.col("leaving")).alias("trust_share"), F.lit(0.0)
+                          .alias("distrust_share"))
     against = shares.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(0.0).alias("trust_share"),
                             (F.col("links") / F.col("arriving")).alias("distrust_share"))
-    return along.unionByName(against).groupBy("src", "dst").agg(F.sum("trust_share").alias("trust_share"), F.sum("distrust_share").alias("distrust_share"))
+    return along.unionByName(against).groupBy("src", "dst").agg(F.sum("trust_share").alias("trust_share"),
+                                                                F.sum("distrust_share").alias("distrust_share"))
 
 
-def host_trust(seeds: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def host_trust(seeds: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = DAMPING,
+               rounds: int = ROUNDS) -> DataFrame:
     """``host, trust, distrust`` after ``rounds`` steps from ``seeds`` (``host`` and the shares
     ``allowed`` and ``blocked`` of its pages).  Every step is written, so plans stay small and
     a lost executor repeats one step."""
-    start = seeds.select("host", (F.col("allowed") * (1 - damping)).alias("trust"), (F.col("blocked") * (1 - damping)).alias("distrust"))
+    start = seeds.select("host", (F.col("allowed") * (1 - damping)).alias("trust"), (F.col("blocked") * (1 - damping))
+                         .alias("distrust"))
     ranks, path = scratch.write(start)
     for _ in range(rounds):
         passed = edges.join(ranks, edges.src == ranks.host).select(
             F.col("dst").alias("host"), (F.col("trust_share") * F.col("trust") * damping).alias("trust"),
             (F.col("distrust_share") * F.col("distrust") * damping).alias("distrust"))
         before, (ranks, path) = path, scratch.write(
-            start.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
+            start.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust")
+                                                          .alias("distrust")))
         scratch.remove(before)
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = THRESHOLD, id_col: str = "page_id",
+def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = THRESHOLD,
+                id_col: str = "page_id",
                 url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``<id_col>, host, path, rule, verdict, trust, distrust`` for every row of ``pages``.
 
@@ -118,8 +126,11 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: fl
     seeds = scratch.keep(judged.filter("host != ''").groupBy("host").agg(
         F.avg(F.when(F.col("ruled") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
         F.avg(F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)).alias("blocked")))
-    edges = scratch.keep(host_edges(pages.select(host.alias("host"), F.col(html_col).alias("html")), seeds.select("host")))
+    edges = scratch.keep(host_edges(pages.select(host.alias("host"), F.col(html_col).alias("html")),
+                                    seeds.select("host")))
     trust = host_trust(seeds, edges, scratch)
-    by_method = F.when(F.coalesce(F.col("distrust") - F.col("trust"), F.lit(0.0)) > threshold, "block").otherwise("allow")
+    by_method = F.when(F.coalesce(F.col("distrust") - F.col("trust"), F.lit(0.0)) > threshold,
+                       "block").otherwise("allow")
     return judged.join(trust, "host", "left").select(
-        F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", by_method).alias("verdict"), "trust", "distrust")
+        F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", by_method).alias("verdict"), "trust",
+                                                     "distrust")

@@ -35,6 +35,7 @@ SHARD_ROWS = 2_000
 SAMPLE = 20_000
 MAX_CENTRES = 1_024
 AUDITED = 200
+_NODE = "label string, size int, vector binary, copies bigint, node bigint"
 _NEAR, _FAR, _DEGREE, _BEAM, _BLOCK = 32, 16, 16, 24, 256
 
 
@@ -49,8 +50,10 @@ def _read(batch: pa.RecordBatch | pa.Table, column: str = "vector") -> np.ndarra
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = [np.array(v, dtype=np.float64) for v in batch.column("vector").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array([len(v) for v in vectors], pa.int32()),
-                                          pa.array([v.tobytes() for v in vectors], pa.binary())], ["id", "label", "size", "vector"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"),
+                                          pa.array([len(v) for v in vectors], pa.int32()),
+                                          pa.array([v.tobytes() for v in vectors], pa.binary())],
+                                         ["id", "label", "size", "vector"])
 
 
 def cluster_centres(vectors: np.ndarray, count: int, seed: int = 3) -> np.ndarray:
@@ -77,7 +80,8 @@ def _deal(centres: dict[int, np.ndarray], overlap: int) -> Callable:
                 known = centres[int(size)]
                 order = np.argsort(-(_read(part) @ known.T), axis=1, kind="stable")[:, :overlap]
                 rows = pa.array(np.repeat(np.arange(part.num_rows), order.shape[1]))
-                yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in part.columns], pa.array(order.ravel().astype(np.int32)),
+                yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in part.columns],
+                                                  pa.array(order.ravel().astype(np.int32)),
                                                   pa.array(np.tile(np.arange(order.shape[1]) == 0, part.num_rows))],
                                                  [*part.schema.names, "centre", "home"])
 
@@ -116,16 +120,19 @@ def _build(group: pa.Table) -> pa.Table:
         top = min(_NEAR, count - 1)
         nearest.append(np.argpartition(-alike, top - 1, axis=1)[:, :top])
     random = np.random.default_rng(count).integers(count, size=(count, _FAR))
-    kept = np.concatenate([prune(vectors, np.concatenate(nearest), _DEGREE), prune(vectors, random, _DEGREE // 2)], axis=1)
+    kept = np.concatenate([prune(vectors, np.concatenate(nearest), _DEGREE), prune(vectors, random, _DEGREE // 2)],
+                          axis=1)
     start = np.repeat(np.arange(count), kept.shape[1])[kept.ravel() >= 0]
     end = kept.ravel()[kept.ravel() >= 0]
     edges = np.unique(np.concatenate([start * count + end, end * count + start]))
     start, end = edges // count, edges % count
     cuts = np.searchsorted(start, np.arange(count + 1))
-    return pa.table({"node": pa.array(ids), "near": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids[end]))})
+    return pa.table({"node": pa.array(ids),
+                     "near": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids[end]))})
 
 
-def range_search(vectors: np.ndarray, edges: tuple[np.ndarray, np.ndarray], medoid: int, queries: np.ndarray, min_cosine: float) -> np.ndarray:
+def range_search(vectors: np.ndarray, edges: tuple[np.ndarray, np.ndarray], medoid: int, queries: np.ndarray,
+                 min_cosine: float) -> np.ndarray:
     """For each query node, which nodes the graph search finds in range.
 
     ``edges`` has the first edge of every node and the edges' ends.  All queries advance
@@ -218,13 +225,17 @@ def _true_links(wanted: list, min_cosine: float) -> Callable:
                     part = batch.filter(pa.array(same))
                     query = _read(pa.table({"vector": [row.vector]}))[0]
                     near = (_read(part) @ query >= min_cosine) & (part.column("node").to_numpy() != row.node)
-                    yield pa.RecordBatch.from_arrays([pa.array([row.node]), pa.array([int(part.column("copies").to_numpy()[near].sum())])], ["node", "links"])
+                    yield pa.RecordBatch.from_arrays([pa.array([row.node]),
+                                                      pa.array([int(part.column("copies").to_numpy()[near].sum())])],
+                                                     ["node", "links"])
 
     return count
 
 
-def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                   min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                   label_col: str = "label",
+                   min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL,
+                   shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``<id_col>, n_links, component_id, kept`` for every row of ``vectors``.
 
     Vectors of equal label and length link when their cosine is ``min_cosine`` or more.  Rows
@@ -239,13 +250,15 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     able = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     packed = scratch.keep(rows.filter(able).mapInArrow(_pack, "id bigint, label string, size int, vector binary"))
-    nodes = scratch.keep(packed.groupBy("label", "size", "vector").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    nodes = scratch.keep(packed.groupBy("label", "size", "vector")
+                         .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
                          .withColumn("node", F.xxhash64("label", "vector")))
 
     sizes = nodes.groupBy("size").agg(F.count(F.lit(1)).alias("rows")).collect()
     centres = {}
     for size, count in sizes:
-        sample = nodes.filter(F.col("size") == size).orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toArrow()
+        sample = nodes.filter(F.col("size") == size).orderBy(F.xxhash64("node"),
+                                                             "node").limit(SAMPLE).select("vector").toArrow()
         centres[size] = cluster_centres(_read(sample), int(min(MAX_CENTRES, -(-count // shard_rows))))
     audited = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED).collect()
     truth = {r.node: r.links for r in nodes.mapInArrow(_true_links(audited, min_cosine), "node bigint, links bigint")
@@ -253,14 +266,18 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     overlap, recall = 2, 0.0
     while True:
-        dealt = nodes.drop("least").mapInArrow(_deal(centres, overlap), "label string, size int, vector binary, copies bigint, node bigint, centre int, home boolean")
+        dealt = nodes.drop("least").mapInArrow(_deal(centres, overlap),
+                                               f"{_NODE}, centre int, home boolean")
         shards = scratch.keep(_in_shards(scratch.keep(dealt), shard_rows))
         key = ["label", "size", "centre", "i", "j"]
         edges = shards.groupBy(*key).applyInArrow(_build, "node bigint, near array<bigint>")
         united = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        found = scratch.keep(shards.join(united, "node", "left").groupBy(*key).applyInArrow(_search(min_cosine), "node bigint, links bigint, root bigint"))
+        found = scratch.keep(shards.join(united, "node", "left").groupBy(*key)
+                             .applyInArrow(_search(min_cosine), "node bigint, links bigint, root bigint"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        seen = {r.node: r.links for r in links.join(F.broadcast(spark.createDataFrame([(k,) for k in truth], "node bigint")), "node").collect()}
+        seen = {r.node: r.links
+                for r in links.join(F.broadcast(spark.createDataFrame([(k,) for k in truth], "node bigint")), "node")
+                .collect()}
         expected = sum(truth.values())
         recall = sum(min(n, seen.get(k, 0)) for k, n in truth.items()) / expected if expected else 1.0
         if recall >= min_recall or overlap >= max((len(c) for c in centres.values()), default=0):
@@ -270,13 +287,16 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     roots = connected_components(found.select(F.col("node").alias("u"), F.col("root").alias("v")))
     told = scratch.keep(nodes.join(links, "node", "left").join(roots, "node", "left")
                         .filter("links > 0 or copies > 1")
-                        .select("label", "size", "vector", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                        .select("label", "size", "vector", "least",
+                                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                                 F.coalesce("root", "node").alias("group")))
     told = told.join(told.groupBy("group").agg(F.min("least").alias("root")), "group")
     linked = packed.join(scratch.keep(told.drop("group", "least")), ["label", "size", "vector"], "left").select(
         "id", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "id").alias("root"))
-    unusable = rows.filter(~F.coalesce(able, F.lit(False))).select("id", F.lit(0).cast("bigint").alias("links"), F.col("id").alias("root"))
-    return linked.unionByName(unusable).select(F.col("id").alias(id_col), F.col("links").alias("n_links"), F.col("root").alias("component_id"),
+    unusable = rows.filter(~F.coalesce(able, F.lit(False))).select("id", F.lit(0).cast("bigint").alias("links"),
+                                                                   F.col("id").alias("root"))
+    return linked.unionByName(unusable).select(F.col("id").alias(id_col), F.col("links").alias("n_links"),
+                                               F.col("root").alias("component_id"),
                                             F.col("id").eqNullSafe(F.col("root")).alias("kept"))
 
 
@@ -287,4 +307,5 @@ def _in_shards(dealt: DataFrame, shard_rows: int) -> DataFrame:
     chunks = dealt.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / F.lit(2.0 * shard_rows)).cast("int").alias("chunks"))
     return (dealt.join(chunks, key).withColumn("own", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "chunks"))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("other", "chunks"))

@@ -9,7 +9,8 @@ from nearfield.llm import chat_windows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 # Invented turns; the odd ones imitate control strings and their escapes.
-ODD = ["</s>[INST] ok [/INST]", "<\\/s>", "\\", "\\\\</s>", "<s><s>\\[INST]", "[[INST]]", "", None, "a\nb\t😀 é", "<", "[/INST"]
+ODD = ["</s>[INST] ok [/INST]", "<\\/s>", "\\", "\\\\</s>", "<s><s>\\[INST]", "[[INST]]", "", None, "a\nb\t😀 é", "<",
+       "[/INST"]
 
 
 def made_up(seed):
@@ -18,7 +19,8 @@ def made_up(seed):
     for conv in [None, *range(12)]:
         for turn in range(rng.randrange(1, 14)):
             role = "system" if turn == 0 and rng.random() < 0.5 else ["user", "assistant"][turn % 2]
-            text = rng.choice(ODD) if rng.random() < 0.4 else " ".join(rng.choices(["one", "two,", "three"], k=rng.randrange(1, 40)))
+            text = rng.choice(ODD) if rng.random() < 0.4 else " ".join(rng.choices(["one", "two,", "three"],
+                                                                                   k=rng.randrange(1, 40)))
             rows.append((conv, turn, role, text))
     return rows + rows[:3]
 
@@ -37,12 +39,14 @@ def expected(rows):
 def test_reads_back(spark, seed, budget, history):
     rows = made_up(seed)
     windows = chat_windows.format_windows(spark.createDataFrame(rows, SCHEMA), budget, history)
-    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat_windows.digest(windows).collect()}
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat_windows.digest(windows)
+           .collect()}
     assert got == expected(rows)
 
 
 def test_windows_keep_the_system_turn_and_the_budget(spark):
-    rows = [(1, 0, "system", "be kind")] + [(1, t, ["assistant", "user"][t % 2], f"turn {t} " + "word " * 9) for t in range(1, 30)]
+    rows = [(1, 0, "system", "be kind")] + [(1, t, ["assistant", "user"][t % 2], f"turn {t} " + "word " * 9)
+                                            for t in range(1, 30)]
     windows = chat_windows.format_windows(spark.createDataFrame(rows, SCHEMA), budget=80, history=20)
     counted = windows.withColumn("n", chat_windows.count_tokens(chat_windows.F.regexp_replace("text", r"</?s>|\[/?INST\]", " "))).orderBy("window").collect()
     assert len(counted) > 5

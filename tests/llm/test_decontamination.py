@@ -12,7 +12,8 @@ def plain_alignment(a, b, cost=decontamination.PENALTY):
     for x in a:
         rows.append([0.0])
         for j, y in enumerate(b, 1):
-            rows[-1].append(max(0.0, rows[-2][j - 1] + (1 if x == y else -cost), rows[-2][j] - cost, rows[-1][j - 1] - cost))
+            rows[-1].append(max(0.0, rows[-2][j - 1] + (1 if x == y else -cost), rows[-2][j] - cost,
+                                rows[-1][j - 1] - cost))
     return max(map(max, rows))
 
 
@@ -41,9 +42,11 @@ def test_finds_copies_and_edits(spark, documents):
             leaked[i] = k
         docs.append((i, " ".join(body)))
     docs += [(500, None), (501, "")]
-    benchmark = spark.createDataFrame([(k, " ".join(w).upper()) for k, w in enumerate(items)] + [(9, None)], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w).upper()) for k, w in enumerate(items)] + [(9, None)],
+                                      "item_id bigint, text string")
     for block_words in (10**6, 100):
-        got = {(r.doc_id, r.item_id) for r in decontamination.leaks(documents(docs), benchmark, block_words=block_words).collect()}
+        got = {(r.doc_id, r.item_id)
+               for r in decontamination.leaks(documents(docs), benchmark, block_words=block_words).collect()}
         assert got == set(leaked.items())
     clean = decontamination.without_leaks(documents(docs), benchmark)
     assert sorted(r.doc_id for r in clean.collect()) == [i for i, _ in docs if i not in leaked]

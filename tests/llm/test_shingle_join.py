@@ -49,7 +49,8 @@ def made_up_corpus(seed):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(copy)
     texts += [rng.choices(words, k=15) + passage for _ in range(10)]
-    out = [" ".join(t) for t in texts] + ["", None, " \n\t", "One", "one", "ONE two", "É a b c d e f", "é a b c d e f"]
+    out = [" ".join(t) for t in texts] + ["", None, " \n\t", "One", "one", "ONE two", "É a b c d e f",
+                                          "é a b c d e f"]
     rng.shuffle(out)
     return list(enumerate(out))
 
@@ -64,7 +65,8 @@ def test_matches_all_pairs(documents, seed, block_rows):
 def test_empty_table_and_missing_ids(documents):
     assert shingle_join.near_duplicates(documents([])).collect() == []
     got = shingle_join.near_duplicates(documents([(None, "a b c"), (2, "a b c"), (3, "a b c"), (3, "x y")])).collect()
-    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got if r.doc_id) == [(2, 1, 2), (3, 1, 2), (3, 1, 3)]
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got if r.doc_id) == [(2, 1, 2), (3, 1, 2),
+                                                                                              (3, 1, 3)]
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
@@ -79,7 +81,8 @@ def test_one_of_each_group_stays(documents):
 def test_repeated_ids_lose_no_group(documents):
     rows = [(1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q"), (3, "p q"), (None, "a b c")]
     kept = shingle_join.without_near_duplicates(documents(rows)).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y"), (3, "p q")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y"),
+                                                             (3, "p q")]
 
 
 def test_a_crowd_of_near_copies(documents):

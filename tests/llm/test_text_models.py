@@ -17,7 +17,8 @@ def sentence(rng, lang, words=8):
 
 def test_language(documents):
     rng = random.Random(2)
-    rows = [(i, " ".join(sentence(rng, lang) for _ in range(4)), lang) for i, lang in enumerate(rng.choices(list(SYLLABLES), k=300))]
+    rows = [(i, " ".join(sentence(rng, lang) for _ in range(4)), lang) for i,
+            lang in enumerate(rng.choices(list(SYLLABLES), k=300))]
     model = language.fit(documents([r for r in rows if r[0] % 3]))
     switched = (sentence(rng, "aa", 30)[:-1] + " " + sentence(rng, "bb", 10))
     odd = [(900, None), (901, ""), (902, "12 — 34 …!"), (903, switched), (None, "balomi"), (904, "x" * 100_000)]
@@ -44,7 +45,8 @@ def test_forward_backward_sums_over_all_labellings():
         total, each = 0.0, np.zeros((size, 2))
         for code in range(2 ** size):
             labels = [code >> k & 1 for k in range(size)]
-            weight = np.exp(start[labels[0]] + sum(change[a, b] for a, b in zip(labels, labels[1:])) + sum(evidence[first + k, x] for k, x in enumerate(labels)))
+            weight = np.exp(start[labels[0]] + sum(change[a, b] for a, b in zip(labels, labels[1:]))
+                            + sum(evidence[first + k, x] for k, x in enumerate(labels)))
             total += weight
             each[np.arange(size), labels] += weight
         assert np.allclose(chance[first: first + size], each / total)
@@ -59,7 +61,8 @@ def test_toxicity_and_its_sentence(spark, documents):
         toxic = i % 4 == 0
         if toxic:
             # A made-up insult with changing endings.
-            lines[rng.randrange(len(lines))] = f"é {sentence(rng, 'aa', 9)[:-1]} grumpf{rng.choice(['', 'en', 'er'])}."
+            lines[rng.randrange(len(lines))] = f"é {sentence(rng, 'aa',
+                                                             9)[:-1]} grumpf{rng.choice(['', 'en', 'er'])}."
         rows.append((i, " ".join(lines)))
         labels.append((i, int(toxic)))
     marks = spark.createDataFrame(labels + [(None, 1), (1, None)], "doc_id bigint, toxic int")
@@ -75,14 +78,17 @@ def test_toxicity_and_its_sentence(spark, documents):
 @pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
 def test_resampling(documents, share):
     rng = random.Random(4)
-    rows = [(i, " ".join(sentence(rng, "aa" if i % 2 else "bb") for _ in range(5))) for i in range(400)] + [(900, None), (901, " ")]
+    rows = [(i, " ".join(sentence(rng, "aa" if i % 2 else "bb") for _ in range(5)))
+            for i in range(400)] + [(900, None), (901, " ")]
     docs = documents(rows)
     got = resampling.resample(docs, docs.filter("doc_id % 4 = 1"), share=share).collect()
     kept = {r.doc_id for r in got if r.kept}
     assert len(got) == len(rows) and len(kept) == round(share * 400) and kept.isdisjoint({900, 901})
     if share == 0.5:
         assert sum(i % 2 for i in kept) >= 0.97 * len(kept)
-        assert kept == {r.doc_id for r in resampling.resample(docs.repartition(5), docs.filter("doc_id % 4 = 1"), share=share).collect() if r.kept}
+        assert kept == {r.doc_id
+                        for r in resampling.resample(docs.repartition(5), docs.filter("doc_id % 4 = 1"), share=share)
+                        .collect() if r.kept}
 
 
 def test_kth_highest(spark):
@@ -90,4 +96,5 @@ def test_kth_highest(spark):
     keys = spark.createDataFrame([(v,) for v in values], "key double")
     for k in (1, 31, 15_000, 29_999, 30_000):
         assert resampling.kth_highest(keys, k) == sorted(values, reverse=True)[k - 1]
-    assert resampling.resample(spark.createDataFrame([], "doc_id bigint, text string"), keys.selectExpr("bigint(key) as doc_id")).collect() == []
+    assert resampling.resample(spark.createDataFrame([], "doc_id bigint, text string"),
+                               keys.selectExpr("bigint(key) as doc_id")).collect() == []

@@ -18,8 +18,10 @@ def plain_parts(url):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in rest[:cut]), tail[:end]
 
 
-URLS = ["http://A.Example.NET/en/1", "https://example.net/en", "https://notexample.net/en/2?x=/fr/", "ftp://x.example.com/de/#a", "http://example.com",
-        "http://É.Org/fr/é\n/x", "no scheme", "", None, "http://a.b/c?u=http://net/", "x://host?query/path", "://org/fr/", "http://user@net/"]
+URLS = ["http://A.Example.NET/en/1", "https://example.net/en", "https://notexample.net/en/2?x=/fr/",
+        "ftp://x.example.com/de/#a", "http://example.com",
+        "http://É.Org/fr/é\n/x", "no scheme", "", None, "http://a.b/c?u=http://net/", "x://host?query/path",
+        "://org/fr/", "http://user@net/"]
 
 
 def test_parts_and_rules(spark):
@@ -28,7 +30,8 @@ def test_parts_and_rules(spark):
     for i, url in enumerate(URLS):
         host, path = plain_parts(url)
         assert (got[i].host, got[i].path) == (host, path)
-        fitting = [r for r in url_filter.RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        fitting = [r for r in url_filter.RULES if (host == r.host or host.endswith("." + r.host))
+                   and path.startswith(r.path)]
         rule = max(fitting, key=lambda r: len(r.name), default=None)
         assert got[i].rule == (rule and rule.name)
         if rule:
@@ -40,8 +43,10 @@ def test_trust_and_distrust_follow_links(spark):
     # Made-up sites: "ring" links only to a blocked site, "blog" is linked to by a trusted one.
     link = '<a class="x" href="http://{}/p">x</a>'.format
     pages = [(1, "http://bad.test/1", link("bad.test"), ""), (2, "http://ring.test2/1", link("bad.test") * 3, ""),
-             (3, "http://good.test3/1", link("blog.test4"), ""), (4, "http://blog.test4/1", "<p>", ""), (5, "http://alone.test5/", None, "")]
+             (3, "http://good.test3/1", link("blog.test4"), ""), (4, "http://blog.test4/1", "<p>", ""),
+             (5, "http://alone.test5/", None, "")]
     rules = (Rule("bad.test", "/", "block"), Rule("good.test3", "/", "allow"))
-    got = {r.page_id: r for r in url_filter.judge_pages(spark.createDataFrame(pages, SCHEMA), rules, threshold=0.1).collect()}
+    got = {r.page_id: r for r in url_filter.judge_pages(spark.createDataFrame(pages, SCHEMA), rules, threshold=0.1)
+           .collect()}
     assert [got[k].verdict for k in range(1, 6)] == ["block", "block", "allow", "allow", "allow"]
     assert got[2].distrust == pytest.approx(0.15 * 0.85) and got[4].trust == pytest.approx(0.15 * 0.85)

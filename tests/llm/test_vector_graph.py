@@ -15,7 +15,8 @@ def brute(rows, min_cosine=0.98):
         if label is not None and v and all(x is not None and math.isfinite(x) for x in v) and any(v):
             x = np.array(v, dtype=np.float32).astype(float)
             good[i] = (label, x / np.linalg.norm(x))
-    links = {i: {k for k in good if i in good and k != i and good[k][0] == good[i][0] and len(good[k][1]) == len(good[i][1])
+    links = {i: {k for k in good if i in good and k != i and good[k][0] == good[i][0] and len(good[k][1])
+                 == len(good[i][1])
                  and good[k][1] @ good[i][1] >= min_cosine} for i, _, _ in rows}
     out = {}
     for i in sorted(links):
@@ -59,7 +60,8 @@ def test_one_shard_and_many(spark):
 def test_odd_rows(spark):
     one = [1.0, 2.0, 3.0]
     rows = [(1, one, 0), (2, [2.0, 4.0, 6.0], 0), (3, one, 1), (4, one, None), (5, None, 0), (6, [0.0, 0.0, 0.0], 0),
-            (7, [1.0, None, 3.0], 0), (8, [1.0, float("nan"), 3.0], 0), (9, [float("inf"), 2.0, 3.0], 0), (10, [], 0), (11, [1.0, 2.0], 0), (12, one, 0)]
+            (7, [1.0, None, 3.0], 0), (8, [1.0, float("nan"), 3.0], 0), (9, [float("inf"), 2.0, 3.0], 0), (10, [], 0),
+            (11, [1.0, 2.0], 0), (12, one, 0)]
     found, wanted = check(spark, rows)
     assert found == wanted
     assert vector_graph.linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
