@@ -83,10 +83,13 @@ def link_edges(people: DataFrame, sources: DataFrame, radius: float = RADIUS) ->
     return star_edges.unionByName(cell_edges).distinct()
 
 
-def contact_clusters(people: DataFrame, sources: DataFrame, radius: float = RADIUS, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def contact_clusters(people: DataFrame, sources: DataFrame, radius: float = RADIUS,
+                     split_rows: int = SPLIT_ROWS) -> DataFrame:
     """``pid, cluster_id, cluster_size`` for every id in a cluster of two or more ids;
     the cluster id is the cluster's smallest id."""
-    components = Scratch(people.sparkSession, "clusters").keep(connected_components(link_edges(people, sources, radius), split_rows))
+    components = Scratch(people.sparkSession,
+                         "clusters").keep(connected_components(link_edges(people, sources, radius), split_rows))
     sizes = components.groupBy("root").agg(F.count(F.lit(1)).alias("rows")).withColumn("cluster_size", F.col("rows"))
     limit = max(split_rows, components.count() // HOT_SHARE)
-    return join_split(components, sizes, "root", limit).select(F.col("node").alias("pid"), F.col("root").alias("cluster_id"), "cluster_size")
+    return join_split(components, sizes, "root", limit).select(F.col("node").alias("pid"), F.col("root")
+                                                               .alias("cluster_id"), "cluster_size")

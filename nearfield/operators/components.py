@@ -53,7 +53,8 @@ def _large_star(edges: DataFrame, limit: int) -> DataFrame:
 
 def _small_star(edges: DataFrame, limit: int) -> DataFrame:
     lowest = _smallest(edges)
-    moved = join_split(edges, lowest, "u", limit).select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
+    moved = join_split(edges, lowest, "u", limit).select(F.greatest("v", "m").alias("u"), F.least("v", "m")
+                                                         .alias("v"))
     return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).filter("u != v").distinct()
 
 

@@ -69,7 +69,8 @@ def legacy_search(grid: LegacyGrid = LEGACY_GRID) -> Search:
                             for a, b in NEIGHBOUR_OFFSETS])
         out = src.withColumn("_o", F.explode(offsets)).filter(
             ((F.col("_o.dx") >= 0) | (sx >= F.lit(w))) & ((F.col("_o.dy") >= 0) | (sy >= F.lit(w))))
-        return out.withColumn("k0", legacy_cell(sx + F.col("_o.dx"), sy + F.col("_o.dy"), grid)).drop("_o").filter("k0 is not null")
+        return out.withColumn("k0", legacy_cell(sx + F.col("_o.dx"), sy + F.col("_o.dy"),
+                                                grid)).drop("_o").filter("k0 is not null")
 
     return Search(("k0",), person_keys, copies, "legacy")
 
@@ -132,7 +133,8 @@ def slice_plan(people_keyed: DataFrame, copies: DataFrame, keys: tuple[str, ...]
     b = F.greatest(F.lit(1), F.ceil(F.col("c") / rows))
     by_pairs = F.ceil(F.col("p").cast("double") * F.col("c") / F.col("b") / F.lit(float(skew.pairs_per_task)))
     return (counts.withColumn("b", b.cast("int"))
-            .withColumn("a", F.greatest(F.lit(1), F.ceil(F.col("p") / rows), F.least(F.col("p"), by_pairs)).cast("int"))
+            .withColumn("a", F.greatest(F.lit(1), F.ceil(F.col("p") / rows), F.least(F.col("p"), by_pairs))
+                        .cast("int"))
             .filter((F.col("a") > 1) | (F.col("b") > 1)).select(*keys, "a", "b"))
 
 

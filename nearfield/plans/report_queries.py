@@ -18,7 +18,8 @@ CHANGES = "case_changes"
 
 def encounter_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who met an infected person, when and for how long."""
-    return meetings.encounter_episodes(read_table(spark, tables_dir, REPORTS), read_table(spark, tables_dir, "infected"))
+    return meetings.encounter_episodes(read_table(spark, tables_dir, REPORTS),
+                                       read_table(spark, tables_dir, "infected"))
 
 
 _MEETINGS_SQL = """
@@ -48,13 +49,15 @@ def exposure_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_report_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts per source id without and with the reports that arrived over an hour late."""
     late = F.unix_micros("batch_at") - F.unix_micros("seen_at") > 3_600_000_000
-    reports = read_table(spark, tables_dir, REPORTS).select("pid", "x", "y", F.coalesce(late, F.lit(False)).cast("int").alias("late"))
+    reports = read_table(spark, tables_dir, REPORTS).select("pid", "x", "y", F.coalesce(late, F.lit(False))
+                                                            .cast("int").alias("late"))
     sources = read_infected(spark, tables_dir)
     pairs = join_pairs(prepare(reports, sources, exact_search(), people_cols=("late",)), 6.0)
     zeros = sources.select(F.col("pid").alias("source_id"), F.lit(0).alias("one"), F.lit(0).alias("late"))
     sums = (zeros.unionByName(pairs.select("source_id", F.lit(1).alias("one"), "late"))
             .groupBy("source_id").agg(F.sum("one").alias("all_contacts"), F.sum("late").alias("added")))
-    return sums.select("source_id", (F.col("all_contacts") - F.col("added")).alias("on_time_contacts"), "all_contacts", "added")
+    return sums.select("source_id", (F.col("all_contacts") - F.col("added")).alias("on_time_contacts"),
+                       "all_contacts", "added")
 
 
 LATE_REPORT_EFFECT_SQL = """
@@ -78,9 +81,12 @@ def secondary_attack_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     case = F.coalesce((later > 0) & (later <= 14 * 86_400_000_000), F.lit(False))
     # Contacts get their own first report, then are summed per source.
     cases_ = met.join(first.withColumnRenamed("first", "contact_first"), "pid", "left").join(
-        first.select(F.col("pid").alias("source_id"), "first"), "source_id").select("source_id", F.lit(1).alias("one"), case.cast("int").alias("case"))
+        first.select(F.col("pid").alias("source_id"), "first"), "source_id").select("source_id", F.lit(1)
+                                                                                    .alias("one"), case.cast("int")
+                                                                                    .alias("case"))
     zeros = first.select(F.col("pid").alias("source_id"), F.lit(0).alias("one"), F.lit(0).alias("case"))
-    sums = zeros.unionByName(cases_).groupBy("source_id").agg(F.sum("one").alias("contacts"), F.sum("case").alias("secondary_cases"))
+    sums = zeros.unionByName(cases_).groupBy("source_id").agg(F.sum("one").alias("contacts"), F.sum("case")
+                                                              .alias("secondary_cases"))
     return sums.withColumn("attack_rate", F.when(F.col("contacts") > 0, F.col("secondary_cases") / F.col("contacts")))
 
 

@@ -216,7 +216,8 @@ def contact_counts_distinct_sources(spark: SparkSession, tables_dir: str) -> Dat
 
 def legacy_last_row_contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy final counts where an id's last row in a cell overwrites its others."""
-    return contacts.legacy_last_row_contact_counts(read_people(spark, tables_dir), read_infected_in_order(spark, tables_dir), LEGACY_GRID)
+    return contacts.legacy_last_row_contact_counts(read_people(spark, tables_dir),
+                                                   read_infected_in_order(spark, tables_dir), LEGACY_GRID)
 
 
 # --- Exact queries -----------------------------------------------------------

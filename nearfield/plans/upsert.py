@@ -72,7 +72,8 @@ def merge_new_days(people: DataFrame, infected: DataFrame, table_dir: str, radiu
 
 def at_risk_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The at-risk table after merging every day's sources of the infected table."""
-    return merge_new_days(read_people(spark, tables_dir), read_infected_with_time(spark, tables_dir), scratch_path(spark, "at-risk-upsert"))
+    return merge_new_days(read_people(spark, tables_dir), read_infected_with_time(spark, tables_dir),
+                          scratch_path(spark, "at-risk-upsert"))
 
 
 def read_infected_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:

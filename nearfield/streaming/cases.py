@@ -20,7 +20,8 @@ def merge_changes(cases: DataFrame, changes: DataFrame) -> DataFrame:
     return every.groupBy("pid").agg(last).select("pid", "last.*")
 
 
-def start_current_cases(changes_stream: DataFrame, cases_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_current_cases(changes_stream: DataFrame, cases_path: str, checkpoint: str, trigger: dict
+                        | None = None) -> StreamingQuery:
     """Merge each batch of changes (``CHANGES_SCHEMA``) into the table of cases."""
     table = BatchTable(changes_stream.sparkSession, cases_path, _CASES_SCHEMA)
 

@@ -171,7 +171,8 @@ def start_at_risk(sources_stream: DataFrame, side: StaticSide, output_path: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         copies = source_copies(batch, side).filter(F.col(side.search.keys[0]).isNotNull())
-        exposed = static_renamed(side).join(copies, join_condition(side, radius), "left_semi").select("pid").distinct()
+        exposed = static_renamed(side).join(copies, join_condition(side, radius),
+                                            "left_semi").select("pid").distinct()
         table.write(exposed.join(table.read(before=batch_id), "pid", "left_anti"), batch_id)
 
     writer = sources_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -289,7 +290,8 @@ def start_validated_contact_counts(lines_stream: DataFrame, side: StaticSide, co
               .groupBy("source_id").agg(F.coalesce(F.sum("pw"), F.lit(0)).cast("bigint").alias("contacts")))
     t = trigger or {"availableNow": True}
     q_counts = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-                .foreachBatch(_keep_current(_counts_table(lines_stream.sparkSession, counts_path), "source_id")).trigger(**t).start())
+                .foreachBatch(_keep_current(_counts_table(lines_stream.sparkSession, counts_path), "source_id"))
+                .trigger(**t).start())
     bad = lines_stream.select(F.lit(input_name).alias("input"), "line",
                               bad_line_reason(F.col("line")).alias("reason")).filter(F.col("reason").isNotNull())
     q_bad = (bad.writeStream.outputMode("append").format("parquet")

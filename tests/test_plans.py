@@ -124,7 +124,8 @@ def test_per_cell_dedup_needs_no_shuffle_of_its_own(spark, tables):
 def test_alerts_split_a_crowd_of_reports(spark, small_skew_thresholds):
     from nearfield.streaming.contacts import prepare_static_sources, report_alerts
 
-    reports = spark.range(3000).selectExpr("id AS pid", "IF(id % 3 = 0, 41D, id % 600) AS x", "IF(id % 3 = 0, 41D, id % 590) AS y",
+    reports = spark.range(3000).selectExpr("id AS pid", "IF(id % 3 = 0, 41D, id % 600) AS x",
+                                           "IF(id % 3 = 0, 41D, id % 590) AS y",
                                            "CAST(NULL AS TIMESTAMP) AS seen_at").repartition(16)
     sources = spark.range(400).selectExpr("id AS pid", "CAST(id AS DOUBLE) AS x", "CAST(id AS DOUBLE) AS y")
     alerts = report_alerts(reports, prepare_static_sources(sources))
@@ -143,7 +144,8 @@ def test_every_crowded_cell_is_split(spark):
     copies = search.copies(finite_sources(people.limit(1)))
     plan = slice_plan(keyed, copies, search.keys, SkewPolicy(rows_per_task=2))
     assert plan.count() == 20_000 and {r["a"] for r in plan.select("a").distinct().collect()} == {2}
-    crowd = slice_plan(keyed.limit(1000).selectExpr("0L AS k0", "0L AS k1"), copies, search.keys, SkewPolicy(pairs_per_task=10))
+    crowd = slice_plan(keyed.limit(1000).selectExpr("0L AS k0", "0L AS k1"), copies, search.keys,
+                       SkewPolicy(pairs_per_task=10))
     assert crowd.filter("k0 = 0 and k1 = 0").first()["a"] == 100
 
 
@@ -154,6 +156,7 @@ def test_a_hot_node_is_spread_over_tasks(spark, small_skew_thresholds):
 
     edges = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, 7L, id) AS u", "id AS v")
     lookup = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("rows"))
-    joined = join_split(edges, lookup, "u", max(SPLIT_ROWS, 1_500_000 // HOT_SHARE)).withColumn("task", F.spark_partition_id())
+    joined = join_split(edges, lookup, "u",
+                        max(SPLIT_ROWS, 1_500_000 // HOT_SHARE)).withColumn("task", F.spark_partition_id())
     hot = joined.filter("u = 7").groupBy("task").count().collect()
     assert sum(r["count"] for r in hot) == 500_001 and len(hot) > 1

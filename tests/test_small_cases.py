@@ -134,7 +134,8 @@ def test_last_row_rule_on_the_smallest_tables(spark, data_dir):
 def test_last_row_is_taken_in_file_order(spark, points, fresh_dir):
     # Spark reads the larger second file first; its row is still the last one.
     points([(100, 102, 101)]).coalesce(1).write.parquet(fresh_dir + "/a")
-    points([(200 + i, 5000 + i, 5000) for i in range(20_000)] + [(100, 103, 103)]).coalesce(1).write.parquet(fresh_dir + "/b")
+    points([(200 + i, 5000 + i, 5000) for i in range(20_000)]
+           + [(100, 103, 103)]).coalesce(1).write.parquet(fresh_dir + "/b")
     import glob
     import os
 
@@ -157,4 +158,5 @@ def test_very_large_coordinates(points):
         assert 6 in ids(contacts.at_risk(points(far), points(sources), grid=grid))
     assert [r["cell"] for r in assign_cells(points(far[1:3])).collect()] == [None, None]
     clusters = contact_clusters(points(far), points(sources[:6])).collect()
-    assert sorted((r["pid"], r["cluster_id"]) for r in clusters) == sorted([(p, p) for p, _, _ in far] + [(100 + p, p) for p, _, _ in far])
+    assert sorted((r["pid"], r["cluster_id"]) for r in clusters) == sorted([(p, p) for p, _, _ in far]
+                                                                           + [(100 + p, p) for p, _, _ in far])

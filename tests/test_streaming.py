@@ -184,7 +184,8 @@ def test_streams_without_contacts_or_sources(spark, points, fresh_dir):
         folder = f"{fresh_dir}/{name}"
         far.coalesce(1).write.parquet(f"{folder}/people.parquet")
         spark.createDataFrame(sources, INFECTED_SCHEMA).coalesce(1).write.parquet(f"{folder}/infected.parquet")
-        for query in (streaming_queries.streaming_at_risk, streaming_queries.streaming_exposure_alerts, upsert.at_risk_upsert):
+        for query in (streaming_queries.streaming_at_risk, streaming_queries.streaming_exposure_alerts,
+                      upsert.at_risk_upsert):
             assert query(spark, folder).collect() == []
         got = streaming_queries.streaming_contact_counts(spark, folder).collect()
         assert [tuple(r) for r in got] == [(100, 0)][:len(sources)]

@@ -45,7 +45,8 @@ def test_all_days_in_one_run(spark, points, fresh_dir):
 
 def test_days_in_separate_runs(spark, points, fresh_dir):
     people, table = points(PEOPLE), fresh_dir + "/table"
-    days = [infected_df(spark).filter(c) for c in ("day(reported_at) = 5", "reported_at is null", "day(reported_at) in (2, 3)")]
+    days = [infected_df(spark).filter(c)
+            for c in ("day(reported_at) = 5", "reported_at is null", "day(reported_at) in (2, 3)")]
     upsert.merge_new_days(people, days[0], table)
     upsert.merge_new_days(people, days[1], table)
     partial = rows(upsert.merge_new_days(people, days[1].unionByName(days[0]), table))
@@ -74,7 +75,8 @@ def test_utc_day_ignores_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        df = spark.createDataFrame([(datetime.datetime(2026, 2, 3, 23, 30, tzinfo=datetime.timezone.utc),)], "t TIMESTAMP")
+        df = spark.createDataFrame([(datetime.datetime(2026, 2, 3, 23, 30, tzinfo=datetime.timezone.utc),)],
+                                   "t TIMESTAMP")
         assert df.select(utc_day(F.col("t")).alias("d")).collect()[0]["d"] == datetime.date(2026, 2, 3)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
