@@ -24,8 +24,10 @@ from nearfield.llm.words import Words, scan, sequence_codes, slices
 from nearfield.session import Scratch
 
 BINS = 1 << 16
-STRENGTH = 20.0
-SHARE = 0.8
+STRENGTH = 100.0
+# The default sample is as large as the number of documents that weigh no less than all but
+# this part of further target documents, to which the model was not fitted.
+ODD_TARGETS = 0.01
 # Target documents that the target model is fitted to, at most.
 TARGET_DOCS = 20_000
 _SPLIT = 4_096
@@ -89,26 +91,31 @@ def kth_highest(keys: DataFrame, k: int) -> float:
                        & (F.col("key") <= high)).orderBy(F.desc("key")).limit(k).agg(F.min("key")).first()[0]
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float = SHARE, seed: int = 11, id_col: str = "doc_id",
+def resample(docs: DataFrame, target_ids: DataFrame, share: float | None = None, seed: int = 11, id_col: str = "doc_id",
              text_col: str = "text", target_docs: int = TARGET_DOCS, strength: float = STRENGTH) -> DataFrame:
     """``<id_col>, log_weight, kept`` for every row of ``docs``; ``kept`` marks the sample, which
-    holds ``share`` of the documents that have words.
+    holds ``share`` of the documents that have words (default: see ``ODD_TARGETS``).
 
     ``target_ids`` names the documents of the target corpus in column ``id_col``; a sample of at
     most ``target_docs`` of them is used.  Texts without words have no weight and are never kept.
-    Rows alike in id and text share their fate.
+    Rows alike in id and text share their fate.  Without target documents the default sample is empty.
     """
     scratch = Scratch(docs.sparkSession, "resample")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = (target_ids.select(F.col(id_col).cast("bigint").alias("id")).filter("id is not null").distinct()
               .orderBy(F.xxhash64("id", F.lit("target")), "id").limit(target_docs))
-    target = hashed_counts(texts.join(F.broadcast(chosen), "id").select("text"), _count, BINS)
+    fitted = F.pmod(F.xxhash64("id", F.lit("fitted")), F.lit(4)) > 0 if share is None else F.lit(True)
+    target = hashed_counts(texts.join(F.broadcast(chosen.filter(fitted)), "id").select("text"), _count, BINS)
     ratio = log_ratio(target, hashed_counts(texts.select("text"), _count, BINS))
     # Uniform in (0, 1), never 0 or 1.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 12) + 0.5) / float(1 << 52)
     keys = scratch.keep(log_weights(texts, ratio, strength)
                         .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
-    wanted = round(share * keys.agg(F.count("key")).first()[0])
+    if share is None:
+        least = keys.join(F.broadcast(chosen.filter(~fitted)), "id").agg(F.percentile_approx("log_weight", ODD_TARGETS, 10_000)).first()[0]
+        wanted = keys.filter(F.col("log_weight") >= F.lit(least)).count() if least is not None else 0
+    else:
+        wanted = round(share * keys.agg(F.count("key")).first()[0])
     threshold = kth_highest(keys, wanted) if wanted else float("inf")
     return keys.select(F.col("id").alias(id_col), "log_weight", F.coalesce(F.col("key") >= threshold, F.lit(False))
                        .alias("kept"))

@@ -91,6 +91,13 @@ def test_resampling(documents, share):
                         .collect() if r.kept}
 
 
+def test_default_sample_keeps_what_looks_like_the_target(documents):
+    rng = random.Random(5)
+    docs = documents([(i, " ".join(sentence(rng, "bb" if i % 5 == 0 else "aa") for _ in range(8))) for i in range(500)])
+    kept = {r.doc_id for r in resampling.resample(docs, docs.filter("doc_id % 5 = 1")).collect() if r.kept}
+    assert len(kept) >= 380 and sum(i % 5 == 0 for i in kept) <= 2
+
+
 def test_kth_highest(spark):
     values = [float(x % 1000) for x in range(30_000)]
     keys = spark.createDataFrame([(v,) for v in values], "key double")
