@@ -39,21 +39,27 @@ def join_split(big: DataFrame, lookup: DataFrame, key: str, limit: int) -> DataF
     return dealt.join(copies, [key, "part"]).drop("part")
 
 
+def _lookup(edges: DataFrame, lookup: DataFrame, total: int, limit: int) -> DataFrame:
+    """``edges`` joined to ``lookup`` by ``u``; among ``total`` edges up to ``limit`` no node needs
+    splitting."""
+    return edges.join(lookup.drop("rows"), "u") if total <= limit else join_split(edges, lookup, "u", limit)
+
+
 def _smallest(edges: DataFrame) -> DataFrame:
     """``u, m, rows``: the smallest of a node and its neighbours, and its edge count."""
     return edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("rows")).select(
         "u", F.least("m", "u").alias("m"), "rows")
 
 
-def _large_star(edges: DataFrame, limit: int) -> DataFrame:
+def _large_star(edges: DataFrame, total: int, limit: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    joined = join_split(both.filter("v > u"), _smallest(both), "u", limit)
+    joined = _lookup(both.filter("v > u"), _smallest(both), total, limit)
     return joined.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame, limit: int) -> DataFrame:
+def _small_star(edges: DataFrame, total: int, limit: int) -> DataFrame:
     lowest = _smallest(edges)
-    moved = join_split(edges, lowest, "u", limit).select(F.greatest("v", "m").alias("u"), F.least("v", "m")
+    moved = _lookup(edges, lowest, total, limit).select(F.greatest("v", "m").alias("u"), F.least("v", "m")
                                                          .alias("v"))
     return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).filter("u != v").distinct()
 
@@ -79,9 +85,11 @@ def connected_components(edges: DataFrame, split_rows: int = SPLIT_ROWS) -> Data
         F.col("u") != F.col("v"))
     current, path = scratch.write(oriented.distinct())
     if _tangled(current):
-        limit = max(split_rows, current.count() // HOT_SHARE)
+        # Rounds never add edges.
+        total = current.count()
+        limit = max(split_rows, total // HOT_SHARE)
         while True:
-            following, next_path = scratch.write(_small_star(_large_star(current, limit), limit))
+            following, next_path = scratch.write(_small_star(_large_star(current, total, limit), total, limit))
             scratch.remove(path)
             current, path = following, next_path
             if not _tangled(current):
