@@ -1,13 +1,13 @@
 """Find passages of test items in training documents, edited copies included.
 
-1. Every test item is cut into passages of at most ``PASSAGE_WORDS`` words.  Its word
-   triples are counted in the whole corpus, and the rarer half of each passage's triples
-   become its seeds: a common phrase starts no comparison, while a passage that leaked
-   into very many documents still has seeds.
-2. Documents that hold a seed are compared with its passage around the place of the seed,
-   by Smith-Waterman alignment over words: a match scores 1, a differing, missing or
-   added word costs ``PENALTY``.  The score is the best alignment's sum over the passage's
-   length, 1 for an exact copy.
+1. Every test item is cut into passages of at most ``PASSAGE_WORDS`` words.  All its pairs
+   of neighbouring words are seeds, common ones too: in a heavily edited copy they may be
+   all that is left.  Only a copy with a word added after nearly every word holds none.
+2. Around each seed in a document, the words that occur in the passage at all give an upper
+   bound of the score.  Places whose bound is too low are left out, which loses nothing.
+3. The others are compared with the passage by Smith-Waterman alignment over words: a match
+   scores 1, a differing, missing or added word costs ``PENALTY``.  The score is the best
+   alignment's sum over the passage's length, 1 for an exact copy.
 
 The test items are taken in blocks of bounded size, each sent to all tasks in turn; the
 documents are never shuffled.
@@ -22,16 +22,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearfield.llm.histograms import hashed_counts
 from nearfield.llm.words import Words, scan, sequence_codes, slices
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+# Shorter passages are not searched for.
+MIN_WORDS = 3
 PASSAGE_WORDS = 128
 PENALTY = 0.5
 MIN_SCORE = 0.5
 # Words of test items that are sent to the tasks at once.
 BLOCK_WORDS = 1_000_000
 _CELLS = 4_000_000
+# Passages mark their words in a table of so many bits of the word code.
+_MARK_BITS = 10
+
+
+def _mark(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
 
 
 class Passages:
@@ -41,16 +48,17 @@ class Passages:
         parts = [(item, codes[k: k + PASSAGE_WORDS]) for item, codes in items
                  for k in range(0, len(codes), PASSAGE_WORDS)]
         # A short rest joins the alignment of its neighbour's document anyway and has no triples of its own.
-        parts = [(item, codes) for item, codes in parts if len(codes) >= SEED_WORDS]
+        parts = [(item, codes) for item, codes in parts if len(codes) >= MIN_WORDS]
         self.items = np.array([item for item, _ in parts], dtype=np.int64)
         self.codes = [codes for _, codes in parts]
+        self.sizes = np.array([len(codes) for codes in self.codes], dtype=np.int64)
+        self.marks = np.zeros((len(parts), 1 << _MARK_BITS), dtype=bool)
+        for marks, codes in zip(self.marks, self.codes):
+            marks[_mark(codes)] = True
         runs = [sequence_codes(codes, SEED_WORDS) for codes in self.codes]
         self.owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs]) if runs else np.zeros(0, np.int64)
         self.at = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.zeros(0, np.int64)
         self.seeds = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.owner, self.at = self.seeds[order], self.owner[order], self.at[order]
         self.known = np.zeros(1 << 16, dtype=bool)
@@ -64,17 +72,6 @@ class Passages:
         hit[hit] = self.seeds[first[hit]] == runs[where[hit]]
         return where[hit], first[hit]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep the rarer half of each passage's seeds; ``counts`` has the corpus count of
-        each seed at the first place where it stands in ``seeds``."""
-        counts = counts[np.searchsorted(self.seeds, self.seeds)]
-        order = np.lexsort((self.seeds, counts, self.owner))
-        sizes = np.bincount(self.owner, minlength=len(self.codes))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = np.sort(order[rank < (np.repeat(sizes, sizes) + 1) // 2])
-        self.seeds, self.owner, self.at = self.seeds[kept], self.owner[kept], self.at[kept]
-        self._sort()
-
 
 def align(passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman over rows of word codes (0 fills up short rows and matches nothing):
@@ -98,47 +95,82 @@ def align(passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.nda
     return best, end
 
 
-def _compare(words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, passage, score and end word of each place where a seed was found."""
+def _windows(places: np.ndarray, words: Words, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the window of each place begins, its word numbers, and which of them are in it."""
+    doc, own, part = places
+    sizes = passages.sizes[own]
+    # A copy can have as many added words as the passage has words, before the seed or after it.
+    begin = words.first[doc] + (part - 1) * sizes
+    index = begin[:, None] + np.arange(4 * sizes.max())
+    end = np.minimum(words.first[doc + 1], begin + 4 * sizes)
+    valid = (index >= words.first[doc][:, None]) & (index < end[:, None])
+    return begin, np.clip(index, 0, len(words.code) - 1), valid
+
+
+def _places(words: Words, passages: Passages, min_score: float) -> np.ndarray:
+    """Text, passage and stretch of the text, in passage lengths, where an alignment can
+    reach ``min_score``."""
     runs = sequence_codes(words.code, SEED_WORDS)
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     at, seed = passages.found(runs)
     inside = text[at] == text[at + SEED_WORDS - 1]
     at, seed = at[inside], seed[inside]
-    # A seed may lead to several passages.
+    # A seed may lead to several passages; they are taken in pieces of bounded size.
     many = np.searchsorted(passages.seeds, passages.seeds[seed], side="right") - seed
-    at, seed = np.repeat(at, many), np.repeat(seed, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many,
-                                                                                              many)
-    sizes = np.array([len(c) for c in passages.codes], dtype=np.int64)
-    owner = passages.owner[seed]
-    stretch = (at - words.first[text[at]] - passages.at[seed]) // sizes[owner] if len(at) else at
-    places = np.unique(np.stack([text[at], owner, stretch]), axis=1) if len(at) else np.zeros((3, 0), np.int64)
-    places = places[:, np.argsort(sizes[places[1]], kind="stable")]
+    before = np.cumsum(many) - many
+    marks = _mark(words.code)
+    kept = [np.zeros((3, 0), np.int64)]
+    for lo in range(0, int(many.sum()), _CELLS // 4):
+        pair = np.arange(lo, min(lo + _CELLS // 4, int(many.sum())))
+        hit = np.searchsorted(before, pair, side="right") - 1
+        which = seed[hit] + pair - before[hit]
+        owner, start = passages.owner[which], at[hit]
+        stretch = (start - words.first[text[start]] - passages.at[which]) // passages.sizes[owner]
+        places = _distinct(np.stack([text[start], owner, stretch]))
+        places = places[:, np.argsort(passages.sizes[places[1]], kind="stable")]
+        step = _CELLS // (4 * PASSAGE_WORDS)
+        for k in range(0, places.shape[1], step):
+            some = places[:, k: k + step]
+            _, index, valid = _windows(some, words, passages)
+            known = passages.marks[some[1][:, None], marks[index]] & valid
+            # No alignment beats the best stretch in which every known word matches.
+            total = np.cumsum(np.where(known, np.float32(1), np.float32(-PENALTY)), axis=1)
+            lowest = np.minimum(np.minimum.accumulate(total, axis=1), 0)
+            bound = (total - lowest).max(axis=1)
+            kept.append(some[:, bound >= min_score * passages.sizes[some[1]] - 1e-6])
+    return _distinct(np.concatenate(kept, axis=1))
+
+
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places = places[:, np.lexsort(places)]
+    new = np.ones(places.shape[1], dtype=bool)
+    new[1:] = (places[:, 1:] != places[:, :-1]).any(axis=0)
+    return places[:, new]
+
+
+def _compare(words: Words, passages: Passages,
+             min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, passage, score and end word of each alignment that reaches ``min_score``."""
+    places = _places(words, passages, min_score)
+    places = places[:, np.argsort(passages.sizes[places[1]], kind="stable")]
     score, end = np.zeros(places.shape[1]), np.zeros(places.shape[1], np.int64)
-    lo = 0
-    while lo < places.shape[1]:
-        # A batch has the width of its longest passage; the batch shrinks as passages grow.
-        hi = lo + max(1, _CELLS // (4 * PASSAGE_WORDS * 8))
-        doc, own, part = places[:, lo:hi]
-        longest = int(sizes[own].max())
-        begin = words.first[doc] + part * sizes[own] - sizes[own] // 2
-        length = 3 * sizes[own]
-        index = begin[:, None] + np.arange(3 * longest)
-        valid = (index >= words.first[doc][:, None]) & (index < np.minimum(words.first[doc + 1], begin
-                                                                           + length)[:, None])
-        windows = np.where(valid, words.code[np.clip(index, 0, len(words.code) - 1)], np.uint64(0))
-        wanted = np.zeros((len(own), longest), dtype=np.uint64)
-        for k, o in enumerate(own):
-            wanted[k, :sizes[o]] = passages.codes[o]
-        best, last = align(wanted, windows)
-        score[lo:hi], end[lo:hi] = best / sizes[own], begin + last - words.first[doc]
-        lo = hi
-    return places[0], places[1], score, end
-
-
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame, doc_text: str,
-            block_words: int) -> Iterator[Passages]:
-    """The test items in blocks that fit a task's memory, each with its rare seeds."""
+    # A batch has the width of its longest passage.
+    step = max(1, _CELLS // (4 * PASSAGE_WORDS * 8))
+    for lo in range(0, places.shape[1], step):
+        some = places[:, lo: lo + step]
+        sizes = passages.sizes[some[1]]
+        begin, index, valid = _windows(some, words, passages)
+        wanted = np.zeros((len(sizes), int(sizes.max())), dtype=np.uint64)
+        for k, o in enumerate(some[1]):
+            wanted[k, :sizes[k]] = passages.codes[o]
+        best, last = align(wanted, np.where(valid, words.code[index], np.uint64(0)))
+        score[lo: lo + step], end[lo: lo + step] = best / sizes, begin + last - words.first[some[0]]
+    kept = score >= min_score
+    return places[0][kept], places[1][kept], score[kept], end[kept]
+
+
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_words: int) -> Iterator[Passages]:
+    """The test items in blocks that fit a task's memory."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,14 +192,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, docs: DataFrame,
         passages = Passages([(-1 if r.item is None else r.item,
                               np.maximum(np.frombuffer(r.codes, dtype=np.uint64), 1))
                              for r in sorted(rows, key=lambda r: (r.item is None, r.item or 0, r.codes))])
-
-        def bins(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for part in slices(batch):
-                yield passages.found(sequence_codes(scan(part.column("text")).code, SEED_WORDS))[1]
-
         if len(passages.seeds):
-            passages.keep_rare(hashed_counts(docs.select(F.col(doc_text).cast("string").alias("text")), bins,
-                                             len(passages.seeds)))
             yield passages
 
 
@@ -175,12 +200,10 @@ def _leaks(passages: Passages, min_score: float) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, passage, score, end = _compare(scan(part.column("text")), passages)
-                kept = score >= min_score
-                item = passages.items[passage[kept]]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[kept])), pa.array(item),
-                                                  pa.array(score[kept]),
-                                                  pa.array(end[kept] + 1)], ["id", "item", "score", "end_word"])
+                text, passage, score, end = _compare(scan(part.column("text")), passages, min_score)
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)),
+                                                  pa.array(passages.items[passage]), pa.array(score),
+                                                  pa.array(end + 1)], ["id", "item", "score", "end_word"])
 
     return find
 
@@ -191,12 +214,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """``<id_col>, <item_col>, score, end_word``: one row for each document and test item whose
     best alignment scores ``min_score`` or more; ``end_word`` is where it ends in the document.
 
-    Items of fewer than three words have no seeds and are not searched for; null texts hold
+    Items of fewer than ``MIN_WORDS`` words are not searched for; null texts hold
     nothing.  Items without an id are reported as item -1.  Repeated rows give one row.
     """
     found = docs.sparkSession.createDataFrame([], "id bigint, item bigint, score double, end_word bigint")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    for passages in _blocks(benchmark, item_col, item_text_col, docs, text_col, block_words):
+    for passages in _blocks(benchmark, item_col, item_text_col, block_words):
         found = found.unionByName(texts.mapInArrow(_leaks(passages, min_score), found.schema))
     return found.groupBy("id", "item").agg(F.max(F.struct("score", "end_word")).alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "best.score", "best.end_word")
@@ -207,14 +230,14 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no passage of a test item, with all their columns."""
     kept = docs
-    for passages in _blocks(benchmark, item_col, item_text_col, docs, text_col, block_words):
+    for passages in _blocks(benchmark, item_col, item_text_col, block_words):
 
         def clean(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, text_col):
-                    text, _, score, _ = _compare(scan(part.column(text_col)), passages)
+                    text = _compare(scan(part.column(text_col)), passages, min_score)[0]
                     mask = np.ones(part.num_rows, dtype=bool)
-                    mask[text[score >= min_score]] = False
+                    mask[text] = False
                     yield part.filter(pa.array(mask))
 
         kept = kept.mapInArrow(clean, docs.schema)

@@ -52,6 +52,26 @@ def test_finds_copies_and_edits(spark, documents):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i, _ in docs if i not in leaked]
 
 
+def test_finds_heavily_edited_copies(spark, documents):
+    # Made-up items and copies: every fifth or fourth word is replaced, or a third of the words at random places.
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(500)]
+    items = [rng.choices(words, k=n) for n in (15, 24, 40, 59) * 5]
+    docs, wanted = [], set()
+    for k, item in enumerate(items):
+        size = len(item)
+        for places in (range(4, size, 5), range(3, size, 4), rng.sample(range(size), size // 3)):
+            copy = [f"new{at}" if at in places else word for at, word in enumerate(item)]
+            body = rng.choices(words, k=100)
+            body[50:50] = copy
+            if plain_alignment(item, body) >= decontamination.MIN_SCORE * size:
+                wanted.add((len(docs), k))
+            docs.append((len(docs), " ".join(body)))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.leaks(documents(docs), benchmark).collect()}
+    assert len(wanted) > 40 and got == wanted
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.leaks(documents([(1, "a b c d")]), none).collect() == []
