@@ -1,13 +1,15 @@
 """Find passages of test items in training documents, edited copies included.
 
-1. Every test item is cut into passages of at most ``PASSAGE_WORDS`` words.  All its pairs
-   of neighbouring words are seeds, common ones too: in a heavily edited copy they may be
-   all that is left.  Only a copy with a word added after nearly every word holds none.
+1. Every test item is cut into passages of about equal length, at most ``PASSAGE_WORDS``
+   words, so that no short rest is judged on its own.  All its pairs of neighbouring words
+   are seeds, common ones too: in a heavily edited copy they may be all that is left.  Only
+   a copy with a word added after nearly every word holds none.
 2. Around each seed in a document, the words that occur in the passage at all give an upper
    bound of the score.  Places whose bound is too low are left out, which loses nothing.
 3. The others are compared with the passage by Smith-Waterman alignment over words: a match
    scores 1, a differing, missing or added word costs ``PENALTY``.  The score is the best
-   alignment's sum over the passage's length, 1 for an exact copy.
+   alignment's sum over the passage's length, 1 for an exact copy.  The sum itself must
+   reach ``MIN_WORDS``: a few words in a row occur in clean documents too.
 
 The test items are taken in blocks of bounded size, each sent to all tasks in turn; the
 documents are never shuffled.
@@ -25,8 +27,7 @@ from pyspark.sql import functions as F
 from nearfield.llm.words import Words, scan, sequence_codes, slices
 
 SEED_WORDS = 2
-# Shorter passages are not searched for.
-MIN_WORDS = 3
+MIN_WORDS = 6
 PASSAGE_WORDS = 128
 PENALTY = 0.5
 MIN_SCORE = 0.5
@@ -45,10 +46,8 @@ class Passages:
     """A block of test items: the words of each passage and the seeds that lead to it."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
-        parts = [(item, codes[k: k + PASSAGE_WORDS]) for item, codes in items
-                 for k in range(0, len(codes), PASSAGE_WORDS)]
-        # A short rest joins the alignment of its neighbour's document anyway and has no triples of its own.
-        parts = [(item, codes) for item, codes in parts if len(codes) >= MIN_WORDS]
+        parts = [(item, part) for item, codes in items if len(codes) >= MIN_WORDS
+                 for part in np.array_split(codes, -(-len(codes) // PASSAGE_WORDS))]
         self.items = np.array([item for item, _ in parts], dtype=np.int64)
         self.codes = [codes for _, codes in parts]
         self.sizes = np.array([len(codes) for codes in self.codes], dtype=np.int64)
@@ -137,7 +136,7 @@ def _places(words: Words, passages: Passages, min_score: float) -> np.ndarray:
             total = np.cumsum(np.where(known, np.float32(1), np.float32(-PENALTY)), axis=1)
             lowest = np.minimum(np.minimum.accumulate(total, axis=1), 0)
             bound = (total - lowest).max(axis=1)
-            kept.append(some[:, bound >= min_score * passages.sizes[some[1]] - 1e-6])
+            kept.append(some[:, bound >= np.maximum(min_score * passages.sizes[some[1]] - 1e-6, MIN_WORDS)])
     return _distinct(np.concatenate(kept, axis=1))
 
 
@@ -154,6 +153,7 @@ def _compare(words: Words, passages: Passages,
     places = _places(words, passages, min_score)
     places = places[:, np.argsort(passages.sizes[places[1]], kind="stable")]
     score, end = np.zeros(places.shape[1]), np.zeros(places.shape[1], np.int64)
+    enough = np.zeros(places.shape[1], dtype=bool)
     # A batch has the width of its longest passage.
     step = max(1, _CELLS // (4 * PASSAGE_WORDS * 8))
     for lo in range(0, places.shape[1], step):
@@ -165,7 +165,8 @@ def _compare(words: Words, passages: Passages,
             wanted[k, :sizes[k]] = passages.codes[o]
         best, last = align(wanted, np.where(valid, words.code[index], np.uint64(0)))
         score[lo: lo + step], end[lo: lo + step] = best / sizes, begin + last - words.first[some[0]]
-    kept = score >= min_score
+        enough[lo: lo + step] = best >= MIN_WORDS
+    kept = enough & (score >= min_score)
     return places[0][kept], places[1][kept], score[kept], end[kept]
 
 
@@ -214,8 +215,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """``<id_col>, <item_col>, score, end_word``: one row for each document and test item whose
     best alignment scores ``min_score`` or more; ``end_word`` is where it ends in the document.
 
-    Items of fewer than ``MIN_WORDS`` words are not searched for; null texts hold
-    nothing.  Items without an id are reported as item -1.  Repeated rows give one row.
+    Items of fewer than ``MIN_WORDS`` words cannot be told from common phrases and are not
+    searched for; null texts hold nothing.  Items without an id are reported as item -1.
+    Repeated rows give one row.
     """
     found = docs.sparkSession.createDataFrame([], "id bigint, item bigint, score double, end_word bigint")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))

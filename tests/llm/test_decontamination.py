@@ -72,6 +72,18 @@ def test_finds_heavily_edited_copies(spark, documents):
     assert len(wanted) > 40 and got == wanted
 
 
+def test_few_common_words_are_no_leak(spark, documents):
+    # Made-up items: one just longer than a passage, and short ones.
+    long = [f"w{k}" for k in range(decontamination.PASSAGE_WORDS)] + ["at", "the", "end"]
+    items = [" ".join(long), "at the end", "at the end of it all", "one two three four five six"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = documents([(1, "we met at the end of the road"), (2, "so " + " ".join(long) + " it was"),
+                      (3, "count one two three four five six and stop"), (4, " ".join(long[70:]))])
+    got = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert got == {(2, 0), (3, 3), (4, 0)}
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.leaks(documents([(1, "a b c d")]), none).collect() == []
