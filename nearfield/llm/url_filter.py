@@ -1,10 +1,11 @@
 """Judge URLs by rules and, where no rule fits, by their host's place in the link graph.
 
 A rule names a host and the start of a path and fits that host and all its subdomains;
-the longest fitting rule decides.  Hosts with allowed pages are trusted, hosts with
-blocked pages are not.  Trust flows along links, as in personalised PageRank: who is
-linked to by trusted hosts gains trust.  Distrust flows against them: who links to
-distrusted hosts gains distrust.  A host whose distrust exceeds its trust by the threshold
+the longest fitting rule decides.  Hosts with allowed pages are trusted, hosts whose pages
+are mostly blocked are distrusted.  Trust flows along links, as in personalised PageRank: who is
+linked to by trusted hosts gains trust.  Distrust flows against them: a host gains distrust
+by the share of its links that lead to distrusted hosts, however many others link there.
+A host whose distrust exceeds its trust by the threshold
 is blocked.
 
 Host edges are the links between pages of different hosts, and edges both ways between a
@@ -37,7 +38,8 @@ RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("
          Rule("org", "/fr/", "allow"))
 DAMPING = 0.85
 ROUNDS = 20
-THRESHOLD = 0.5
+# A host that links only to distrusted hosts has a distrust of (1 - DAMPING) * DAMPING, about 0.13.
+THRESHOLD = 0.09
 # Links with a scheme and a host; relative links stay on their own host.
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(\w+://[^\s"'>]+)"""
 
@@ -65,8 +67,8 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[C
 
 def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """``src, dst, trust_share, distrust_share``: what part of its trust and of its distrust
-    host ``src`` passes on to ``dst``.  Trust is dealt over the links that leave a host,
-    distrust over those that arrive.
+    host ``src`` passes on to ``dst``.  Trust is dealt over the links that leave ``src``;
+    of distrust ``dst`` takes the share of its own links that lead to ``src``.
 
     ``pages`` has ``host`` and ``html``, ``hosts`` one row per ``host``.
     """
@@ -81,12 +83,10 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     edges = links.filter("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.sum("links")
                                                                                              .alias("links"))
     leaving = edges.groupBy("src").agg(F.sum("links").alias("leaving"))
-    arriving = edges.groupBy("dst").agg(F.sum("links").alias("arriving"))
-    shares = edges.join(leaving, "src").join(arriving, "dst")
-    along = shares.select("src", "dst", (F.col("links") / F.col("leaving")).alias("trust_share"), F.lit(0.0)
-                          .alias("distrust_share"))
+    shares = edges.join(leaving, "src").select("src", "dst", (F.col("links") / F.col("leaving")).alias("share"))
+    along = shares.select("src", "dst", F.col("share").alias("trust_share"), F.lit(0.0).alias("distrust_share"))
     against = shares.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(0.0).alias("trust_share"),
-                            (F.col("links") / F.col("arriving")).alias("distrust_share"))
+                            F.col("share").alias("distrust_share"))
     return along.unionByName(against).groupBy("src", "dst").agg(F.sum("trust_share").alias("trust_share"),
                                                                 F.sum("distrust_share").alias("distrust_share"))
 
@@ -94,18 +94,21 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 def host_trust(seeds: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = DAMPING,
                rounds: int = ROUNDS) -> DataFrame:
     """``host, trust, distrust`` after ``rounds`` steps from ``seeds`` (``host`` and the shares
-    ``allowed`` and ``blocked`` of its pages).  Every step is written, so plans stay small and
-    a lost executor repeats one step."""
-    start = seeds.select("host", (F.col("allowed") * (1 - damping)).alias("trust"), (F.col("blocked") * (1 - damping))
-                         .alias("distrust"))
-    ranks, path = scratch.write(start)
+    ``allowed`` and ``blocked`` of its pages).  Hosts with more than half their pages blocked
+    keep the distrust they start with, so it does not build up between a host and its parent
+    domain.  Every step is written, so plans stay small and a lost executor repeats one step."""
+    start = seeds.select("host", (F.col("allowed") * (1 - damping)).alias("trust"),
+                         F.when(F.col("blocked") > 0.5, 1 - damping).otherwise(0.0).alias("distrust"))
+    start = start.withColumn("fixed", F.col("distrust"))
+    ranks, path = scratch.write(start.drop("fixed"))
     for _ in range(rounds):
         passed = edges.join(ranks, edges.src == ranks.host).select(
             F.col("dst").alias("host"), (F.col("trust_share") * F.col("trust") * damping).alias("trust"),
-            (F.col("distrust_share") * F.col("distrust") * damping).alias("distrust"))
+            (F.col("distrust_share") * F.col("distrust") * damping).alias("distrust"), F.lit(0.0).alias("fixed"))
         before, (ranks, path) = path, scratch.write(
-            start.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust")
-                                                          .alias("distrust")))
+            start.unionByName(passed).groupBy("host").agg(
+                F.sum("trust").alias("trust"),
+                F.when(F.max("fixed") > 0, F.max("fixed")).otherwise(F.sum("distrust")).alias("distrust")))
         scratch.remove(before)
     return ranks
 

@@ -50,3 +50,18 @@ def test_trust_and_distrust_follow_links(spark):
            .collect()}
     assert [got[k].verdict for k in range(1, 6)] == ["block", "block", "allow", "allow", "allow"]
     assert got[2].distrust == pytest.approx(0.15 * 0.85) and got[4].trust == pytest.approx(0.15 * 0.85)
+
+
+def test_default_threshold_blocks_by_links(spark):
+    # Made-up sites: three link only to a blocked site, one of them from a subdomain; "news" links there and elsewhere;
+    # "shop" has one blocked page of four, and "fan" links only to it.
+    link = '<a href="http://{}/p">x</a>'.format
+    pages = [("http://bad.test/1", ""), ("http://ring.test2/1", link("bad.test")),
+             ("http://ring.test3/1", link("bad.test")), ("http://www.ring.test4/1", link("bad.test")),
+             ("http://news.test5/1", link("bad.test") + link("shop.test6") * 2), ("http://shop.test6/de/1", ""),
+             ("http://shop.test6/1", ""), ("http://shop.test6/2", ""), ("http://shop.test6/3", ""),
+             ("http://fan.test7/1", link("shop.test6"))]
+    rules = (Rule("bad.test", "/", "block"), Rule("shop.test6", "/de/", "block"))
+    table = spark.createDataFrame([(i, url, html, "") for i, (url, html) in enumerate(pages)], SCHEMA)
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(table, rules).collect()}
+    assert [i for i in sorted(got) if got[i] == "block"] == [0, 1, 2, 3, 5]
