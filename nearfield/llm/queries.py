@@ -68,8 +68,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def placed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's shard."""
-    return placement.place(read_table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars"), SHARDS)
+    """Every document, with all its columns, and its shard."""
+    return placement.place(read_table(spark, tables_dir, "documents"), SHARDS)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

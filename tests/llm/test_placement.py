@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from nearfield.llm import placement
+from nearfield.llm import placement, queries
 
 
 def test_table_is_even_and_stable():
@@ -30,3 +30,11 @@ def test_place_and_write(spark, documents, fresh_dir):
     back = spark.read.parquet(fresh_dir + "/out")
     assert sorted(map(str, back.select(placed.columns).collect())) == sorted(map(str, rows))
     assert placement.place(documents([]), ["a"]).collect() == []
+
+
+def test_whole_documents_are_placed(spark, documents, tmp_path):
+    docs = documents([(1, "some text", "en", "web"), (2, None, None, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.placed_documents(spark, str(tmp_path))
+    assert placed.columns == [*docs.columns, "shard"]
+    assert sorted(placed.drop("shard").collect()) == sorted(docs.collect())
