@@ -9,8 +9,9 @@
 4. Each node is searched for in its home shard: greedily from the shard's medoid and its own
    edges, then on from every node in range until no new one turns up.  Found pairs are
    verified in double precision.
-5. The result is audited: a sample of nodes is compared with all others, and if too few of
-   their links were found, the work is repeated with more overlap.
+5. The result is audited: nodes are drawn and compared with all others until enough of them
+   have links.  If too few of these were found, in all or for the average node, the work is
+   repeated with more overlap.
 
 A shard above ``SHARD_ROWS`` is cut into chunks, and each two chunks meet in a task of their
 own, so a crowd of near-copies never meets in one task.
@@ -31,10 +32,13 @@ from nearfield.session import Scratch
 MIN_COSINE = 0.98
 MIN_RECALL = 0.95
 SHARD_ROWS = 2_000
-# Bounds: vectors that the centres are fitted to, centres, and nodes in the audit.
+# Bounds: vectors that the centres are fitted to, centres, nodes that the audit compares at
+# once, such blocks, and nodes with links that are enough.
 SAMPLE = 20_000
 MAX_CENTRES = 1_024
 AUDITED = 200
+AUDIT_BLOCKS = 10
+ENOUGH_LINKED = 50
 _NODE = "label string, size int, vector binary, copies bigint, node bigint"
 _NEAR, _FAR, _DEGREE, _BEAM, _BLOCK = 32, 16, 16, 24, 256
 
@@ -232,6 +236,26 @@ def _true_links(wanted: list, min_cosine: float) -> Callable:
     return count
 
 
+def audited_links(nodes: DataFrame, min_cosine: float) -> dict[int, int]:
+    """True link counts of randomly drawn nodes, in blocks until enough nodes have links."""
+    drawn = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED * AUDIT_BLOCKS).collect()
+    truth: dict[int, int] = {}
+    for lo in range(0, len(drawn), AUDITED):
+        counted = nodes.mapInArrow(_true_links(drawn[lo: lo + AUDITED], min_cosine), "node bigint, links bigint")
+        truth |= {r.node: r.links for r in counted.groupBy("node").agg(F.sum("links").alias("links")).collect()}
+        if sum(n > 0 for n in truth.values()) >= ENOUGH_LINKED:
+            break
+    return truth
+
+
+def recalls(truth: dict[int, int], seen: dict[int, int]) -> tuple[float, float]:
+    """The found share of all true links, and the average of each linked node's found share."""
+    found = {k: min(n, seen.get(k, 0)) for k, n in truth.items() if n}
+    if not found:
+        return 1.0, 1.0
+    return sum(found.values()) / sum(truth.values()), sum(n / truth[k] for k, n in found.items()) / len(found)
+
+
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                    label_col: str = "label",
                    min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL,
@@ -260,11 +284,9 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         sample = nodes.filter(F.col("size") == size).orderBy(F.xxhash64("node"),
                                                              "node").limit(SAMPLE).select("vector").toArrow()
         centres[size] = cluster_centres(_read(sample), int(min(MAX_CENTRES, -(-count // shard_rows))))
-    audited = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED).collect()
-    truth = {r.node: r.links for r in nodes.mapInArrow(_true_links(audited, min_cosine), "node bigint, links bigint")
-             .groupBy("node").agg(F.sum("links").alias("links")).collect()}
+    truth = audited_links(nodes, min_cosine)
 
-    overlap, recall = 2, 0.0
+    overlap = 2
     while True:
         dealt = nodes.drop("least").mapInArrow(_deal(centres, overlap),
                                                f"{_NODE}, centre int, home boolean")
@@ -278,9 +300,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         seen = {r.node: r.links
                 for r in links.join(F.broadcast(spark.createDataFrame([(k,) for k in truth], "node bigint")), "node")
                 .collect()}
-        expected = sum(truth.values())
-        recall = sum(min(n, seen.get(k, 0)) for k, n in truth.items()) / expected if expected else 1.0
-        if recall >= min_recall or overlap >= max((len(c) for c in centres.values()), default=0):
+        if min(recalls(truth, seen)) >= min_recall or overlap >= max((len(c) for c in centres.values()), default=0):
             break
         overlap *= 2
 

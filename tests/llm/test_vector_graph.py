@@ -65,3 +65,18 @@ def test_odd_rows(spark):
     found, wanted = check(spark, rows)
     assert found == wanted
     assert vector_graph.linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_audit_draws_until_nodes_have_links(spark, monkeypatch):
+    # Made-up vectors: 60 lone ones and one pair.
+    monkeypatch.setattr(vector_graph, "AUDITED", 10)
+    vectors = np.vstack([np.eye(61), np.eye(61)[:1] + 0.001])
+    rows = [("a", 61, bytearray(v.tobytes()), 1, k) for k, v in enumerate(vectors)]
+    nodes = spark.createDataFrame(rows, "label string, size int, vector binary, copies bigint, node bigint")
+    truth = vector_graph.audited_links(nodes, 0.98)
+    assert {k: n for k, n in truth.items() if n} == {0: 1, 61: 1}
+
+
+def test_small_groups_count_beside_a_crowd():
+    truth = {0: 1000, 1: 1, 2: 1, 3: 0}
+    assert vector_graph.recalls(truth, {0: 1000}) == (1000 / 1002, 1 / 3)
