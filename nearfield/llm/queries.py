@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from nearfield.llm import (
     placement,
     resampling,
     shingle_join,
+    token_alignment,
     toxicity,
     url_filter,
     vector_graph,
@@ -82,3 +85,11 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its source's target and how many of its words the mix takes."""
     return mixing.mix(read_table(spark, tables_dir, "documents")).withColumn("taken", F.col("size")
                                                                              * F.col("repeats"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece tokenizer line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(read_table(spark, tables_dir, "documents"),
+                                           os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
