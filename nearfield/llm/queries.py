@@ -11,6 +11,7 @@ from nearfield.llm import (
     decontamination,
     language,
     mixing,
+    personal_data,
     placement,
     resampling,
     shingle_join,
@@ -93,3 +94,10 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     return token_alignment.align_documents(read_table(spark, tables_dir, "documents"),
                                            os.path.join(folder, "byte_bpe_50k.json"),
                                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: what the strict rules find, counted and hashed, and
+    all spans with those that the model adds."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.digest(personal_data.find(docs, personal_data.fit(docs)))
