@@ -138,7 +138,7 @@ def slice_plan(people_keyed: DataFrame, copies: DataFrame, keys: tuple[str, ...]
             .filter((F.col("a") > 1) | (F.col("b") > 1)).select(*keys, "a", "b"))
 
 
-def _deal(df: DataFrame, plan: DataFrame | None, keys: tuple[str, ...], own: str, other: str,
+def deal(df: DataFrame, plan: DataFrame | None, keys: tuple[str, ...], own: str, other: str,
           nonce_cols: list[str]) -> DataFrame:
     """Give each row its slice on its own side and replicate it to every slice of the
     other side.  Cells that are not in ``plan`` keep slice 0 on both sides."""
@@ -186,8 +186,8 @@ def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
         return Sides(p.withColumn("pw", F.lit(1).cast("bigint")), c.withColumn("sw", F.lit(1).cast("bigint")),
                      keys, search)
     plan = broadcast_if_small(Scratch(people.sparkSession, "slices").keep(slice_plan(p, c, keys, skew)))
-    p = _deal(p, plan, keys, "a", "b", ["px", "py"])
-    c = _deal(c, plan, keys, "b", "a", ["sx", "sy"])
+    p = deal(p, plan, keys, "a", "b", ["px", "py"])
+    c = deal(c, plan, keys, "b", "a", ["sx", "sy"])
     join_keys = (*keys, "si", "sj")
     # One shuffle per side, by the join key; identical rows merge in place after it
     # (a crowded cell is already split, so no task merges more than its slice) and

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.operators import meetings
+from nearfield.operators import hotspots, last_seen, meetings, region
 from nearfield.operators.contacts import contact_counts
 from nearfield.operators.join import exact_search, join_pairs, prepare
 from nearfield.session import Scratch, scratch_path
 from nearfield.sources.tables import read_infected, read_people, read_table, watch_pattern
 from nearfield.streaming import cases, contacts
+from nearfield.streaming.meetings import start_meetings
 
 REPORTS = "position_reports"
 CHANGES = "case_changes"
@@ -138,3 +139,78 @@ WHERE isfinite(x) AND isfinite(y) AND epoch_us(batch_at) - epoch_us(seen_at) BET
     AND sqrt((r.x - s.x) * (r.x - s.x) + (r.y - s.y) * (r.y - s.y)) < 6)
 GROUP BY 1
 """
+
+
+def encounter_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when meetings with infected people cluster."""
+    return hotspots.encounter_hotspots(read_table(spark, tables_dir, REPORTS), read_table(spark, tables_dir, "infected"))
+
+
+ENCOUNTER_HOTSPOTS_SQL = """
+WITH RECURSIVE r AS (SELECT pid, x, y, seen_at, min(arrival_no) AS id, pid IN (SELECT pid FROM infected) AS source
+  FROM position_reports WHERE isfinite(x) AND isfinite(y) AND seen_at IS NOT NULL GROUP BY pid, x, y, seen_at),
+near AS MATERIALIZED (SELECT a.id AS a, b.id AS b, a.pid <> b.pid AND (a.source OR b.source) AS meeting
+  FROM r a JOIN r b ON b.x > a.x - 6.001 AND b.x < a.x + 6.001 AND a.id <> b.id
+  WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 6
+    AND abs(epoch_us(a.seen_at) - epoch_us(b.seen_at)) <= 900000000),
+points AS MATERIALIZED (SELECT DISTINCT a AS id FROM near WHERE meeting),
+links AS MATERIALIZED (SELECT a, b FROM near WHERE a IN (FROM points) AND b IN (FROM points)),
+dense AS MATERIALIZED (SELECT a AS id FROM links GROUP BY a HAVING count(*) >= 5),
+reached AS (SELECT id AS root, id FROM dense
+  UNION SELECT root, b FROM reached JOIN links ON a = id WHERE b IN (FROM dense) AND b > root),
+cores AS MATERIALIZED (SELECT id, min(root) AS hotspot_id FROM reached GROUP BY id),
+members AS (SELECT hotspot_id, id FROM cores UNION SELECT hotspot_id, b FROM cores JOIN links ON a = id WHERE b NOT IN (FROM dense))
+SELECT hotspot_id, avg(x) AS x, avg(y) AS y, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS points,
+  count(DISTINCT pid) AS people
+FROM members JOIN r USING (id) GROUP BY hotspot_id
+"""
+
+
+def position_at_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each infected person was last seen before the case was reported."""
+    return last_seen.position_at_report(read_table(spark, tables_dir, "infected"), read_table(spark, tables_dir, REPORTS))
+
+
+POSITION_AT_REPORT_SQL = """
+WITH i AS (SELECT row_number() OVER () AS row, pid, reported_at FROM infected),
+found AS (SELECT i.row, r.* FROM i JOIN position_reports r ON r.pid = i.pid AND r.seen_at <= i.reported_at
+  WHERE isfinite(x) AND isfinite(y) QUALIFY row_number() OVER (PARTITION BY i.row ORDER BY seen_at DESC, arrival_no DESC) = 1)
+SELECT i.pid AS source_id, reported_at, arrival_no, seen_at, x, y FROM i LEFT JOIN found USING (row)
+"""
+
+
+CITY_CENTRE = region.Area(200, 400, 200, 400)
+
+
+def region_contacts(spark: SparkSession, tables_dir: str, area: region.Area = CITY_CENTRE) -> DataFrame:
+    """Who was in an area, when, and how often close to an infected person."""
+    store = scratch_path(spark, "reports-by-place")
+    region.store_by_place(read_table(spark, tables_dir, REPORTS), store)
+    return region.region_contacts(region.reports_in(spark, store, area), read_infected(spark, tables_dir))
+
+
+REGION_CONTACTS_SQL = """
+WITH r AS (SELECT * FROM position_reports WHERE x >= 200 AND x < 400 AND y >= 200 AND y < 400),
+n AS (SELECT r.pid, count(*) AS contacts FROM r JOIN infected s ON s.x > r.x - 6.001 AND s.x < r.x + 6.001
+  WHERE isfinite(s.x) AND isfinite(s.y) AND sqrt((r.x - s.x) * (r.x - s.x) + (r.y - s.y) * (r.y - s.y)) < 6 GROUP BY r.pid)
+SELECT pid, count(*) AS reports, min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at, coalesce(any_value(contacts), 0) AS contacts
+FROM r LEFT JOIN n USING (pid) GROUP BY pid
+"""
+
+
+def streaming_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meeting with an infected person, written as soon as both reports have streamed in."""
+    work = scratch_path(spark, "meetings")
+    reports = spark.readStream.schema(contacts.REPORTS_SCHEMA).parquet(watch_pattern(tables_dir, REPORTS))
+    start_meetings(reports, read_infected(spark, tables_dir), f"{work}/met", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/met")
+
+
+STREAMING_MEETINGS_SQL = """
+WITH r AS (SELECT *, pid IN (SELECT pid FROM infected) AS source FROM position_reports
+  WHERE isfinite(x) AND isfinite(y) AND epoch_us(batch_at) - epoch_us(seen_at) BETWEEN 0 AND 72 * 3600000000)
+SELECT a.pid AS source_id, a.arrival_no AS source_arrival_no, b.pid, b.arrival_no, greatest(a.seen_at, b.seen_at) AS met_at
+FROM r a JOIN r b ON b.x > a.x - 6.001 AND b.x < a.x + 6.001 AND a.pid <> b.pid
+WHERE a.source AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 6
+  AND abs(epoch_us(a.seen_at) - epoch_us(b.seen_at)) <= 900000000
+"""
