@@ -2,8 +2,8 @@
 
 A pyramid of cells is searched from the top: cells double in width from level to level, down to
 small ones, and only cells with people or sources exist.  Each cell with people keeps the cells
-that may hold its nearest source: those whose nearest edge is no farther than the farthest edge
-of the best one.  One level down, both are replaced by the cells inside them and the test is
+that may hold its nearest source: those that begin no farther away than the best one ends, by
+the bounds of the points in them.  One level down, both are replaced by the cells inside them and the test is
 repeated, so the ring that is searched fits each cell: narrow beside a source, wide in empty
 country.  At the bottom people meet the sources of the few cells that are left.
 
@@ -19,44 +19,39 @@ from nearfield.functions.geometry import cell_index, distance, finite_position
 from nearfield.session import Scratch
 
 # Width of the smallest cells.
-CELL = 16.0
-# Each level joins this many times as wide cells, as a power of two.
-_STEP = 2
-_OUTERMOST = 1 << 61
+CELL = 32.0
+# At the top of the pyramid each cell with people looks at this many cells with sources at most.
+START_CELLS = 256
+_BOX = [(f"{c}{end}", c, find) for c in ("x", "y") for end, find in (("0", F.min), ("1", F.max))]
 
 
-def _up(cell: str, bits: int) -> Column:
-    return F.call_function("shiftright", F.col(cell), F.lit(bits))
+def _up(cell: str, levels: int) -> Column:
+    return F.call_function("shiftright", F.col(cell), F.lit(levels))
 
 
-def _level(cells: DataFrame, side: str, bits: int) -> DataFrame:
-    """The cells ``bits`` levels up, with the cells above them as ``up_<side>x, up_<side>y``."""
-    return (cells.select(*[_up(c, bits).alias(f"{side}{c}") for c in ("x", "y")]).distinct()
-            .select("*", *[_up(f"{side}{c}", _STEP).alias(f"up_{side}{c}") for c in ("x", "y")]))
+def _cells(points: DataFrame) -> DataFrame:
+    """The smallest cells that hold points, with the bounds ``x0, x1, y0, y1`` of these."""
+    return points.groupBy("x", "y").agg(*[find(f"at_{c}").alias(name) for name, c, find in _BOX])
 
 
-def _gaps(bits: int) -> tuple[Column, Column]:
-    """The least and the greatest distance between a point of the people's cell and one of the
-    sources' cell, with a margin for rounded edges."""
-    near, far, size = F.lit(0.0), F.lit(0.0), CELL * (1 << bits)
-    for c in ("x", "y"):
-        p, s = F.col(f"p{c}").cast("double"), F.col(f"s{c}").cast("double")
-        apart, margin = F.abs(p - s), (F.abs(p) + F.abs(s) + 1) * 1e-15
-        # The outermost cells have no outer edge.
-        edge = (_OUTERMOST >> bits) - 1
-        open_ = (F.abs(p) >= edge) | (F.abs(s) >= edge)
-        low = F.when(open_, 0.0).otherwise(F.greatest(apart - 1 - margin, F.lit(0.0)) * size)
-        high = F.when(open_, float("inf")).otherwise((apart + 1 + margin) * size)
-        near, far = near + low * low, far + high * high
-    return near, far
+def _level(cells: DataFrame, side: str, levels: int) -> DataFrame:
+    """The cells some levels up, with the cells above them as ``up_<side>x, up_<side>y``."""
+    upper = cells.groupBy(_up("x", levels).alias(f"{side}x"), _up("y", levels).alias(f"{side}y")).agg(
+        *[find(name).alias(f"{side}{name}") for name, _, find in _BOX])
+    return upper.select("*", *[_up(f"{side}{c}", 1).alias(f"up_{side}{c}") for c in ("x", "y")])
 
 
-def _possible(pairs: DataFrame, bits: int) -> DataFrame:
-    """Of each people's cell the sources' cells that may hold its nearest source."""
-    near, far = _gaps(bits)
+def _possible(pairs: DataFrame) -> DataFrame:
+    """Of each cell with people the cells with sources that may hold a nearest source."""
+    near, far = F.lit(0.0), F.lit(0.0)
+    for c in ("x", "y"):
+        ahead, behind = F.col(f"p{c}0") - F.col(f"s{c}1"), F.col(f"s{c}0") - F.col(f"p{c}1")
+        low = F.greatest(ahead, behind, F.lit(0.0))
+        high = F.greatest(F.abs(F.col(f"p{c}1") - F.col(f"s{c}0")), F.abs(F.col(f"s{c}1") - F.col(f"p{c}0")))
+        near, far = near + low * low, far + high * high
     best = F.min("far").over(Window.partitionBy("px", "py"))
-    return (pairs.withColumn("near", near).withColumn("far", far).withColumn("best", best)
-            .filter("near <= best").select("px", "py", "sx", "sy"))
+    return (pairs.select("px", "py", "sx", "sy", near.alias("near"), far.alias("far")).withColumn("best", best)
+            .filter(F.col("near") <= F.col("best") * (1 + 1e-12)).select("px", "py", "sx", "sy"))
 
 
 def nearest_source(people: DataFrame, sources: DataFrame) -> DataFrame:
@@ -70,22 +65,24 @@ def nearest_source(people: DataFrame, sources: DataFrame) -> DataFrame:
     # Of sources at one position only the smallest id can be the answer.
     whom = celled(people).distinct()
     where = celled(sources).groupBy("at_x", "at_y", "x", "y").agg(F.min("pid").alias("pid"))
-    cells = {"p": scratch.keep(whom.select("x", "y").distinct()), "s": scratch.keep(where.select("x", "y").distinct())}
-    widest = (cells["p"].unionByName(cells["s"])
-              .agg(F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("most")).first().most or 0)
-    # At the top the four cells around the origin hold everything.
-    bits = -(-int(widest).bit_length() // _STEP) * _STEP
-    quarters = F.array(*[F.struct(F.lit(i).cast("bigint").alias("sx"), F.lit(j).cast("bigint").alias("sy"))
-                         for i in (-1, 0) for j in (-1, 0)])
-    top = _level(cells["p"], "p", bits).select("px", "py", F.explode(quarters).alias("s")).select("px", "py", "s.*")
-    left = _possible(top.join(_level(cells["s"], "s", bits), ["sx", "sy"]), bits)
-    left, path = scratch.write(left)
-    while bits:
-        bits -= _STEP
+    cells = {"p": scratch.keep(_cells(whom)), "s": scratch.keep(_cells(where))}
+    if cells["s"].isEmpty():
+        return whom.select("pid", F.col("pid").alias("source_id"), F.lit(0.0).alias("dist")).limit(0)
+    # The search starts where at most `START_CELLS` cells hold all sources.
+    widest = cells["s"].agg(F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("most")).first().most or 0
+    levels = (cells["s"].withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(int(widest).bit_length()))))
+              .groupBy("level", *[F.call_function("shiftright", F.col(c), F.col("level")).alias(c) for c in ("x", "y")])
+              .agg(F.count(F.lit(1))).groupBy("level").count().filter(F.col("count") <= START_CELLS)
+              .agg(F.min("level").alias("level")).first().level or 0)
+    first = _level(cells["s"], "s", levels)
+    known = F.array(*[F.struct(F.lit(r.sx).alias("sx"), F.lit(r.sy).alias("sy")) for r in first.select("sx", "sy").collect()])
+    top = _level(cells["p"], "p", levels).withColumn("s", F.explode(known)).select("*", "s.sx", "s.sy")
+    left, path = scratch.write(_possible(top.join(first, ["sx", "sy"])))
+    for up in reversed(range(levels)):
         upper = left.select(*[F.col(c).alias(f"up_{c}") for c in left.columns])
-        inside = (upper.join(_level(cells["p"], "p", bits), ["up_px", "up_py"])
-                  .join(_level(cells["s"], "s", bits), ["up_sx", "up_sy"]))
-        before, (left, path) = path, scratch.write(_possible(inside, bits))
+        inside = (upper.join(_level(cells["p"], "p", up), ["up_px", "up_py"])
+                  .join(_level(cells["s"], "s", up), ["up_sx", "up_sy"]))
+        before, (left, path) = path, scratch.write(_possible(inside))
         scratch.remove(before)
     near = where.select(F.col("pid").alias("source_id"), F.col("x").alias("sx"), F.col("y").alias("sy"),
                         F.col("at_x").alias("to_x"), F.col("at_y").alias("to_y"))
