@@ -30,7 +30,9 @@ from nearfield.operators.components import connected_components
 from nearfield.session import Scratch
 
 MIN_COSINE = 0.98
+# The recall that the search aims at, and the least that it may return.
 MIN_RECALL = 0.95
+LEAST_RECALL = 0.9
 SHARD_ROWS = 2_000
 # Bounds: vectors that the centres are fitted to, centres, nodes that the audit compares at
 # once, such blocks, and nodes with links that are enough.
@@ -84,10 +86,11 @@ def _deal(centres: dict[int, np.ndarray], overlap: int) -> Callable:
                 known = centres[int(size)]
                 order = np.argsort(-(_read(part) @ known.T), axis=1, kind="stable")[:, :overlap]
                 rows = pa.array(np.repeat(np.arange(part.num_rows), order.shape[1]))
-                yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in part.columns],
-                                                  pa.array(order.ravel().astype(np.int32)),
-                                                  pa.array(np.tile(np.arange(order.shape[1]) == 0, part.num_rows))],
-                                                 [*part.schema.names, "centre", "home"])
+                order = order.astype(np.int32)
+                places = pa.array([p.tobytes() for p in order], pa.binary())
+                yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in part.columns], pa.array(order.ravel()),
+                                                  pa.array(np.repeat(order[:, 0], order.shape[1])), places.take(rows)],
+                                                 [*part.schema.names, "centre", "home", "places"])
 
     return deal
 
@@ -196,22 +199,27 @@ def _search(min_cosine: float) -> Callable[[pa.Table], pa.Table]:
         start = np.repeat(np.arange(len(ids)), sizes)[here]
         cuts, ends = np.searchsorted(start, np.arange(len(ids) + 1)), place[here]
         medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-        queries = np.flatnonzero(group.column("home").to_numpy(zero_copy_only=False))
-        links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        home, centre = group.column("home").to_numpy(), group.column("centre")[0].as_py()
+        places = np.frombuffer(b"".join(group.column("places").to_pylist()), dtype=np.int32).reshape(len(ids), -1)
+        queries, linked = np.flatnonzero(home == centre), np.zeros((len(ids), len(ids)), dtype=bool)
         for lo in range(0, len(queries), _BLOCK):
             block = queries[lo: lo + _BLOCK]
-            found = range_search(vectors, (cuts, ends), medoid, block, min_cosine)
-            row, to = np.nonzero(found)
-            true = (np.einsum("nd,nd->n", exact[block[row]], exact[to]) >= min_cosine) & (block[row] != to)
+            row, to = np.nonzero(range_search(vectors, (cuts, ends), medoid, block, min_cosine))
+            row = block[row]
+            true = (np.einsum("nd,nd->n", exact[row], exact[to]) >= min_cosine) & (row != to)
             # Two chunks meet to compare one with the other; each chunk meets itself elsewhere.
-            true &= ~across[to] | (own[block[row]] != own[to])
-            row, to = row[true], to[true]
-            links[block] += np.bincount(row, copies[to], minlength=len(block)).astype(np.int64)
-            for k, near in zip(np.unique(row), np.split(to, np.flatnonzero(np.diff(row)) + 1) if len(row) else []):
-                labels = np.unique(root[np.append(near, block[k])])
-                if len(labels) > 1:
-                    root[np.isin(root, labels)] = labels[0]
-        told = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
+            true &= ~across[to] | (own[row] != own[to])
+            # Where both are in each other's home shard, the pair belongs to the first of the two.
+            true &= (home[to] >= centre) | ~(places[row] == home[to][:, None]).any(axis=1)
+            linked[row[true], to[true]] = True
+        # A link found from either end counts for both.
+        linked |= linked.T.copy()
+        links, root = linked @ copies, np.arange(len(ids))
+        for k in np.flatnonzero(links):
+            labels = np.unique(root[np.append(np.flatnonzero(linked[k]), k)])
+            if len(labels) > 1:
+                root[np.isin(root, labels)] = labels[0]
+        told = np.flatnonzero(links)
         return pa.table({"node": ids[told], "links": links[told], "root": ids[root[told]]})
 
     return search
@@ -289,7 +297,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     overlap = 2
     while True:
         dealt = nodes.drop("least").mapInArrow(_deal(centres, overlap),
-                                               f"{_NODE}, centre int, home boolean")
+                                               f"{_NODE}, centre int, home int, places binary")
         shards = scratch.keep(_in_shards(scratch.keep(dealt), shard_rows))
         key = ["label", "size", "centre", "i", "j"]
         edges = shards.groupBy(*key).applyInArrow(_build, "node bigint, near array<bigint>")
@@ -300,7 +308,12 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         seen = {r.node: r.links
                 for r in links.join(F.broadcast(spark.createDataFrame([(k,) for k in truth], "node bigint")), "node")
                 .collect()}
-        if min(recalls(truth, seen)) >= min_recall or overlap >= max((len(c) for c in centres.values()), default=0):
+        recall = min(recalls(truth, seen))
+        if recall >= min_recall:
+            break
+        if overlap >= max((len(c) for c in centres.values()), default=0):
+            if recall < LEAST_RECALL:
+                raise RuntimeError(f"the graph search found only {recall:.0%} of the audited links")
             break
         overlap *= 2
 

@@ -1,6 +1,7 @@
 """Linked vectors against a comparison of all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 
@@ -57,6 +58,14 @@ def test_one_shard_and_many(spark):
     check(spark, rows, shard_rows=30)
 
 
+def test_links_and_groups_agree(spark):
+    # Many small shards, so that near-copies often have different homes.
+    rows = crowd(np.random.default_rng(7), count=1500, dims=12)
+    found, _ = check(spark, rows, shard_rows=20)
+    size = Counter(root for _, root, _ in found.values())
+    assert all((links > 0) == (size[root] > 1) for links, root, _ in found.values())
+
+
 def test_odd_rows(spark):
     one = [1.0, 2.0, 3.0]
     rows = [(1, one, 0), (2, [2.0, 4.0, 6.0], 0), (3, one, 1), (4, one, None), (5, None, 0), (6, [0.0, 0.0, 0.0], 0),
