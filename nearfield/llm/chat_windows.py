@@ -3,10 +3,11 @@
 Every turn is written as ``<s>[INST]role[/INST]text</s>``.  Control strings inside a role
 or text are escaped with a backslash, so the output splits back into the original turns.
 
-Prefix sums of the turns' tokens choose the windows: a stretch of tokens as long as the
-room for new turns takes the turns that lie fully inside it, and a turn that crosses into
-the next stretch gets a window of its own.  So windows are cut between turns only, and
-none is over budget unless a single turn is.  Every window after the first opens with the
+Prefix sums of the turns' tokens choose the windows: a stretch of tokens takes the turns that
+begin in it.  Stretches are shorter than the room for new turns by the conversation's longest
+ordinary turn, so the turn that crosses into the next one still fits; only a very long turn that
+does not gets a window of its own.  So windows are cut between turns only, and none is over
+budget unless a single turn is.  Every window after the first opens with the
 conversation's system turn and with as much of the latest history as fits its allowance.
 The loss mask covers the texts of the assistant's new turns; repeated turns are masked, so
 each target counts once.
@@ -36,8 +37,10 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Words and punctuation marks, an estimate that needs no tokenizer."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    """An estimate that needs no tokenizer: up to eight letters or digits in a row count as one
+    token, and so does every punctuation mark and every Han, Kana or Hangul character."""
+    alone = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}"
+    return F.regexp_count(text, F.lit(rf"[{alone}]|[\p{{L}}\p{{N}}&&[^{alone}]]{{1,8}}|[^\s\p{{L}}\p{{N}}]"))
 
 
 def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, conv_col: str = "conv_id",
@@ -66,8 +69,10 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
                         .over(conv)))
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.col("system"))
     # The whole conversation is one window where it fits the budget.
-    cell = F.when(F.max("upto").over(conv) <= budget, 0).otherwise(F.floor(F.col("start") / room))
-    crossing = (F.max("upto").over(conv) > budget) & (F.col("upto") > (F.col("cell") + 1) * room)
+    ordinary = F.max(F.when(F.col("tokens") <= room / 4, F.col("tokens")).otherwise(0)).over(conv)
+    stride = F.greatest(F.lit(1), room - ordinary)
+    cell = F.when(F.max("upto").over(conv) <= budget, 0).otherwise(F.floor(F.col("start") / stride))
+    crossing = (F.max("upto").over(conv) > budget) & (F.col("upto") > F.col("cell") * stride + room)
     new = (base.withColumn("cell", cell).withColumn("crossing", crossing.cast("int"))
            .withColumn("piece", F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_ROLE_END), escape(F.col("text")),
                                          F.lit(_CLOSE)))

@@ -9,7 +9,8 @@ A host whose distrust exceeds its trust by the threshold
 is blocked.
 
 Host edges are the links between pages of different hosts, and edges both ways between a
-host and its parent domain, as both are run by one owner.  Repeated links between two
+host and its parent domain, as both are run by one owner.  A parent counts only if it has pages
+itself: under a suffix like co.uk every site has its own owner.  Repeated links between two
 hosts are summed before anything is joined, so a host with very many pages costs no more
 than others.
 """
@@ -76,7 +77,8 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
              .select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("url"))
              .select(F.col("host").alias("src"), host_of(F.col("url")).alias("dst")))
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    owned = hosts.select("host", parent.alias("parent")).filter("parent != ''")
+    owned = (hosts.select("host", parent.alias("parent")).filter("parent != ''")
+             .join(hosts.select(F.col("host").alias("parent")), "parent", "left_semi"))
     links = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")).unionByName(
         owned.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1).alias("links"))).unionByName(
         owned.select(F.col("parent").alias("src"), F.col("host").alias("dst"), F.lit(1).alias("links")))

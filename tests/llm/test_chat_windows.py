@@ -55,3 +55,17 @@ def test_windows_keep_the_system_turn_and_the_budget(spark):
         assert w.n <= 80
         assert (w.repeated >= 2) == (w.window > 1)
     assert chat_windows.format_windows(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_words_and_scripts_without_blanks(spark):
+    # Made-up turns that a count of words would take for a few tokens.
+    rows = [(1, t, ["user", "assistant"][t % 2], ["中文" * 300, "x" * 4000, "かな" * 250][t % 3]) for t in range(12)]
+    windows = chat_windows.format_windows(spark.createDataFrame(rows, SCHEMA), budget=2048).collect()
+    assert len(windows) >= 4 and max(len(w.text) for w in windows) < 17_000
+
+
+def test_windows_are_well_filled(spark):
+    rows = [(1, t, ["user", "assistant"][t % 2], "word " * (5 + t % 7)) for t in range(300)]
+    windows = chat_windows.format_windows(spark.createDataFrame(rows, SCHEMA), budget=200, history=20).orderBy("window").collect()
+    new = [w.text.count("<s>") - w.repeated for w in windows]
+    assert sum(new) == 300 and min(new[:-1]) >= 8

@@ -1,5 +1,8 @@
 """Host, path, rules and link-graph verdicts."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from nearfield.llm import url_filter
@@ -65,3 +68,41 @@ def test_default_threshold_blocks_by_links(spark):
     table = spark.createDataFrame([(i, url, html, "") for i, (url, html) in enumerate(pages)], SCHEMA)
     got = {r.page_id: r.verdict for r in url_filter.judge_pages(table, rules).collect()}
     assert [i for i in sorted(got) if got[i] == "block"] == [0, 1, 2, 3, 5]
+
+
+def test_sites_under_a_public_suffix_stand_alone(spark):
+    # Made-up sites: nine of ten are blocked, and none links to another.
+    pages = [(k, f"http://site{k}.co.uk/", "", "") for k in range(10)]
+    rules = tuple(Rule(f"site{k}.co.uk", "/", "block") for k in range(9))
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(spark.createDataFrame(pages, SCHEMA), rules).collect()}
+    assert [k for k in sorted(got) if got[k] == "allow"] == [9]
+
+
+def test_random_host_graph(spark):
+    # Made-up hosts: the first are allowed, the next blocked, and all link at random.
+    rng = random.Random(3)
+    hosts = [f"h{k}.test" for k in range(25)] + ["www.h3.test", "blog.h20.test"]
+    links = {h: rng.choices(hosts, k=rng.randrange(5)) for h in hosts}
+    rules = tuple(Rule(h, "/", "allow" if k < 3 else "block") for k, h in enumerate(hosts[:7]))
+    pages = [(k, f"http://{h}/", "".join(f'<a href="http://{to}/">' for to in links[h]), "") for k, h in enumerate(hosts)]
+
+    ruled = {h: next((r.verdict for r in rules if h == r.host or h.endswith("." + r.host)), None) for h in hosts}
+    edges = Counter((h, to) for h in hosts for to in links[h] if h != to)
+    for h in hosts[25:]:
+        parent = h.split(".", 1)[1]
+        edges[h, parent] += 1
+        edges[parent, h] += 1
+    leaving = Counter()
+    for (h, _), n in edges.items():
+        leaving[h] += n
+    start = {v: {h: 0.15 * (ruled[h] == v) for h in hosts} for v in ("allow", "block")}
+    trust, distrust = dict(start["allow"]), dict(start["block"])
+    for _ in range(url_filter.ROUNDS):
+        given, caught = dict(start["allow"]), {h: 0.0 for h in hosts}
+        for (h, to), n in edges.items():
+            given[to] += 0.85 * trust[h] * n / leaving[h]
+            caught[h] += 0.85 * distrust[to] * n / leaving[h]
+        trust, distrust = given, {h: start["block"][h] or caught[h] for h in hosts}
+    for r in url_filter.judge_pages(spark.createDataFrame(pages, SCHEMA), rules).collect():
+        assert (r.trust, r.distrust) == (pytest.approx(trust[r.host]), pytest.approx(distrust[r.host]))
+        assert r.verdict == (ruled[r.host] or ("block" if distrust[r.host] - trust[r.host] > url_filter.THRESHOLD else "allow"))
