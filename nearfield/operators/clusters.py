@@ -7,7 +7,8 @@ crowded place, so the graph is built from cells instead:
 * cells are ``radius / sqrt(2)`` wide (a hair less), so any two points in one cell
   are closer than the radius: every id in a cell is linked to the cell's smallest
   id, a star instead of a clique;
-* beyond a billion units from the origin only equal coordinates count as close;
+* beyond a billion units from the origin, where cell edges are rounded, only equal positions
+  share a cell, and different ones are compared by the blocks that they reach;
 * two cells up to two apart are linked when at least one point of the first has a
   point of the second within the radius, found with a semi join that stops at the
   first match per point; their smallest ids are then linked.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from nearfield.config import RADIUS
 from nearfield.functions.geometry import MAX_FINE_POSITION, cell_index, distance, finite_position, gap_to_interval
 from nearfield.operators.components import HOT_SHARE, SPLIT_ROWS, connected_components, join_split
+from nearfield.operators.spacetime import SPACE, place, reach
 from nearfield.session import Scratch
 
 # Forward neighbour offsets within two cells: every unordered pair of distinct
@@ -80,7 +82,18 @@ def link_edges(people: DataFrame, sources: DataFrame, radius: float = RADIUS) ->
                         ["tcx", "tcy"])
                   .filter(F.col("ra") != F.col("rb"))
                   .select(F.greatest("ra", "rb").alias("u"), F.least("ra", "rb").alias("v")))
-    return star_edges.unionByName(cell_edges).distinct()
+    return star_edges.unionByName(cell_edges).unionByName(_far_edges(pts, radius)).distinct()
+
+
+def _far_edges(pts: DataFrame, radius: float) -> DataFrame:
+    """Links between different positions of which one lies beyond the reach of fine cells."""
+    x, y = F.col("x"), F.col("y")
+    outside = pts.filter(F.greatest(F.abs(x), F.abs(y)) > MAX_FINE_POSITION - 2 * radius)
+    spots = outside.groupBy("x", "y").agg(F.min("pid").alias("pid"))
+    near = reach(spots, radius).select(F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("pid").alias("u"), *SPACE)
+    return (place(spots, radius).join(near, list(SPACE))
+            .filter((F.col("pid") != F.col("u")) & (distance(x, y, F.col("ax"), F.col("ay")) < F.lit(radius)))
+            .select(F.greatest("pid", "u").alias("u"), F.least("pid", "u").alias("v")))
 
 
 def contact_clusters(people: DataFrame, sources: DataFrame, radius: float = RADIUS,

@@ -84,3 +84,10 @@ def test_clusters_on_the_smallest_tables(spark, data_dir):
     got = sorted(tuple(r) for r in clusters.contact_clusters(read_people(spark, folder),
                                                              read_infected(spark, folder)).collect())
     assert got == expected
+
+
+def test_links_far_from_the_origin(points):
+    people = points([(1, 2e9, 0), (2, 2e9 + 1, 0), (3, 2e9 + 6, 0), (4, 2e9 + 12.5, 0), (5, 1e9 - 1, 5), (6, 1e9 + 2, 5),
+                     (7, 2e9, 0), (8, -1e17, 3), (9, -1e17, 3)])
+    got = clusters.contact_clusters(people, points([(10, 1e9 + 7, 5)])).collect()
+    assert {r.pid: r.cluster_id for r in got} == {1: 1, 2: 1, 3: 1, 7: 1, 5: 5, 6: 5, 10: 5, 8: 8, 9: 8}
