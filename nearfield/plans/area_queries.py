@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearfield.operators import adaptive, nearest, periods
+from nearfield.operators import adaptive, infection, nearest, periods
 from nearfield.session import scratch_path
 from nearfield.sources.tables import INFECTED, PEOPLE, read_infected, read_people, read_table
 
@@ -44,3 +44,23 @@ SELECT c.level::INT AS level, c.cell_x, c.cell_y, c.people, c.infected
 FROM c LEFT JOIN c up ON up.level = c.level + 1 AND up.cell_x = c.cell_x >> 1 AND up.cell_y = c.cell_y >> 1
 WHERE (c.level = 0 OR c.people <= 1000) AND (c.level = 11 OR up.people > 1000)
 """
+
+
+def infection_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who probably infected whom, back to the first case of each outbreak."""
+    return infection.infection_trees(read_table(spark, tables_dir, INFECTED))
+
+
+INFECTION_TREES_SQL = """
+WITH RECURSIVE f AS (SELECT pid, min(reported_at) AS first FROM infected GROUP BY pid),
+r AS (SELECT DISTINCT pid, x, y, first FROM infected JOIN f USING (pid) WHERE isfinite(x) AND isfinite(y)),
+near AS (SELECT a.pid, b.pid AS other, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS dist
+  FROM r a JOIN r b ON b.x > a.x - 6.001 AND b.x < a.x + 6.001 AND a.pid <> b.pid
+    AND epoch_us(a.first) - epoch_us(b.first) BETWEEN 1 AND 336 * 3600000000),
+best AS (SELECT pid, other FROM near WHERE dist < 6 QUALIFY row_number() OVER (PARTITION BY pid ORDER BY dist, other) = 1),
+links AS MATERIALIZED (SELECT f.pid, other AS infector_id FROM f LEFT JOIN best USING (pid)),
+chains AS (SELECT pid, pid AS index_case, 0 AS generation FROM links WHERE infector_id IS NULL
+  UNION ALL SELECT l.pid, index_case, generation + 1 FROM chains c JOIN links l ON l.infector_id = c.pid)
+SELECT pid, infector_id, index_case, generation, (SELECT count(*) FROM links o WHERE o.infector_id = l.pid) AS infected_others
+FROM links l JOIN chains USING (pid)
+"""

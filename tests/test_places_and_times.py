@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearfield.config import SkewPolicy
-from nearfield.operators import adaptive, hotspots, last_seen, nearest, periods, region, stays
+from nearfield.operators import adaptive, hotspots, infection, last_seen, nearest, periods, region, stays
 from nearfield.streaming.meetings import start_meetings
 
 START = datetime.datetime(2026, 2, 2)
@@ -213,3 +213,15 @@ def test_streamed_meetings_survive_a_restart(spark, fresh_dir):
     wanted = [(a[2], a[0], b[2], b[0], max(a[5], b[5])) for a in good for b in good
               if a[2] in (1, 2) and a[2] != b[2] and abs(a[3] - b[3]) < 6 and abs(a[5] - b[5]) <= minutes(15)]
     assert Counter(map(tuple, spark.read.parquet(f"{fresh_dir}/out").collect())) == Counter(wanted)
+
+
+def test_long_chains_of_infection(spark):
+    # One case a day along a street, each near the next; two rows have no report time.
+    rows = [(100 + k, 5.0 * k, 0.0, START + datetime.timedelta(days=k)) for k in range(21)]
+    rows += [(100, 0.0, 0.0, None), (300, 1.0, 1.0, None), (400, 0.0, 3.0, START + datetime.timedelta(days=15))]
+    got = {r.pid: tuple(r)[1:] for r in infection.infection_trees(
+        spark.createDataFrame(rows, "pid BIGINT, x DOUBLE, y DOUBLE, reported_at TIMESTAMP")).collect()}
+    assert got[100] == (None, 100, 0, 1) and got[300] == (None, 300, 0, 0)
+    # Case 100 was reported too early to have infected 400, but 101 was not.
+    assert got[400] == (101, 100, 2, 0)
+    assert all(got[100 + k] == (99 + k, 100, k, 0 if k == 20 else 2 if k == 1 else 1) for k in range(1, 21))
