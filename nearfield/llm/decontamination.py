@@ -1,15 +1,20 @@
 """Find passages of test items in training documents, edited copies included.
 
 1. Every test item is cut into passages of about equal length, at most ``PASSAGE_WORDS``
-   words, so that no short rest is judged on its own.  All its pairs of neighbouring words
-   are seeds, common ones too: in a heavily edited copy they may be all that is left.  Only
-   a copy with a word added after nearly every word holds none.
-2. Around each seed in a document, the words that occur in the passage at all give an upper
+   words, so that no short rest is judged on its own.
+2. The pairs of neighbouring words in a passage are its seeds.  All documents are counted for
+   them, and each passage drops its commonest ones: as many as leave at least one in every
+   copy that scores enough with words replaced or missing, about a third.  A copy with words
+   added is found too, unless they part more than two thirds of its pairs.
+3. Around each seed in a document, the words that occur in the passage at all give an upper
    bound of the score.  Places whose bound is too low are left out, which loses nothing.
-3. The others are compared with the passage by Smith-Waterman alignment over words: a match
+4. The others are compared with the passage by Smith-Waterman alignment over words: a match
    scores 1, a differing, missing or added word costs ``PENALTY``.  The score is the best
    alignment's sum over the passage's length, 1 for an exact copy.  The sum itself must
-   reach ``MIN_WORDS``: a few words in a row occur in clean documents too.
+   reach ``min_words``: a few words in a row occur in clean documents too.
+
+Test items of fewer than ``min_words`` words are searched for only on request, and then as
+they stand.
 
 The test items are taken in blocks of bounded size, each sent to all tasks in turn; the
 documents are never shuffled.
@@ -42,34 +47,73 @@ def _mark(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
 
 
+def _spare_seeds(sizes: np.ndarray, min_score: float) -> np.ndarray:
+    """How many seeds a passage of so many words can do without.  A copy that reaches ``min_score``
+    with words replaced or missing differs in few enough places to keep one seed more than that."""
+    broken = 2 * (1 - min_score) / (1 + PENALTY)
+    return np.maximum(np.ceil(sizes * (1 - broken) - 1e-9).astype(np.int64) - 2, 0)
+
+
 class Passages:
     """A block of test items: the words of each passage and the seeds that lead to it."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
-        parts = [(item, part) for item, codes in items if len(codes) >= MIN_WORDS
+    def __init__(self, items: list[tuple[int, np.ndarray]], min_words: int = MIN_WORDS,
+                 short_items: bool = False) -> None:
+        min_words = max(min_words, SEED_WORDS)
+        parts = [(item, part) for item, codes in items if len(codes) >= min_words
                  for part in np.array_split(codes, -(-len(codes) // PASSAGE_WORDS))]
+        self.min_words = min_words
         self.items = np.array([item for item, _ in parts], dtype=np.int64)
-        self.codes = [codes for _, codes in parts]
-        self.sizes = np.array([len(codes) for codes in self.codes], dtype=np.int64)
-        self.marks = np.zeros((len(parts), 1 << _MARK_BITS), dtype=bool)
-        for marks, codes in zip(self.marks, self.codes):
-            marks[_mark(codes)] = True
-        runs = [sequence_codes(codes, SEED_WORDS) for codes in self.codes]
-        self.owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs]) if runs else np.zeros(0, np.int64)
-        self.at = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.zeros(0, np.int64)
-        self.seeds = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
-        order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.owner, self.at = self.seeds[order], self.owner[order], self.at[order]
+        self.sizes = np.array([len(codes) for _, codes in parts], dtype=np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.codes = np.concatenate([codes for _, codes in parts]) if parts else np.zeros(0, np.uint64)
+        word_owner = np.repeat(np.arange(len(parts)), self.sizes)
+        # One bit for each mark, eight to a byte.
+        mark = _mark(self.codes)
+        self.marks = np.zeros((len(parts), (1 << _MARK_BITS) // 8), dtype=np.uint8)
+        np.bitwise_or.at(self.marks, (word_owner, mark >> 3), (1 << (mark & 7)).astype(np.uint8))
+        at = np.arange(len(self.codes)) - self.first[word_owner]
+        starts = np.flatnonzero(at + SEED_WORDS <= self.sizes[word_owner])
+        self._index(sequence_codes(self.codes, SEED_WORDS)[starts], word_owner[starts], at[starts])
+        # Items too short to align, by their number of words: hash of all words, and item.
+        self.short = {}
+        for size in range(1, min_words if short_items else 1):
+            some = sorted((int(sequence_codes(codes, size)[0]), item) for item, codes in items if len(codes) == size)
+            if some:
+                self.short[size] = (np.array([code for code, _ in some], dtype=np.uint64),
+                                    np.array([item for _, item in some], dtype=np.int64))
+
+    def _index(self, seeds: np.ndarray, owner: np.ndarray, at: np.ndarray) -> None:
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.owner, self.at = seeds[order], owner[order], at[order]
         self.known = np.zeros(1 << 16, dtype=bool)
         self.known[self.seeds >> np.uint64(48)] = True
 
-    def found(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``runs`` that equal a seed, and the first such seed."""
+    def keep_rare_seeds(self, places: np.ndarray, counts: np.ndarray, min_score: float) -> None:
+        """Drop each passage's commonest seeds, as many as it can do without.  ``counts`` tells how
+        often the seeds at ``places`` occur in the documents; each occurrence leads to all passages
+        that hold the seed, so both numbers weigh."""
+        often = np.zeros(len(self.seeds), dtype=np.int64)
+        often[places] = counts
+        first = np.searchsorted(self.seeds, self.seeds)
+        shared = np.searchsorted(self.seeds, self.seeds, side="right") - first
+        order = np.lexsort([self.seeds, -often[first] * shared, self.owner])
+        owner = self.owner[order]
+        rank = np.arange(len(order)) - np.searchsorted(owner, owner)
+        kept = order[rank >= _spare_seeds(self.sizes, min_score)[owner]]
+        self._index(self.seeds[kept], self.owner[kept], self.at[kept])
+
+    def found(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a text holds a seed: the text, the word and the first such seed."""
+        runs = sequence_codes(words.code, SEED_WORDS)
         where = np.flatnonzero(self.known[runs >> np.uint64(48)])
-        first = np.searchsorted(self.seeds, runs[where])
-        hit = first < len(self.seeds)
-        hit[hit] = self.seeds[first[hit]] == runs[where[hit]]
-        return where[hit], first[hit]
+        seed = np.searchsorted(self.seeds, runs[where])
+        hit = seed < len(self.seeds)
+        hit[hit] = self.seeds[seed[hit]] == runs[where[hit]]
+        where, seed = where[hit], seed[hit]
+        text = np.searchsorted(words.first, where, side="right") - 1
+        inside = where + SEED_WORDS <= words.first[text + 1]
+        return text[inside], where[inside], seed[inside]
 
 
 def align(passages: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +153,7 @@ def _windows(places: np.ndarray, words: Words, passages: Passages) -> tuple[np.n
 def _places(words: Words, passages: Passages, min_score: float) -> np.ndarray:
     """Text, passage and stretch of the text, in passage lengths, where an alignment can
     reach ``min_score``."""
-    runs = sequence_codes(words.code, SEED_WORDS)
-    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    at, seed = passages.found(runs)
-    inside = text[at] == text[at + SEED_WORDS - 1]
-    at, seed = at[inside], seed[inside]
+    text, at, seed = passages.found(words)
     # A seed may lead to several passages; they are taken in pieces of bounded size.
     many = np.searchsorted(passages.seeds, passages.seeds[seed], side="right") - seed
     before = np.cumsum(many) - many
@@ -123,20 +163,21 @@ def _places(words: Words, passages: Passages, min_score: float) -> np.ndarray:
         pair = np.arange(lo, min(lo + _CELLS // 4, int(many.sum())))
         hit = np.searchsorted(before, pair, side="right") - 1
         which = seed[hit] + pair - before[hit]
-        owner, start = passages.owner[which], at[hit]
-        stretch = (start - words.first[text[start]] - passages.at[which]) // passages.sizes[owner]
-        places = _distinct(np.stack([text[start], owner, stretch]))
+        owner, doc = passages.owner[which], text[hit]
+        stretch = (at[hit] - words.first[doc] - passages.at[which]) // passages.sizes[owner]
+        places = _distinct(np.stack([doc, owner, stretch]))
         places = places[:, np.argsort(passages.sizes[places[1]], kind="stable")]
         step = _CELLS // (4 * PASSAGE_WORDS)
         for k in range(0, places.shape[1], step):
             some = places[:, k: k + step]
             _, index, valid = _windows(some, words, passages)
-            known = passages.marks[some[1][:, None], marks[index]] & valid
+            mark = marks[index]
+            known = (passages.marks[some[1][:, None], mark >> 3] >> (mark & 7) & 1).astype(bool) & valid
             # No alignment beats the best stretch in which every known word matches.
             total = np.cumsum(np.where(known, np.float32(1), np.float32(-PENALTY)), axis=1)
             lowest = np.minimum(np.minimum.accumulate(total, axis=1), 0)
             bound = (total - lowest).max(axis=1)
-            kept.append(some[:, bound >= np.maximum(min_score * passages.sizes[some[1]] - 1e-6, MIN_WORDS)])
+            kept.append(some[:, bound >= np.maximum(min_score * passages.sizes[some[1]] - 1e-6, passages.min_words)])
     return _distinct(np.concatenate(kept, axis=1))
 
 
@@ -162,16 +203,50 @@ def _compare(words: Words, passages: Passages,
         begin, index, valid = _windows(some, words, passages)
         wanted = np.zeros((len(sizes), int(sizes.max())), dtype=np.uint64)
         for k, o in enumerate(some[1]):
-            wanted[k, :sizes[k]] = passages.codes[o]
+            wanted[k, :sizes[k]] = passages.codes[passages.first[o]: passages.first[o] + sizes[k]]
         best, last = align(wanted, np.where(valid, words.code[index], np.uint64(0)))
         score[lo: lo + step], end[lo: lo + step] = best / sizes, begin + last - words.first[some[0]]
-        enough[lo: lo + step] = best >= MIN_WORDS
+        enough[lo: lo + step] = best >= passages.min_words
     kept = enough & (score >= min_score)
     return places[0][kept], places[1][kept], score[kept], end[kept]
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_words: int) -> Iterator[Passages]:
-    """The test items in blocks that fit a task's memory."""
+def _as_they_stand(words: Words, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, item and end word of each short item all of whose words stand in a row."""
+    for size, (codes, items) in passages.short.items():
+        runs = sequence_codes(words.code, size)
+        low = np.searchsorted(codes, runs)
+        many = np.searchsorted(codes, runs, side="right") - low
+        at = np.flatnonzero(many)
+        text = np.searchsorted(words.first, at, side="right") - 1
+        inside = at + size <= words.first[text + 1]
+        at, text = at[inside], text[inside]
+        times = many[at]
+        # Several items may have the same words.
+        which = np.repeat(low[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        yield np.repeat(text, times), items[which], np.repeat(at + size - 1 - words.first[text], times)
+
+
+def _seed_counts(texts: DataFrame, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """How often each seed occurs in all texts; at most one row for each seed of the block."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(passages.seeds), dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                seed = passages.found(scan(part.column("text")))[2]
+                total += np.bincount(seed, minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(
+        F.sum("n").alias("n")).toArrow()
+    return rows["seed"].to_numpy(), rows["n"].to_numpy()
+
+
+def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, min_score: float,
+            block_words: int, min_words: int, short_items: bool) -> Iterator[Passages]:
+    """The test items in blocks that fit a task's memory, with the seeds that are rare in ``texts``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,8 +267,11 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_words: int
         # 0 fills up rows in the alignment, so it is no word.
         passages = Passages([(-1 if r.item is None else r.item,
                               np.maximum(np.frombuffer(r.codes, dtype=np.uint64), 1))
-                             for r in sorted(rows, key=lambda r: (r.item is None, r.item or 0, r.codes))])
+                             for r in sorted(rows, key=lambda r: (r.item is None, r.item or 0, r.codes))],
+                            min_words, short_items)
         if len(passages.seeds):
+            passages.keep_rare_seeds(*_seed_counts(texts, passages), min_score)
+        if len(passages.seeds) or passages.short:
             yield passages
 
 
@@ -201,45 +279,54 @@ def _leaks(passages: Passages, min_score: float) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, passage, score, end = _compare(scan(part.column("text")), passages, min_score)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)),
-                                                  pa.array(passages.items[passage]), pa.array(score),
-                                                  pa.array(end + 1)], ["id", "item", "score", "end_word"])
+                words = scan(part.column("text"))
+                text, passage, score, end = _compare(words, passages, min_score)
+                for at, item, value, last in [(text, passages.items[passage], score, end)] + [
+                        (at, item, np.ones(len(at)), last) for at, item, last in _as_they_stand(words, passages)]:
+                    yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(at)), pa.array(item),
+                                                      pa.array(value), pa.array(last + 1)],
+                                                     ["id", "item", "score", "end_word"])
 
     return find
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id",
-          item_text_col: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
+          item_text_col: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS,
+          min_words: int = MIN_WORDS, short_items: bool = False) -> DataFrame:
     """``<id_col>, <item_col>, score, end_word``: one row for each document and test item whose
     best alignment scores ``min_score`` or more; ``end_word`` is where it ends in the document.
 
-    Items of fewer than ``MIN_WORDS`` words cannot be told from common phrases and are not
-    searched for; null texts hold nothing.  Items without an id are reported as item -1.
-    Repeated rows give one row.
+    An alignment must match with a sum of ``min_words`` at least.  Shorter items cannot be told from
+    common phrases; with ``short_items`` they are found where all their words stand in a row, else not
+    at all.  Null texts hold nothing.  Items without an id are reported as item -1.  Repeated rows give
+    one row.
     """
     found = docs.sparkSession.createDataFrame([], "id bigint, item bigint, score double, end_word bigint")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    for passages in _blocks(benchmark, item_col, item_text_col, block_words):
+    for passages in _blocks(texts, benchmark, item_col, item_text_col, min_score, block_words, min_words,
+                            short_items):
         found = found.unionByName(texts.mapInArrow(_leaks(passages, min_score), found.schema))
     return found.groupBy("id", "item").agg(F.max(F.struct("score", "end_word")).alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "best.score", "best.end_word")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                  item_text_col: str = "text", min_score: float = MIN_SCORE,
-                  block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of a test item, with all their columns."""
-    kept = docs
-    for passages in _blocks(benchmark, item_col, item_text_col, block_words):
+                  item_text_col: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS,
+                  min_words: int = MIN_WORDS, short_items: bool = False) -> DataFrame:
+    """The rows of ``docs`` in which ``leaks`` finds no test item, with all their columns."""
+    kept, texts = docs, docs.select(F.col(text_col).cast("string").alias("text"))
+    for passages in _blocks(texts, benchmark, item_col, item_text_col, min_score, block_words, min_words,
+                            short_items):
 
         def clean(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, text_col):
-                    text = _compare(scan(part.column(text_col)), passages, min_score)[0]
+                    words = scan(part.column(text_col))
                     mask = np.ones(part.num_rows, dtype=bool)
-                    mask[text] = False
+                    mask[_compare(words, passages, min_score)[0]] = False
+                    for text, _, _ in _as_they_stand(words, passages):
+                        mask[text] = False
                     yield part.filter(pa.array(mask))
 
         kept = kept.mapInArrow(clean, docs.schema)

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from nearfield.llm import decontamination
+from nearfield.llm.words import scan
 
 
 def plain_alignment(a, b, cost=decontamination.PENALTY):
@@ -72,6 +74,49 @@ def test_finds_heavily_edited_copies(spark, documents):
     assert len(wanted) > 40 and got == wanted
 
 
+def test_rare_seeds_lose_no_copy():
+    # Made-up items in which a few words are very common, and copies with words replaced, missing or added.
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(400)]
+    weights = [1 / (k + 1) for k in range(400)]
+    items = [rng.choices(words, weights, k=rng.randrange(6, 60)) for _ in range(300)]
+    docs = []
+    for item in items:
+        edit = rng.choice([[], ["new"], ["w1", None]])
+        copy = []
+        for word in item:
+            copy += [word] if rng.random() > 0.3 else [word if w is None else w for w in edit]
+        docs.append(" ".join(rng.choices(words, weights, k=40) + copy + rng.choices(words, weights, k=40)))
+    texts = scan(pa.array(docs))
+    passages = decontamination.Passages([(k, scan(pa.array([" ".join(item)])).code) for k, item in enumerate(items)])
+
+    def found():
+        text, passage, *_ = decontamination._compare(texts, passages, decontamination.MIN_SCORE)
+        return set(zip(text.tolist(), passage.tolist()))
+
+    def places():
+        seed = passages.found(texts)[2]
+        return (np.searchsorted(passages.seeds, passages.seeds[seed], side="right") - seed).sum()
+
+    every, before = found(), places()
+    counts = np.bincount(passages.found(texts)[2], minlength=len(passages.seeds))
+    passages.keep_rare_seeds(np.arange(len(counts)), counts, decontamination.MIN_SCORE)
+    assert len(every) > 150 and found() == every
+    assert places() < before / 3
+
+
+def test_short_items_on_request(spark, documents):
+    # Made-up items; two have the same words.
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "at the end"), (3, "AT THE END"), (4, "the very end"),
+                                       (5, "")], "item_id bigint, text string")
+    docs = documents([(1, "we met at the end of it"), (2, "paris"), (3, "look at"), (4, "the end"), (5, None)])
+    assert decontamination.leaks(docs, benchmark).collect() == []
+    got = {tuple(r) for r in decontamination.leaks(docs, benchmark, short_items=True).collect()}
+    assert got == {(1, 2, 1.0, 5), (1, 3, 1.0, 5), (2, 1, 1.0, 1)}
+    clean = decontamination.without_leaks(docs, benchmark, short_items=True)
+    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5]
+
+
 def test_few_common_words_are_no_leak(spark, documents):
     # Made-up items: one just longer than a passage, and short ones.
     long = [f"w{k}" for k in range(decontamination.PASSAGE_WORDS)] + ["at", "the", "end"]
