@@ -1 +1 @@
-"""Queries over a folder of tables, each a function of (spark, tables_dir); text jobs; the daily upsert."""
+"""Queries over a folder of tables, each a function of (spark, tables_dir); text jobs; the at-risk upsert."""

@@ -40,25 +40,48 @@ def rows(df):
 
 
 def test_all_days_in_one_run(spark, points, fresh_dir):
-    assert rows(upsert.merge_new_days(points(PEOPLE), infected_df(spark), fresh_dir + "/table")) == expected()
+    assert rows(upsert.merge_new_sources(points(PEOPLE), infected_df(spark), fresh_dir + "/table")) == expected()
 
 
 def test_days_in_separate_runs(spark, points, fresh_dir):
     people, table = points(PEOPLE), fresh_dir + "/table"
     days = [infected_df(spark).filter(c)
             for c in ("day(reported_at) = 5", "reported_at is null", "day(reported_at) in (2, 3)")]
-    upsert.merge_new_days(people, days[0], table)
-    upsert.merge_new_days(people, days[1], table)
-    partial = rows(upsert.merge_new_days(people, days[1].unionByName(days[0]), table))
+    upsert.merge_new_sources(people, days[0], table)
+    upsert.merge_new_sources(people, days[1], table)
+    partial = rows(upsert.merge_new_sources(people, days[1].unionByName(days[0]), table))
     assert partial != expected()
-    assert rows(upsert.merge_new_days(people, infected_df(spark), table)) == expected()
+    assert rows(upsert.merge_new_sources(people, infected_df(spark), table)) == expected()
     # Everything is covered now: another run changes nothing.
-    assert rows(upsert.merge_new_days(people, infected_df(spark), table)) == expected()
+    assert rows(upsert.merge_new_sources(people, infected_df(spark), table)) == expected()
+
+
+def test_late_and_repeated_sources_count_once(spark, points, fresh_dir):
+    people, table, infected = points(PEOPLE), fresh_dir + "/table", infected_df(spark)
+    # Source 101 was reported on a day that is merged before it arrives.
+    other = spark.createDataFrame([(104, 9.0, 9.0, INFECTED[1][3])], infected.schema)
+    upsert.merge_new_sources(people, infected.filter("pid != 101").unionByName(other), table)
+    assert rows(upsert.merge_new_sources(people, infected, table)) == expected()
+    # The same row a second time is one more exposure for each of its contacts.
+    twice = infected.unionByName(infected.filter("pid = 101"))
+    again = {r["pid"]: r["exposures"] for r in upsert.merge_new_sources(people, twice, table).collect()}
+    once = {person: n for person, n, _ in expected()}
+    of_101 = [person for _, person, _ in exact_pairs(PEOPLE, [(101, 50.0, 52.0)])]
+    assert of_101 and again == {person: n + of_101.count(person) for person, n in once.items()}
+
+
+def test_unfinished_run_is_finished(spark, points, fresh_dir):
+    table, infected = fresh_dir + "/table", infected_df(spark)
+    log = upsert.BatchTable(spark, table + "/sources", upsert.LOG_SCHEMA)
+    upsert._log_new_sources(infected, log)
+    # Null times and the days from 2 to 5 February, which two stretches of seven days share.
+    assert len(log.batches()) >= 2
+    assert rows(upsert.merge_new_sources(points(PEOPLE), infected, table)) == expected()
 
 
 def test_no_sources_or_no_contacts(spark, points, fresh_dir):
-    assert rows(upsert.merge_new_days(points(PEOPLE), infected_df(spark).limit(0), fresh_dir + "/a")) == []
-    assert rows(upsert.merge_new_days(points([(1, 9000, 9000)]), infected_df(spark), fresh_dir + "/b")) == []
+    assert rows(upsert.merge_new_sources(points(PEOPLE), infected_df(spark).limit(0), fresh_dir + "/a")) == []
+    assert rows(upsert.merge_new_sources(points([(1, 9000, 9000)]), infected_df(spark), fresh_dir + "/b")) == []
 
 
 def test_daily_new_at_risk(spark, points):
