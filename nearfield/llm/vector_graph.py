@@ -2,7 +2,9 @@
 
 1. Equal vectors of one label become a single node with a count.
 2. Nodes are dealt to the shards of their nearest cluster centres, several each, so that
-   shards overlap.  Each shard links its nodes into a graph: from the nearest and some
+   shards overlap.  Where more than ``MAX_CENTRES`` are needed, each is the sum of a centre and of
+   one from a second set, fitted to what the first leaves over; so shards keep their size as the
+   vectors grow, up to a million shards.  Each shard links its nodes into a graph: from the nearest and some
    random nodes, robust pruning keeps those that no kept neighbour already stands for, so
    every node has few edges, in varied directions.
 3. The edge lists that a node got in its shards are united.
@@ -34,7 +36,7 @@ MIN_COSINE = 0.98
 MIN_RECALL = 0.95
 LEAST_RECALL = 0.9
 SHARD_ROWS = 2_000
-# Bounds: vectors that the centres are fitted to, centres, nodes that the audit compares at
+# Bounds: vectors that the centres are fitted to, centres of each set, nodes that the audit compares at
 # once, such blocks, and nodes with links that are enough.
 SAMPLE = 20_000
 MAX_CENTRES = 1_024
@@ -75,7 +77,44 @@ def cluster_centres(vectors: np.ndarray, count: int, seed: int = 3) -> np.ndarra
     return centres
 
 
-def _deal(centres: dict[int, np.ndarray], overlap: int) -> Callable:
+def _leftover_centres(left: np.ndarray, count: int, seed: int = 5) -> np.ndarray:
+    """Centres by a few rounds of k-means, for vectors of any length."""
+    centres = left[np.random.default_rng(seed).permutation(len(left))[:count]]
+    for _ in range(6):
+        nearest = ((centres ** 2).sum(axis=1) - 2 * left @ centres.T).argmin(axis=1)
+        sums, members = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))[:, None]
+        np.add.at(sums, nearest, left)
+        centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
+    return centres
+
+
+def fit_centres(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """At least ``count`` centres, or as many as the vectors allow: one set, or two whose sums they are."""
+    if count <= MAX_CENTRES:
+        return cluster_centres(vectors, count), None
+    first = cluster_centres(vectors, MAX_CENTRES)
+    left = vectors - first[(vectors @ first.T).argmax(axis=1)]
+    return first, _leftover_centres(left, min(MAX_CENTRES, -(-count // len(first))))
+
+
+def nearest_centres(vectors: np.ndarray, centres: tuple[np.ndarray, np.ndarray | None], count: int) -> np.ndarray:
+    """The numbers of each vector's nearest centres, nearest first."""
+    first, second = centres
+    order = np.argsort(-(vectors @ first.T), axis=1, kind="stable")[:, :count]
+    if second is None:
+        return order
+    found = []
+    step = max(1, 4_000_000 // (order.shape[1] * max(second.shape)))
+    for lo in range(0, len(vectors), step):
+        near = order[lo: lo + step]
+        left = vectors[lo: lo + step, None] - first[near]
+        apart = (left ** 2).sum(axis=2)[:, :, None] - 2 * left @ second.T + (second ** 2).sum(axis=1)
+        best = np.argsort(apart.reshape(len(near), -1), axis=1, kind="stable")[:, :count]
+        found.append(np.take_along_axis(near, best // len(second), axis=1) * len(second) + best % len(second))
+    return np.concatenate(found)
+
+
+def _deal(centres: dict[int, tuple[np.ndarray, np.ndarray | None]], overlap: int) -> Callable:
     """Copies each node to the shards of its nearest centres; the first is its home."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +122,7 @@ def _deal(centres: dict[int, np.ndarray], overlap: int) -> Callable:
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                known = centres[int(size)]
-                order = np.argsort(-(_read(part) @ known.T), axis=1, kind="stable")[:, :overlap]
+                order = nearest_centres(_read(part), centres[int(size)], overlap)
                 rows = pa.array(np.repeat(np.arange(part.num_rows), order.shape[1]))
                 order = order.astype(np.int32)
                 places = pa.array([p.tobytes() for p in order], pa.binary())
@@ -291,7 +329,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     for size, count in sizes:
         sample = nodes.filter(F.col("size") == size).orderBy(F.xxhash64("node"),
                                                              "node").limit(SAMPLE).select("vector").toArrow()
-        centres[size] = cluster_centres(_read(sample), int(min(MAX_CENTRES, -(-count // shard_rows))))
+        centres[size] = fit_centres(_read(sample), -(-count // shard_rows))
     truth = audited_links(nodes, min_cosine)
 
     overlap = 2
@@ -311,7 +349,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         recall = min(recalls(truth, seen))
         if recall >= min_recall:
             break
-        if overlap >= max((len(c) for c in centres.values()), default=0):
+        if overlap >= max((len(a) * (1 if b is None else len(b)) for a, b in centres.values()), default=0):
             if recall < LEAST_RECALL:
                 raise RuntimeError(f"the graph search found only {recall:.0%} of the audited links")
             break

@@ -58,6 +58,23 @@ def test_one_shard_and_many(spark):
     check(spark, rows, shard_rows=30)
 
 
+def test_two_sets_of_centres(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "MAX_CENTRES", 8)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    first, second = centres = vector_graph.fit_centres(vectors, 60)
+    assert (len(first), len(second)) == (8, 8)
+    sums = (first[:, None] + second).reshape(64, -1)
+    apart = np.linalg.norm(vectors[:, None] - sums, axis=2)
+    assert (vector_graph.nearest_centres(vectors, centres, 64)[:, 0] == apart.argmin(axis=1)).all()
+    # Looking near a few centres of the first set only finds the nearest sum or one hardly farther.
+    home = vector_graph.nearest_centres(vectors, centres, 2)[:, 0]
+    assert np.bincount(home, minlength=64).max() < 3000 / 8
+    assert (apart[np.arange(3000), home] <= apart.min(axis=1) + 0.3).mean() > 0.95
+    check(spark, crowd(rng, count=1200), shard_rows=40)
+
+
 def test_links_and_groups_agree(spark):
     # Many small shards, so that near-copies often have different homes.
     rows = crowd(np.random.default_rng(7), count=1500, dims=12)
