@@ -202,8 +202,10 @@ def prepare(people: DataFrame, sources: DataFrame, search: Search, *,
 
 
 def _rename_copy_keys(sides: Sides) -> DataFrame:
+    """The copies, ready to join.  Spark estimates their size from the source files, without the
+    nine copies of each row, and would broadcast millions of them; so both sides are shuffled."""
     return sides.copies.select(*[F.col(k).alias(f"c_{k}") for k in sides.join_keys],
-                               *[c for c in sides.copies.columns if c not in sides.join_keys])
+                               *[c for c in sides.copies.columns if c not in sides.join_keys]).hint("merge")
 
 
 def _condition(sides: Sides, radius: float | None) -> Column:

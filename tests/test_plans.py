@@ -44,6 +44,13 @@ def test_no_nested_loops_or_python(tables, name):
         assert node not in text, f"{name} plans {node}"
 
 
+@pytest.mark.parametrize("name", ["at_risk_exact", "contact_counts"])
+def test_copies_are_never_broadcast(tables, name):
+    # The tables are tiny, as are the sizes that Spark estimates for the copies of large ones.
+    text = plan_text(OPERATORS[name](*tables))
+    assert "SortMergeJoin" in text and "BroadcastExchange" not in text
+
+
 def test_scan_reads_only_point_columns(tables):
     text = plan_text(contacts.contact_counts(*tables, grid=None))
     assert "ReadSchema: struct<pid:bigint,x:double,y:double>" in text
