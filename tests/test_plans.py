@@ -44,7 +44,7 @@ def test_no_nested_loops_or_python(tables, name):
         assert node not in text, f"{name} plans {node}"
 
 
-@pytest.mark.parametrize("name", ["at_risk_exact", "contact_counts"])
+@pytest.mark.parametrize("name", ["at_risk_exact", "at_risk_per_cell", "contact_counts"])
 def test_copies_are_never_broadcast(tables, name):
     # The tables are tiny, as are the sizes that Spark estimates for the copies of large ones.
     text = plan_text(OPERATORS[name](*tables))
