@@ -6,7 +6,7 @@ import os
 import pytest
 
 from nearfield.config import LEGACY_GRID
-from nearfield.operators import adaptive, contacts, exposure, grid
+from nearfield.operators import adaptive, contacts, exposure, grid, meetings
 from nearfield.sources.tables import read_infected, read_people
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -51,6 +51,11 @@ def test_copies_are_never_broadcast(tables, name):
     assert "SortMergeJoin" in text and "BroadcastExchange" not in text
 
 
+def test_reports_are_never_broadcast(tables):
+    reports = tables[0].selectExpr("*", "timestamp_seconds(0) AS seen_at")
+    assert "BroadcastExchange" not in plan_text(meetings.meetings(reports, reports))
+
+
 def test_adaptive_cells_are_not_copied_for_every_level(tables):
     assert "Generate" not in plan_text(adaptive.adaptive_cells(*tables))
 
