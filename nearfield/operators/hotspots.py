@@ -31,7 +31,10 @@ MIN_NEIGHBOURS = 5
 def near_pairs(left: DataFrame, right: DataFrame, radius: float, gap: int, skew: SkewPolicy | None = None,
                how: str = "inner", wanted: Column | None = None) -> DataFrame:
     """Pairs of near rows (``id, x, y, at`` and more).  The columns of ``left`` get the prefix
-    ``a_``, those of ``right``, which are copied into the blocks that they reach, ``b_``."""
+    ``a_``, those of ``right``, which are copied into the blocks that they reach, ``b_``.
+
+    ``how="left_semi"`` gives the near rows of ``left`` alone, ``"right_semi"`` those of ``right``,
+    which may repeat."""
     named = lambda rows, side: rows.select(*[F.col(c).alias(f"{side}_{c}") for c in rows.columns])
     placed = place_in_time(named(left, "a"), radius, gap, "a_x", "a_y", "a_at")
     copied, keys = reach_in_time(named(right, "b"), radius, gap, "b_x", "b_y", "b_at"), SPACE_TIME
@@ -44,7 +47,8 @@ def near_pairs(left: DataFrame, right: DataFrame, radius: float, gap: int, skew:
         near = near & wanted
     for key in keys:
         near = near & (F.col(key) == F.col(f"to_{key}"))
-    return placed.join(copied, near, how).drop(*keys, *[f"to_{k}" for k in keys])
+    joined = copied.join(placed, near, "left_semi") if how == "right_semi" else placed.join(copied, near, how)
+    return joined.drop(*keys, *[f"to_{k}" for k in keys])
 
 
 def _with_cell(rows: DataFrame, radius: float, gap: int) -> DataFrame:
@@ -68,10 +72,11 @@ def meeting_points(reports: DataFrame, sources: DataFrame, radius: float, gap: i
         once.join(ids, "pid", "left").withColumn("source", F.coalesce("source", F.lit(False))))
     infected, others = marked.filter("source"), F.col("a_pid") != F.col("b_pid")
     met = near_pairs(marked, infected, radius, gap, skew, "left_semi", others)
-    # Sources that only met people who are no source themselves.
-    meeting = near_pairs(infected, marked.filter("NOT source"), radius, gap, skew, "left_semi", others)
-    columns = [F.col(f"a_{c}").alias(c) for c in ("id", "pid", "x", "y", "at")]
-    return met.select(*columns).unionByName(meeting.select(*columns)).distinct()
+    # Sources that only met people who are no source themselves.  The sources are copied here too, as
+    # they are the few.
+    meeting = near_pairs(marked.filter("NOT source"), infected, radius, gap, skew, "right_semi", others)
+    columns = lambda side: [F.col(f"{side}_{c}").alias(c) for c in ("id", "pid", "x", "y", "at")]
+    return met.select(*columns("a")).unionByName(meeting.select(*columns("b"))).distinct()
 
 
 def encounter_hotspots(reports: DataFrame, sources: DataFrame, radius: float = RADIUS, minutes: int = 15,

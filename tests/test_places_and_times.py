@@ -107,6 +107,15 @@ def test_stays(spark):
     assert all(r.household == (r.days_met >= 3 and 2 * r.days_met > r.days_both) for r in got)
 
 
+def test_near_rows_of_the_copied_side(spark):
+    # Row 2 is near both rows of the left side, across the edges of blocks; row 3 is near none.
+    schema = "id BIGINT, x DOUBLE, y DOUBLE, at BIGINT"
+    left = spark.createDataFrame([(0, 11.0, 0.0, 0), (1, 13.0, 0.0, 9)], schema)
+    right = spark.createDataFrame([(2, 12.0, 1.0, 5), (3, 19.0, 0.0, 5)], schema)
+    got = hotspots.near_pairs(left, right, 6.0, 10, how="right_semi")
+    assert got.columns == ["b_id", "b_x", "b_y", "b_at"] and {r.b_id for r in got.collect()} == {2}
+
+
 def test_nearest_source_anywhere(spark, points):
     rng = random.Random(3)
     spots = [(rng.uniform(-1, 1) * 10 ** rng.randint(0, 6), rng.uniform(-1, 1) * 10 ** rng.randint(0, 6)) for _ in range(300)]
