@@ -22,6 +22,8 @@ from nearfield.session import Scratch
 CELL = 32.0
 # At the top of the pyramid each cell with people looks at this many cells with sources at most.
 START_CELLS = 256
+# People meet the sources near their cell in lists of this length at most.
+LIST_LENGTH = 1000
 _BOX = [(f"{c}{end}", c, find) for c in ("x", "y") for end, find in (("0", F.min), ("1", F.max))]
 
 
@@ -54,6 +56,14 @@ def _possible(pairs: DataFrame) -> DataFrame:
             .filter(F.col("near") <= F.col("best") * (1 + 1e-12)).select("px", "py", "sx", "sy"))
 
 
+def _in_lists(near: DataFrame) -> DataFrame:
+    """The sources that people of a cell may be nearest to, in lists of at most `LIST_LENGTH`.  A
+    person's row meets a few lists instead of every source, so no pairs have to be sorted."""
+    number = F.row_number().over(Window.partitionBy("px", "py").orderBy("source_id"))
+    return (near.withColumn("part", F.floor((number - 1) / F.lit(LIST_LENGTH))).groupBy("px", "py", "part")
+            .agg(F.collect_list(F.struct("source_id", "to_x", "to_y")).alias("sources")))
+
+
 def nearest_source(people: DataFrame, sources: DataFrame) -> DataFrame:
     """``pid, source_id, dist``: for every person with a finite position, the source nearest to any
     of their rows; among equally near ones the smallest id.  Without such a source the result is
@@ -62,8 +72,9 @@ def nearest_source(people: DataFrame, sources: DataFrame) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     celled = lambda rows: (rows.filter(finite_position(x, y))
                            .select("pid", x.alias("at_x"), y.alias("at_y"), cell_index(x, CELL).alias("x"), cell_index(y, CELL).alias("y")))
-    # Of sources at one position only the smallest id can be the answer.
-    whom = celled(people).distinct()
+    # Repeated rows of a person change nothing, and of sources at one position only the smallest id
+    # can be the answer.
+    whom = celled(people)
     where = celled(sources).groupBy("at_x", "at_y", "x", "y").agg(F.min("pid").alias("pid"))
     cells = {"p": scratch.keep(_cells(whom)), "s": scratch.keep(_cells(where))}
     if cells["s"].isEmpty():
@@ -86,7 +97,8 @@ def nearest_source(people: DataFrame, sources: DataFrame) -> DataFrame:
         scratch.remove(before)
     near = where.select(F.col("pid").alias("source_id"), F.col("x").alias("sx"), F.col("y").alias("sy"),
                         F.col("at_x").alias("to_x"), F.col("at_y").alias("to_y"))
-    pairs = (whom.withColumnsRenamed({"x": "px", "y": "py"}).join(left.join(near, ["sx", "sy"]), ["px", "py"])
-             .select("pid", F.struct(distance(F.col("at_x"), F.col("at_y"), F.col("to_x"), F.col("to_y")).alias("dist"),
-                                     "source_id").alias("found")))
+    found = F.array_min(F.transform("sources", lambda s: F.struct(
+        distance(F.col("at_x"), F.col("at_y"), s.to_x, s.to_y).alias("dist"), s.source_id.alias("source_id"))))
+    pairs = (whom.withColumnsRenamed({"x": "px", "y": "py"}).join(_in_lists(left.join(near, ["sx", "sy"])), ["px", "py"])
+             .select("pid", found.alias("found")))
     return pairs.groupBy("pid").agg(F.min("found").alias("found")).select("pid", "found.source_id", "found.dist")

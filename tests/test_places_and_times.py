@@ -131,6 +131,33 @@ def test_nearest_source_anywhere(spark, points):
     assert nearest.nearest_source(points(people), points([(1, None, 1)])).collect() == []
 
 
+def rows_of_last_join(node):
+    """How many rows the join nearest to the result gave, from a plan that was run."""
+    if "Join" in node.nodeName():
+        return node.metrics().apply("numOutputRows").value()
+    return rows_of_last_join(node.children().apply(0))
+
+
+@pytest.mark.parametrize("length, lists", [(1000, 1), (7, 6)])
+def test_people_meet_lists_of_sources(spark, points, monkeypatch, length, lists):
+    monkeypatch.setattr(nearest, "LIST_LENGTH", length, raising=False)
+    monkeypatch.setattr(nearest, "CELL", 1024.0)
+    rng = random.Random(8)
+    people = [(k, rng.randrange(60), rng.randrange(60)) for k in range(300)]
+    # Forty sources at different places, many of them equally far from someone.
+    sources = [(1000 - k, 7 * (k % 8), 9 * (k // 8)) for k in range(40)]
+    adaptive_before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = nearest.nearest_source(points(people), points(sources))
+        got = {r.pid: (r.dist, r.source_id) for r in found.collect()}
+        joined = rows_of_last_join(found._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive_before)
+    assert got == {p: min((math.sqrt((x - a) ** 2 + (y - b) ** 2), s) for s, a, b in sources) for p, x, y in people}
+    assert joined == 300 * lists
+
+
 def test_last_position_of_a_very_common_id(spark):
     rng = random.Random(6)
     reports = [(k, 7 if k % 3 else rng.randrange(9), rng.choice([1.0, 2.0, None, math.inf]), 3.0,
