@@ -4,6 +4,8 @@ import math
 import os
 import random
 
+import numpy as np
+
 from brute import components, dist, finite
 from nearfield.operators import clusters
 from nearfield.operators.components import connected_components
@@ -91,3 +93,35 @@ def test_links_far_from_the_origin(points):
                      (7, 2e9, 0), (8, -1e17, 3), (9, -1e17, 3)])
     got = clusters.contact_clusters(people, points([(10, 1e9 + 7, 5)])).collect()
     assert {r.pid: r.cluster_id for r in got} == {1: 1, 2: 1, 3: 1, 7: 1, 5: 5, 6: 5, 10: 5, 8: 8, 9: 8}
+
+
+def test_crowded_tiles_and_dense_cells(points):
+    rng = random.Random(22)
+    people = [(rng.randint(1, 400), round(rng.gauss(300, 25), 1), round(rng.gauss(300, 25), 1)) for _ in range(300)]
+    people += [(rng.randint(500, 900), round(rng.uniform(0, 600), 1), round(rng.uniform(0, 600), 1)) for _ in range(300)]
+    for crowded in (50, 10**6):
+        got = clusters.contact_clusters(points(people), points([]), crowded=crowded).collect()
+        assert sorted(map(tuple, got)) == expected_clusters(people)
+
+
+def test_clusters_of_points_in_one_task(monkeypatch):
+    monkeypatch.setattr(clusters, "_DISTANCES", 7)
+    rng = random.Random(23)
+    for size in (1, 2, 40, 200):
+        rows = [(rng.randint(1, 150), rng.uniform(-70, 70), rng.uniform(-70, 70)) for _ in range(size)]
+        u, v = clusters.cluster_points(*map(np.array, zip(*rows)), 6.0)
+        assert sorted(zip(u.tolist(), v.tolist())) == [(n, r) for n, r, _ in expected_clusters(rows) if n != r]
+
+
+def test_only_ids_seen_in_several_places_go_through_rounds(points, monkeypatch):
+    """Every round writes and shuffles its edges, so pairs that stand alone must not be in them."""
+    seen = []
+
+    def counted(edges, *more):
+        seen.append(edges.count())
+        return connected_components(edges, *more)
+
+    monkeypatch.setattr(clusters, "connected_components", counted)
+    people = [(2 * k + i, 20 * (k % 40) + 3 * i, 20 * (k // 40)) for k in range(1000) for i in range(2)]
+    assert len(clusters.contact_clusters(points(people), points([(0, 790, 490), (1999, 790, 490)])).collect()) == 2000
+    assert seen[0] < 100
