@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from nearfield.config import RADIUS
 from nearfield.functions.geometry import MAX_FINE_POSITION, cell_index, distance, finite_position, gap_to_interval
+from nearfield.functions.ranges import pairs_in_ranges
 from nearfield.operators.components import HOT_SHARE, SPLIT_ROWS, connected_components, join_split
 from nearfield.operators.spacetime import SPACE, place, reach
 from nearfield.session import Scratch, broadcast_if_small
@@ -47,8 +48,8 @@ FORWARD_OFFSETS = [(i, j) for i in range(-2, 3) for j in range(-2, 3) if (j > 0)
 TILE_RADII = 50
 CROWDED = 100_000
 TILE = ("tx", "ty")
-# Tiles are clustered together up to about this many points, and so many distances are taken at once.
-_POINTS, _DISTANCES = 100_000, 2_000_000
+# Tiles are clustered together up to about this many points.
+_POINTS = 100_000
 
 
 def _cluster_cell(v: Column, width: float) -> Column:
@@ -141,20 +142,12 @@ def cluster_points(pid: np.ndarray, x: np.ndarray, y: np.ndarray, radius: float)
     for i, j in FORWARD_OFFSETS:
         beside = np.minimum(np.searchsorted(cells, cells + i * rows + j), len(cells) - 1)
         some = np.flatnonzero((cells[beside] == cells + i * rows + j)[place])
-        pairs = np.cumsum(held[beside[place[some]]])
-        start = 0
-        while start < len(some):
-            # Each point of a cell against all of the cell beside it, a bounded number at a time.
-            done = pairs[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(pairs, done + _DISTANCES, side="right")))
-            other = beside[place[some[start:end]]]
-            a = np.repeat(some[start:end], held[other])
-            b = np.arange(len(a)) + np.repeat(first[other] - (pairs[start:end] - held[other] - done), held[other])
-            dx, dy = x[a] - x[b], y[a] - y[b]
-            linked = np.unique(place[a[np.sqrt(dx * dx + dy * dy) < radius]])
+        other = beside[place[some]]
+        for k, b in pairs_in_ranges(first[other], first[other] + held[other]):
+            dx, dy = x[some[k]] - x[b], y[some[k]] - y[b]
+            linked = np.unique(place[some[k[np.sqrt(dx * dx + dy * dy) < radius]]])
             u.append(node[first[linked]])
             v.append(node[first[beside[linked]]])
-            start = end
     root = _roots(len(ids), np.concatenate(u), np.concatenate(v))
     moved = np.flatnonzero(root != np.arange(len(ids)))
     return ids[moved], ids[root[moved]]

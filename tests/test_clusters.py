@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from brute import components, dist, finite
+from nearfield.functions.ranges import pairs_in_ranges
 from nearfield.operators import clusters
 from nearfield.operators.components import connected_components
 
@@ -105,7 +106,7 @@ def test_crowded_tiles_and_dense_cells(points):
 
 
 def test_clusters_of_points_in_one_task(monkeypatch):
-    monkeypatch.setattr(clusters, "_DISTANCES", 7)
+    monkeypatch.setattr(clusters, "pairs_in_ranges", lambda lo, hi: pairs_in_ranges(lo, hi, at_once=7))
     rng = random.Random(23)
     for size in (1, 2, 40, 200):
         rows = [(rng.randint(1, 150), rng.uniform(-70, 70), rng.uniform(-70, 70)) for _ in range(size)]

@@ -251,6 +251,26 @@ def test_streamed_meetings_survive_a_restart(spark, fresh_dir):
     assert Counter(map(tuple, spark.read.parquet(f"{fresh_dir}/out").collect())) == Counter(wanted)
 
 
+def test_streamed_meetings_across_tiles(spark, fresh_dir):
+    """Reports keep to one state row per tile, and a pair near a corner of tiles is written once."""
+    rng, rows = random.Random(5), []
+    for k in range(600):
+        at = START + datetime.timedelta(days=k // 300)
+        place = [rng.choice([0, 300]) + rng.uniform(-9, 9) for _ in range(2)]
+        rows.append((k, at, rng.randrange(40), *place, at - minutes(rng.randrange(60))))
+    schema = "arrival_no BIGINT, batch_at TIMESTAMP, pid BIGINT, x DOUBLE, y DOUBLE, seen_at TIMESTAMP"
+    sources = spark.createDataFrame([(p,) for p in range(10)], "pid BIGINT")
+    for day in (rows[:300], rows[300:]):
+        spark.createDataFrame(day, schema).coalesce(1).write.mode("append").parquet(f"{fresh_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{fresh_dir}/in")
+    query = start_meetings(stream, sources, f"{fresh_dir}/out", f"{fresh_dir}/checkpoint")
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 9
+    wanted = [(a[2], a[0], b[2], b[0], max(a[5], b[5])) for a in rows for b in rows
+              if a[2] < 10 and a[2] != b[2] and math.dist(a[3:5], b[3:5]) < 6 and abs(a[5] - b[5]) <= minutes(15)]
+    assert Counter(map(tuple, spark.read.parquet(f"{fresh_dir}/out").collect())) == Counter(wanted)
+
+
 def test_long_chains_of_infection(spark):
     # One case a day along a street, each near the next; two rows have no report time.
     rows = [(100 + k, 5.0 * k, 0.0, START + datetime.timedelta(days=k)) for k in range(21)]
