@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from nearfield.llm import personal_data
+from nearfield.llm import boosting, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -93,6 +94,40 @@ def test_respelled_data(spark):
     assert sum(found) - right <= 0.03 * sum(not personal for _, personal in held_out)
 
 
+def test_a_single_text_teaches_the_model(spark):
+    """The only text with personal data counts, however many others there are."""
+    text = ". ".join(t for t, _ in made_up_texts(random.Random(1), 1500, respelled=False))
+    others = spark.range(2_000_000).selectExpr("id AS doc_id", "'green river' AS text")
+    model = personal_data.fit(others.union(spark.createDataFrame([(-1, text)], SCHEMA)))
+    held_out = [t for t, personal in made_up_texts(random.Random(2), 300, respelled=True) if personal]
+    assert sum(bool(personal_data.all_spans(t, model)) for t in held_out) >= 0.8 * len(held_out)
+
+
+def test_every_span_to_learn_from_counts_once_per_text(spark):
+    texts = [t for t, _ in made_up_texts(random.Random(3), 200, respelled=False)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts + texts[:50] + [None, ""])], SCHEMA)
+    codes = docs.filter("text > ''").selectExpr("text", "xxhash64(text) AS code").distinct().collect()
+    labels = [(row, label) for t, code in codes for label, row in personal_data.training_rows(t, code)]
+    got = {bytes(r.row): (r.wrong, r.right) for r in personal_data.training_counts(docs).collect()}
+    assert got == {row: (labels.count((row, 0)), labels.count((row, 1))) for row, _ in labels}
+
+
+def test_trees_are_the_same_from_one_table_or_many_parts(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = {bytes(rng.choices(range(40), k=3)): rng.randint(1, 9) for _ in range(600)}
+    counts = spark.createDataFrame([(bytearray(r), n * (r[0] <= r[1]), n * (r[0] > r[1])) for r, n in rows.items()],
+                                   "row binary, wrong bigint, right bigint")
+    near = boosting.fit(counts, trees=8)
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    monkeypatch.setattr(boosting, "_CHUNK_ROWS", 20)
+    spread = boosting.fit(counts, trees=8)
+    for name in ("start", "features", "cuts", "values"):
+        assert np.array_equal(getattr(near, name), getattr(spread, name))
+    chance = near.probability(boosting.as_rows(list(rows)))
+    assert sum((c > 0.5) == (r[0] > r[1]) for c, r in zip(chance.tolist(), rows)) >= 0.9 * len(rows)
+    assert boosting.fit(counts.filter("right = 0")) is None and boosting.fit(counts.filter("false")) is None
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "write ünï to a@b.cd or 10.0.0.1"), (3, "write ünï to a@b.cd or 10.0.0.1"), (None, "x")]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS spans")
